@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import models
+from basketry import operators
+from basketry.plans import constraints, metrics, models, quality, reports
 from basketry.sources.tables import read_raw_layer, read_table
 
 
@@ -73,3 +74,128 @@ def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_products_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, fact_items, dim = _marts(spark, data_dir)
     return models.kpi_products_reorder(fact_items, dim)
+
+
+# --- generic operators and quality checks ---------------------------------------------------
+
+
+def _quality_inputs(spark: SparkSession, data_dir: str) -> quality.QualityInputs:
+    raw = read_raw_layer(spark, data_dir)
+    return quality.QualityInputs(orders=raw.orders, items=raw.items, products=raw.products)
+
+
+def filter_any_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    products = read_table(spark, data_dir, "products")
+    return operators.any_null(products, ["product_id", "aisle_id", "department_id"])
+
+
+def filter_outside_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    items = read_table(spark, data_dir, "order_products_prior")
+    return operators.outside_domain(items, "reordered", [0, 1])
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    return operators.orphan_rows(raw.items, raw.orders, "order_id")
+
+
+def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    items = read_table(spark, data_dir, "order_products_prior")
+    return operators.duplicate_key_groups(items, ["order_id", "product_id"])
+
+
+def dq_row_count_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.row_count_checks(_quality_inputs(spark, data_dir))
+
+
+def dq_not_null_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.not_null_key_checks(_quality_inputs(spark, data_dir))
+
+
+def dq_duplicate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_key_checks(_quality_inputs(spark, data_dir))
+
+
+def dq_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.foreign_key_check(_quality_inputs(spark, data_dir))
+
+
+def dq_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.domain_check(_quality_inputs(spark, data_dir))
+
+
+def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_suite(_quality_inputs(spark, data_dir))
+
+
+def dq_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.failure_summary(quality.quality_suite(_quality_inputs(spark, data_dir)))
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.enforce_constraints(read_raw_layer(spark, data_dir).as_dict())
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.raw_row_counts(read_raw_layer(spark, data_dir))
+
+
+def layer_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.layer_row_totals(read_raw_layer(spark, data_dir))
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+def _kpi_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact_items, dim = _marts(spark, data_dir)
+    return models.kpi_products_reorder(fact_items, dim)
+
+
+def top_n_products_by_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_products_by_reorder_rate(_kpi_products(spark, data_dir), n=10, min_orders=1)
+
+
+def kpi_products_min_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.products_min_volume(_kpi_products(spark, data_dir), min_orders=100)
+
+
+def reorder_rate_by_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact_items, dim = _marts(spark, data_dir)
+    return reports.reorder_rate_by_aisle(models.join_items_products(fact_items, dim))
+
+
+def reorder_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact_items, dim = _marts(spark, data_dir)
+    return reports.reorder_rate_by_department(models.join_items_products(fact_items, dim))
+
+
+def orders_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orders_by_hour_of_day(_marts(spark, data_dir)[1])
+
+
+def orders_by_dow_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orders_by_dow_and_hour(_marts(spark, data_dir)[1])
+
+
+def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_order_summary(_marts(spark, data_dir)[1])
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(_marts(spark, data_dir)[1])
+
+
+def days_since_prior_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.days_since_prior_profile(_marts(spark, data_dir)[1])
+
+
+def cart_position_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cart_position_reorder_rate(_marts(spark, data_dir)[2])
+
+
+def eval_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.eval_set_profile(read_table(spark, data_dir, "basket_orders"))
+
+
+def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_product_names(read_table(spark, data_dir, "products"))
