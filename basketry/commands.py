@@ -9,10 +9,15 @@ them below the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import constraints, metrics, models, quality, reports
+from basketry.plans import approximate, constraints, ledger, metrics, models, quality, reports
+from basketry.session import checkpoint_root
+from basketry.sources import snapshots
 from basketry.sources.tables import read_raw_layer, read_table
 
 
@@ -199,3 +204,94 @@ def eval_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_product_names(read_table(spark, data_dir, "products"))
+
+
+# --- snapshots ---------------------------------------------------------------------------------
+
+
+
+LOOKBACK_DAYS = 3
+
+
+def _latest_load_date(df: DataFrame) -> _dt.date:
+    return df.agg(F.max("load_date")).first()[0]
+
+
+def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_table(spark, data_dir, "basket_orders")
+    return snapshots.scan_snapshot(orders, _latest_load_date(orders))
+
+
+def merge_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.merge_order_snapshots(None, read_table(spark, data_dir, "basket_orders"))
+
+
+def merge_item_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.merge_item_snapshots(None, read_table(spark, data_dir, "order_products_prior"))
+
+
+def incremental_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_table(spark, data_dir, "basket_orders")
+    return snapshots.incremental_lookback_load(orders, _latest_load_date(orders), LOOKBACK_DAYS)
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.order_corrections(read_table(spark, data_dir, "basket_orders"))
+
+
+def late_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    return snapshots.late_item_rows(raw.orders, raw.items)
+
+
+def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    return snapshots.snapshot_row_counts({"basket_orders": raw.orders, "order_products_prior": raw.items})
+
+
+# --- run ledger --------------------------------------------------------------------------------
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.run_ledger(read_table(spark, data_dir, "run_events"))
+
+
+def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ledger(spark, data_dir)
+
+
+def step_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.step_runtime_stats(_ledger(spark, data_dir))
+
+
+def master_run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.master_run_rollup(_ledger(spark, data_dir))
+
+
+def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.daily_run_health(_ledger(spark, data_dir))
+
+
+def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_table(spark, data_dir, "run_events")
+    as_of = events.agg(F.max("event_at")).first()[0]
+    return ledger.stuck_runs(ledger.run_ledger(events), as_of, limit_hours=6.0)
+
+
+# --- approximate dashboards ---------------------------------------------------------------------
+
+def approx_orders_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact_items, dim = _marts(spark, data_dir)
+    return approximate.approx_orders_per_product(fact_items, dim)
+
+
+def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_basket_size_quantiles(_marts(spark, data_dir)[1])
+
+
+def approx_distinct_shoppers_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_shoppers_by_dow(read_table(spark, data_dir, "basket_orders"))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return approximate.approx_heavy_hitter_products(_marts(spark, data_dir)[2], phi=0.01, eps=0.001)
