@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import approximate, constraints, ledger, metrics, models, quality, reports
-from basketry.session import checkpoint_root
+from basketry.plans import approximate, constraints, jobs, ledger, metrics, models, publish, quality, reports
+from basketry.plans.ledger import RunContext
+from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources import snapshots
-from basketry.sources.tables import read_raw_layer, read_table
+from basketry.sources.tables import RawLayer, read_raw_layer, read_table
 
 
 def _marts(spark: SparkSession, data_dir: str):
@@ -295,3 +296,130 @@ def approx_distinct_shoppers_by_dow(spark: SparkSession, data_dir: str) -> DataF
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return approximate.approx_heavy_hitter_products(_marts(spark, data_dir)[2], phi=0.01, eps=0.001)
+
+
+# --- stored tables and batch jobs ------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, label: str) -> jobs.Warehouse:
+    return jobs.Warehouse(spark, fresh_folder(spark, label))
+
+
+def _fixed_clock(start: _dt.datetime, step_seconds: float = 1.5):
+    """A clock that advances by a fixed step on every reading, for reproducible run times."""
+    state = {"now": start - _dt.timedelta(seconds=step_seconds)}
+
+    def clock() -> _dt.datetime:
+        state["now"] = state["now"] + _dt.timedelta(seconds=step_seconds)
+        return state["now"]
+    return clock
+
+
+def _run_clock(raw: RawLayer):
+    day = _latest_load_date(raw.orders)
+    return day, _fixed_clock(_dt.datetime.combine(day, _dt.time(6, 0)))
+
+
+def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    return jobs.build_staging(_warehouse(spark, "staging"), raw, RunContext("staging", load_date=day, clock=clock))
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    wh = _warehouse(spark, "marts")
+    jobs.build_staging(wh, raw, RunContext("staging", load_date=day, clock=clock))
+    return jobs.build_marts(wh, raw.aisles, raw.departments, RunContext("marts", load_date=day, clock=clock))
+
+
+def build_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    wh = _warehouse(spark, "kpis")
+    jobs.build_staging(wh, raw, RunContext("staging", load_date=day, clock=clock))
+    jobs.build_marts(wh, raw.aisles, raw.departments, RunContext("marts", load_date=day, clock=clock))
+    return jobs.build_kpis(wh, RunContext("kpis", load_date=day, clock=clock))
+
+
+def run_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality job with the default minimums; a failed gate is recorded, and its rows returned."""
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    wh = _warehouse(spark, "quality")
+    run = RunContext("data_quality", load_date=day, clock=clock)
+    try:
+        return jobs.run_data_quality(wh, quality.QualityInputs(raw.orders, raw.items, raw.products), run)
+    except quality.QualityGateError:
+        return wh.read_audit().where(F.col("run_id") == run.run_id).select(
+            quality.check_position(F.col("check_name"), F.col("table_name")).alias("position"),
+            *quality.RESULT_COLUMNS)
+
+
+AUDIT_RUN_ID = "quality-audit-run"
+
+
+def dq_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    wh = _warehouse(spark, "audit")
+    results = quality.quality_suite(quality.QualityInputs(raw.orders, raw.items, raw.products))
+    wh.append_audit(quality.audit_rows(results, AUDIT_RUN_ID, clock()))
+    return wh.read_audit()
+
+
+def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate decision from the stored audit rows of one run (the caller raises on failure)."""
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    wh = _warehouse(spark, "gate")
+    results = quality.quality_suite(quality.QualityInputs(raw.orders, raw.items, raw.products))
+    wh.append_audit(quality.audit_rows(results, AUDIT_RUN_ID, clock()))
+    return quality.gate_decision(wh.read_audit(), AUDIT_RUN_ID)
+
+
+def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    return jobs.gated_refresh(_warehouse(spark, "refresh"), raw, clock=clock, load_date=day)
+
+
+def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_table(spark, data_dir, "basket_orders")
+    return jobs.full_refresh_load(_warehouse(spark, "full-refresh"), orders, _latest_load_date(orders))
+
+
+def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    wh = _warehouse(spark, "materialize")
+    return publish.materialize(wh.store, "fact_orders", models.fact_orders,
+                               {"orders": models.stg_orders(raw.orders), "items": models.stg_order_items(raw.items)})
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    wh = _warehouse(spark, "clustered")
+    fact_items = models.fact_order_items(models.stg_orders(raw.orders), models.stg_order_items(raw.items))
+    wh.store.write("fact_order_items", fact_items, jobs.FACT_ITEMS_LAYOUT)
+    return wh.store.read("fact_order_items")
+
+
+STAGING_RUN_ID = "staging-run"
+MASTER_RUN_ID = "master-run"
+
+
+def record_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    wh = _warehouse(spark, "events")
+    run = RunContext("staging", load_date=day, parent_run_id=MASTER_RUN_ID, run_id=STAGING_RUN_ID, clock=clock)
+    jobs.build_staging(wh, raw, run)
+    return wh.events.events_of(run.run_id)
+
+
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders snapshot, then make sure all five raw tables exist; report each."""
+    orders = read_table(spark, data_dir, "basket_orders")
+    wh = _warehouse(spark, "ensure")
+    jobs.full_refresh_load(wh, orders, _latest_load_date(orders))
+    return jobs.ensure_raw_tables(wh)
