@@ -18,8 +18,8 @@ from basketry import operators
 from basketry.plans import approximate, constraints, jobs, ledger, metrics, models, publish, quality, reports
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
-from basketry.sources import snapshots
-from basketry.sources.tables import RawLayer, read_raw_layer, read_table
+from basketry.sources import csv_records, landing, loads, snapshots
+from basketry.sources.tables import RAW_TABLES, RawLayer, read_raw_layer, read_table
 
 
 def _marts(spark: SparkSession, data_dir: str):
@@ -423,3 +423,101 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "ensure")
     jobs.full_refresh_load(wh, orders, _latest_load_date(orders))
     return jobs.ensure_raw_tables(wh)
+
+
+# --- landed CSV files -----------------------------------------------------------------------------
+
+def latest_clean_date(lines: DataFrame, tables: list[str]) -> _dt.date:
+    """The latest load date on which every given table landed without a rejected record."""
+    landed = loads.landed_tables(lines).where(F.col("table_name").isin(tables))
+    bad = loads.quarantine(lines, tables).select(
+        csv_records.table_of(F.col("path")).alias("table_name"),
+        csv_records.load_date_of(F.col("path")).alias("load_date")).distinct()
+    clean = landed.join(bad, ["table_name", "load_date"], "left_anti")
+    per_date = clean.groupBy("load_date").agg(F.count_distinct("table_name").alias("n")) \
+        .where(F.col("n") == len(tables))
+    day = per_date.agg(F.max("load_date")).first()[0]
+    if day is None:
+        day = landed.agg(F.max("load_date")).first()[0]
+    return day
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return loads.quarantine(read_table(spark, data_dir, "landed_lines"))
+
+
+def scan_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    lines = read_table(spark, data_dir, "landed_lines")
+    day = latest_clean_date(lines, ["order_products_prior"])
+    try:
+        return loads.scan_strict(lines, "order_products_prior", day)
+    except loads.LoadError:
+        return spark.createDataFrame([], RAW_TABLES["order_products_prior"].schema)
+
+
+def _load(spark: SparkSession, data_dir: str, tables: list[str], step: str) -> tuple[jobs.Warehouse, list | None]:
+    """Load the latest cleanly parsed date of some tables into a fresh warehouse.
+
+    The raw tables are created empty first, so a rejected load leaves a
+    readable previous version; the failure is recorded in the run ledger.
+    """
+    checkpoint_root(spark)
+    lines = read_table(spark, data_dir, "landed_lines")
+    day = latest_clean_date(lines, tables)
+    wh = _warehouse(spark, step)
+    jobs.ensure_raw_tables(wh)
+    try:
+        staged = jobs.load_step(wh, lines, tables, day, RunContext(step, load_date=day))
+    except loads.LoadError:
+        staged = None
+    return wh, staged
+
+
+def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders after loading the latest clean orders snapshot (the previous table if rejected)."""
+    wh, _ = _load(spark, data_dir, ["orders"], "load_orders")
+    return wh.store.read("raw.orders")
+
+
+def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw basket lines after loading the latest clean snapshot (the previous table if rejected)."""
+    wh, _ = _load(spark, data_dir, ["order_products_prior"], "load_prior")
+    return wh.store.read("raw.order_products_prior")
+
+
+def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded row counts of aisles, departments and products, and their total; no rows if rejected."""
+    _, staged = _load(spark, data_dir, jobs.DIMENSION_TABLES, "load_dims")
+    counts = {s.name.removeprefix("raw."): s.rows for s in staged or []}
+    if not counts:
+        return spark.createDataFrame([], jobs.COUNT_SCHEMA)
+    return jobs._counts_frame(spark, counts)
+
+
+def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "landed_lines")
+    return landing.land_snapshot(spark, lines, fresh_folder(spark, "landing"))
+
+
+def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "landed_lines")
+    root = fresh_folder(spark, "landing")
+    landing.land_snapshot(spark, lines, root)
+    return landing.landing_manifest(spark, root)
+
+
+def replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every file, then rebuild all models from the latest date whose files all parse."""
+    checkpoint_root(spark)
+    landed = read_table(spark, data_dir, "landed_lines")
+    root = fresh_folder(spark, "landing")
+    landing.land_snapshot(spark, landed, root)
+    day = latest_clean_date(landed, list(RAW_TABLES))
+    lines = None
+    for table in RAW_TABLES:
+        part = landing.read_landing_zone(spark, root, table, day)
+        lines = part if lines is None else lines.unionByName(part)
+    clock = _fixed_clock(_dt.datetime.combine(day, _dt.time(6, 0)))
+    return jobs.replay_snapshot(_warehouse(spark, "replay"), lines, day, clock=clock)

@@ -30,10 +30,6 @@ FACT_ITEMS_LAYOUT = Layout(("order_id", "product_id"))
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows", LongType()),
                            StructField("total", LongType())])
-STEP_RESULT_SCHEMA = StructType([
-    StructField("step", StringType()), StructField("status", StringType()),
-    StructField("rows_loaded_staging", LongType()), StructField("rows_loaded_marts", LongType()),
-    StructField("error_message", StringType())])
 
 
 @dataclass
@@ -141,13 +137,22 @@ def run_data_quality(wh: Warehouse, inputs: quality.QualityInputs, run: RunConte
     return results.orderBy("position")
 
 
-def gated_refresh(wh: Warehouse, raw: RawLayer, run_id: str | None = None,
-                  clock: Callable[[], dt.datetime] = utc_now, minimums=quality.DEFAULT_MINIMUMS,
-                  load_date: dt.date | None = None) -> DataFrame:
-    """Quality gate, then staging, marts and KPIs; the first failure stops the rest.
+PIPELINE_RESULT_SCHEMA = StructType([
+    StructField("step", StringType()), StructField("status", StringType()),
+    StructField("rows_loaded_raw", LongType()), StructField("rows_loaded_staging", LongType()),
+    StructField("rows_loaded_marts", LongType()), StructField("error_message", StringType())])
 
-    Returns one row per step that ran plus the master run ('all') with status,
-    staging and mart row totals and the error text.
+
+def _totals(out: DataFrame | None) -> int:
+    return int(out.agg(F.max("total")).first()[0]) if out is not None else 0
+
+
+def run_pipeline(wh: Warehouse, steps: list[tuple[str, Callable[[RunContext], dict]]], run_id: str | None = None,
+                 clock: Callable[[], dt.datetime] = utc_now, load_date: dt.date | None = None) -> DataFrame:
+    """Run steps in order under one master run ('all'); the first failure stops the rest.
+
+    Each step receives its own child run and returns its row counters.  The
+    result has one row per step that ran plus the master row.
     """
     master = RunContext("all", load_date=load_date, clock=clock)
     if run_id:
@@ -155,31 +160,53 @@ def gated_refresh(wh: Warehouse, raw: RawLayer, run_id: str | None = None,
     wh.events.start(master)
     results: list[tuple] = []
     error: str | None = None
-
-    def child(step: str) -> RunContext:
-        return RunContext(step, load_date=load_date, parent_run_id=master.run_id, clock=clock)
-
-    steps = [
-        ("data_quality", lambda r: run_data_quality(
-            wh, quality.QualityInputs(raw.orders, raw.items, raw.products), r, minimums), None),
-        ("staging", lambda r: build_staging(wh, raw, r), "rows_loaded_staging"),
-        ("marts", lambda r: build_marts(wh, raw.aisles, raw.departments, r), "rows_loaded_marts"),
-        ("kpis", lambda r: build_kpis(wh, r), None),
-    ]
-    for step, action, counter in steps:
+    for step, action in steps:
+        run = RunContext(step, load_date=load_date, parent_run_id=master.run_id, clock=clock)
         try:
-            out = action(child(step))
+            counters = action(run) or {}
         except Exception as exc:
             error = str(exc)[:ERROR_LIMIT]
-            results.append((step, "FAILED", 0, 0, error))
+            results.append((step, "FAILED", 0, 0, 0, error))
             break
-        total = int(out.agg(F.max("total")).first()[0]) if counter else 0
-        results.append((step, "SUCCESS", total if counter == "rows_loaded_staging" else 0,
-                        total if counter == "rows_loaded_marts" else 0, None))
+        results.append((step, "SUCCESS", int(counters.get("rows_loaded_raw", 0)),
+                        int(counters.get("rows_loaded_staging", 0)), int(counters.get("rows_loaded_marts", 0)), None))
     status = "FAILED" if error is not None else "SUCCESS"
     wh.events.finish(master, status, {}, error=error)
-    results.append(("all", status, 0, 0, error))
-    return wh.spark.createDataFrame(results, STEP_RESULT_SCHEMA)
+    results.append(("all", status, 0, 0, 0, error))
+    return wh.spark.createDataFrame(results, PIPELINE_RESULT_SCHEMA)
+
+
+def model_steps(wh: Warehouse, raw: Callable[[], RawLayer],
+                minimums=quality.DEFAULT_MINIMUMS) -> list[tuple[str, Callable[[RunContext], dict]]]:
+    """The gate and the three model layers as pipeline steps over a raw layer."""
+    def data_quality(run):
+        r = raw()
+        run_data_quality(wh, quality.QualityInputs(r.orders, r.items, r.products), run, minimums)
+        return {}
+
+    def staging(run):
+        return {"rows_loaded_staging": _totals(build_staging(wh, raw(), run))}
+
+    def marts(run):
+        r = raw()
+        return {"rows_loaded_marts": _totals(build_marts(wh, r.aisles, r.departments, run))}
+
+    def kpis(run):
+        build_kpis(wh, run)
+        return {}
+    return [("data_quality", data_quality), ("staging", staging), ("marts", marts), ("kpis", kpis)]
+
+
+def gated_refresh(wh: Warehouse, raw: RawLayer, run_id: str | None = None,
+                  clock: Callable[[], dt.datetime] = utc_now, minimums=quality.DEFAULT_MINIMUMS,
+                  load_date: dt.date | None = None) -> DataFrame:
+    """Quality gate, then staging, marts and KPIs; the first failure stops the rest.
+
+    Returns one row per step that ran plus the master run ('all') with status,
+    staging and mart row totals and the error text.
+    """
+    out = run_pipeline(wh, model_steps(wh, lambda: raw, minimums), run_id, clock, load_date)
+    return out.select("step", "status", "rows_loaded_staging", "rows_loaded_marts", "error_message")
 
 
 class SnapshotMissingError(LookupError):
@@ -252,3 +279,48 @@ FROM ({models.KPI_ORDERS_BY_DOW_SQL})
 UNION ALL
 SELECT 'kpi_products_reorder', CAST(COUNT(*) AS BIGINT) FROM ({models.KPI_PRODUCTS_REORDER_SQL})
 """
+
+
+# --- loading landed snapshots --------------------------------------------------------------
+
+DIMENSION_TABLES = ["aisles", "departments", "products"]
+
+
+def load_step(wh: Warehouse, lines: DataFrame, tables: list[str], load_date: dt.date, run: RunContext) -> list:
+    """Load tables of one date as one recorded run; counters are the loaded row total."""
+    from basketry.sources.loads import load_tables
+
+    def body():
+        staged = load_tables(wh.store, lines, tables, load_date, run.run_id)
+        total = sum(s.rows for s in staged)
+        return staged, {"rows_extracted": total, "rows_loaded_raw": total}
+    return _run_step(wh, run, body)
+
+
+def stored_raw_layer(wh: Warehouse) -> RawLayer:
+    """The published raw tables as a raw layer."""
+    return RawLayer(orders=wh.store.read("raw.orders"), items=wh.store.read("raw.order_products_prior"),
+                    products=wh.store.read("raw.products"), aisles=wh.store.read("raw.aisles"),
+                    departments=wh.store.read("raw.departments"))
+
+
+def replay_snapshot(wh: Warehouse, lines: DataFrame, load_date: dt.date, run_id: str | None = None,
+                    clock: Callable[[], dt.datetime] = utc_now, minimums=quality.DEFAULT_MINIMUMS) -> DataFrame:
+    """Rebuild every model from one landed date: three loads, then the gated refresh.
+
+    ``lines`` are the landed lines of that date (for example read from the
+    landing zone); other dates are never read.  One row per step that ran and
+    the master: step, status, rows_loaded_raw.
+    """
+    def loader(tables):
+        def action(run):
+            staged = load_step(wh, lines, tables, load_date, run)
+            total = sum(s.rows for s in staged)
+            return {"rows_loaded_raw": total}
+        return action
+
+    steps = [("load_dims", loader(DIMENSION_TABLES)), ("load_orders", loader(["orders"])),
+             ("load_prior", loader(["order_products_prior"]))]
+    steps += model_steps(wh, lambda: stored_raw_layer(wh), minimums)
+    out = run_pipeline(wh, steps, run_id, clock, load_date)
+    return out.select("step", "status", "rows_loaded_raw")
