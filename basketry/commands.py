@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import approximate, constraints, jobs, ledger, metrics, models, publish, quality, reports
+from basketry.plans import approximate, constraints, jobs, ledger, metrics, mining, models, publish, quality, reports
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources import csv_records, landing, loads, snapshots
@@ -521,3 +521,17 @@ def replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         lines = part if lines is None else lines.unionByName(part)
     clock = _fixed_clock(_dt.datetime.combine(day, _dt.time(6, 0)))
     return jobs.replay_snapshot(_warehouse(spark, "replay"), lines, day, clock=clock)
+
+
+# --- basket mining --------------------------------------------------------------------------------
+
+def product_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.product_pair_cooccurrence(_marts(spark, data_dir)[2], min_baskets=100)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.frequent_itemsets(_marts(spark, data_dir)[2], min_support=0.01)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.association_rules(_marts(spark, data_dir)[2], min_support=0.01, min_confidence=0.3)
