@@ -56,8 +56,11 @@ def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     an order row repeated r times multiplies its measures by r, exactly as the
     join would.  Orders without lines get 0, 0, 0.0 and false.
     """
+    # Grouping on all six columns first collapses exact repeats map-side and
+    # spreads the rows of a hot or NULL order id over many tasks; the join on
+    # order_id then meets one small row per order, and adaptive execution splits
+    # any join partition that is still skewed.
     grouped = (orders.select(*ORDER_GRAIN)
-               .repartition("order_id")
                .groupBy(*ORDER_GRAIN)
                .agg(F.count(F.lit(1)).alias("copies")))
     joined = grouped.join(basket_measures(items), "order_id", "left")
@@ -129,15 +132,24 @@ def kpi_orders_by_dow(fact: DataFrame) -> DataFrame:
 
 
 def kpi_products_reorder(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
-    """Per ordered catalogue product: exact distinct orders, reordered lines and their ratio."""
-    joined = fact_items.select("order_id", "product_id", "reordered").join(
-        dim.select("product_id", "product_name"), "product_id", "inner")
-    agg = joined.groupBy("product_id", "product_name").agg(
-        F.count_distinct("order_id").alias("orders_with_product"),
-        F.count_if(F.col("reordered") == 1).alias("times_reordered"))
-    return agg.select("product_id", "product_name", "orders_with_product", "times_reordered",
-                      safe_ratio(F.col("times_reordered"), F.col("orders_with_product"))
-                      .alias("product_reorder_rate"))
+    """Per ordered catalogue product: exact distinct orders, reordered lines and their ratio.
+
+    Lines are aggregated per product before the names are attached, so the
+    join meets one row per product however hot it is; the distinct count is a
+    two-level aggregate keyed by (product, order) and then by product.  A
+    product listed k times under one name counts its lines k times, as the
+    join of lines to names would.
+    """
+    per_product = (fact_items.where(F.col("product_id").isNotNull())
+                   .groupBy("product_id")
+                   .agg(F.count_distinct("order_id").alias("orders_with_product"),
+                        F.count_if(F.col("reordered") == 1).alias("reordered_lines")))
+    names = (dim.where(F.col("product_id").isNotNull())
+             .groupBy("product_id", "product_name").agg(F.count(F.lit(1)).alias("copies")))
+    joined = per_product.join(names, "product_id", "inner")
+    times = (F.col("reordered_lines") * F.col("copies")).cast("bigint")
+    return joined.select("product_id", "product_name", "orders_with_product", times.alias("times_reordered"),
+                         safe_ratio(times, F.col("orders_with_product")).alias("product_reorder_rate"))
 
 
 def sort_nulls_last(df: DataFrame, column: str) -> DataFrame:
