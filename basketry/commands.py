@@ -20,6 +20,8 @@ from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources import csv_records, landing, loads, snapshots
 from basketry.sources.tables import RAW_TABLES, RawLayer, read_raw_layer, read_table
+from basketry.streaming import jobs as stream_jobs
+from basketry.streaming.common import parquet_stream, run_to_end
 
 
 def _marts(spark: SparkSession, data_dir: str):
@@ -535,3 +537,37 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.association_rules(_marts(spark, data_dir)[2], min_support=0.01, min_confidence=0.3)
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def streaming_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-ledger")
+    events = parquet_stream(spark, f"{data_dir.rstrip('/')}/run_events.parquet", ledger.EVENT_SCHEMA)
+    return stream_jobs.streaming_run_ledger(events, publish.TableStore(spark, f"{root}/tables"), f"{root}/checkpoint")
+
+
+def streaming_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-quality")
+    items = parquet_stream(spark, f"{data_dir.rstrip('/')}/order_products_prior.parquet",
+                           stream_jobs.ITEMS_STREAM_SCHEMA)
+    return stream_jobs.streaming_quality_metrics(items, publish.TableStore(spark, f"{root}/tables"),
+                                                 f"{root}/checkpoint")
+
+
+def streaming_kpi_orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-kpi")
+    orders = parquet_stream(spark, f"{data_dir.rstrip('/')}/basket_orders.parquet", stream_jobs.ORDERS_STREAM_SCHEMA)
+    items = parquet_stream(spark, f"{data_dir.rstrip('/')}/order_products_prior.parquet",
+                           stream_jobs.ITEMS_STREAM_SCHEMA)
+    return stream_jobs.streaming_kpi_orders_by_dow(orders, items, publish.TableStore(spark, f"{root}/tables"),
+                                                   f"{root}/checkpoint")
+
+
+def stream_ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every file, then ingest the order files as a stream of new files, one per micro-batch."""
+    root = fresh_folder(spark, "stream-ingest")
+    landing.land_snapshot(spark, read_table(spark, data_dir, "landed_lines"), f"{root}/landing")
+    query = stream_jobs.start_landed_file_ingest(spark, f"{root}/landing", f"{root}/ingested", f"{root}/checkpoint")
+    run_to_end(query)
+    return stream_jobs.ingested_rows(spark, f"{root}/ingested")

@@ -63,7 +63,12 @@ def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     grouped = (orders.select(*ORDER_GRAIN)
                .groupBy(*ORDER_GRAIN)
                .agg(F.count(F.lit(1)).alias("copies")))
-    joined = grouped.join(basket_measures(items), "order_id", "left")
+    return fact_orders_from_parts(grouped, basket_measures(items))
+
+
+def fact_orders_from_parts(grains: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order facts from (six grain columns, copies) and per-order (n_lines, n_reordered)."""
+    joined = grains.join(lines, "order_id", "left")
     items_in_order = (F.col("copies") * F.coalesce(F.col("n_lines"), F.lit(0))).cast("bigint")
     reordered = (F.col("copies") * F.coalesce(F.col("n_reordered"), F.lit(0))).cast("bigint")
     return (joined

@@ -37,6 +37,10 @@ class FileSystem:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def list(self, path: str) -> list[tuple[str, bool, int]]:
         """(name, is_directory, length) of each entry of a folder; empty when absent."""
         p, fs = self._path(path)

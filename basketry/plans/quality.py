@@ -385,3 +385,16 @@ SELECT CAST(COUNT(*) FILTER (WHERE status = 'FAIL') AS INTEGER) AS failed_checks
                 FILTER (WHERE status = 'FAIL'), 1, 4000), '') AS summary
 FROM msg
 """
+
+# Per landed date of the basket lines: rows, NULL-key rows, bad flags and repeated keys.
+STREAMED_LINE_METRICS_SQL = """
+WITH k AS (
+  SELECT load_date, order_id, product_id, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL) AS null_key_rows,
+         COUNT(*) FILTER (WHERE reordered IS NOT NULL AND reordered NOT IN (0, 1)) AS bad_flag_rows
+  FROM order_products_prior GROUP BY load_date, order_id, product_id)
+SELECT load_date, CAST(SUM(rows) AS BIGINT) AS rows, CAST(SUM(null_key_rows) AS BIGINT) AS null_key_rows,
+       CAST(SUM(bad_flag_rows) AS BIGINT) AS bad_flag_rows,
+       CAST(COUNT(*) FILTER (WHERE rows > 1) AS BIGINT) AS duplicate_keys
+FROM k GROUP BY load_date
+"""
