@@ -324,3 +324,21 @@ def replay_snapshot(wh: Warehouse, lines: DataFrame, load_date: dt.date, run_id:
     steps += model_steps(wh, lambda: stored_raw_layer(wh), minimums)
     out = run_pipeline(wh, steps, run_id, clock, load_date)
     return out.select("step", "status", "rows_loaded_raw")
+
+
+def resume_after_stop(wh: Warehouse, raw: RawLayer, clock: Callable[[], dt.datetime] = utc_now,
+                      minimums=quality.DEFAULT_MINIMUMS, load_date: dt.date | None = None) -> DataFrame:
+    """Rerun the gated refresh under a new run id after a run stopped midway.
+
+    A stopped run published nothing after its last completed layer, and its
+    written-but-unpublished versions are never read, so rerunning every step
+    gives exactly what an uninterrupted run publishes.  The stopped run keeps
+    its RUNNING state in the ledger.  Returns the published weekday KPI
+    afterwards: the new one, or the previous version if the gate fails.
+    """
+    gated_refresh(wh, raw, clock=clock, minimums=minimums, load_date=load_date)
+    if wh.store.current_path("kpi_orders_by_dow") is None:
+        schema = "order_dow int, total_orders bigint, avg_items_per_order double, " \
+                 "pct_orders_with_any_reorder double, avg_reorder_item_rate double"
+        return wh.spark.createDataFrame([], schema)
+    return wh.store.read("kpi_orders_by_dow")

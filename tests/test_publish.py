@@ -60,3 +60,22 @@ def test_landing_round_trip_and_conflict(spark):
         landing.land_snapshot(spark, lines, root)
     landing.land_snapshot(spark, lines, root, replace=True)
     assert sorted(landing.read_landing_zone(spark, root).collect()) == sorted(lines.collect())
+
+
+def test_rerun_after_stop_equals_uninterrupted(spark):
+    raw = f1_layer(spark)
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
+    from basketry.plans import models, quality
+    from basketry.plans.ledger import RunContext, run_ledger
+    master = RunContext("all")
+    wh.events.start(master)
+    gate = RunContext("data_quality", parent_run_id=master.run_id)
+    jobs.run_data_quality(wh, quality.QualityInputs(raw.orders, raw.items, raw.products), gate, (5, 9, 4))
+    wh.events.start(RunContext("staging", parent_run_id=master.run_id))
+    wh.store.stage("stg_orders", models.stg_orders(raw.orders))
+    assert wh.store.published() == {}
+    resumed = jobs.resume_after_stop(wh, raw, minimums=(5, 9, 4)).collect()
+    clean = jobs.Warehouse(spark, fresh_folder(spark, "clean"))
+    jobs.gated_refresh(clean, raw, minimums=(5, 9, 4))
+    assert resumed == clean.store.read("kpi_orders_by_dow").collect()
+    assert run_ledger(wh.events.read()).where(F.col("run_id") == master.run_id).first().status == "RUNNING"
