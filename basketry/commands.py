@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import approximate, constraints, jobs, ledger, metrics, mining, models, publish, quality, reports
+from basketry.plans import (approximate, constraints, jobs, learning, ledger, metrics, mining, models, publish,
+                            quality, reports)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources import csv_records, landing, loads, snapshots
@@ -571,3 +572,24 @@ def stream_ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     query = stream_jobs.start_landed_file_ingest(spark, f"{root}/landing", f"{root}/ingested", f"{root}/checkpoint")
     run_to_end(query)
     return stream_jobs.ingested_rows(spark, f"{root}/ingested")
+
+
+# --- learning from basket history -------------------------------------------------------------------
+
+def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fact, fact_items, _ = _marts(spark, data_dir)
+    return learning.reorder_prediction(fact, fact_items)
+
+
+def next_basket_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fact, fact_items, _ = _marts(spark, data_dir)
+    return learning.next_basket_recommendation(fact, fact_items, k=10)
+
+
+def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fact, fact_items, dim = _marts(spark, data_dir)
+    return learning.shopper_segments(fact, models.join_items_products(fact_items, dim), k=5)
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.product_embeddings(_marts(spark, data_dir)[2])
