@@ -12,7 +12,8 @@ def spark():
     builder = SparkSession.builder.master("local[*]").appName("basketry-tests")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    session = (builder.config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g").getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-tests-"))
