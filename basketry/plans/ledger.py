@@ -61,9 +61,10 @@ STEP_ORDER = ["load_dims", "load_orders", "load_prior", "data_quality", "staging
 def ledger_state_columns() -> list[Column]:
     """Aggregates that fold a run's events: its first start and its final finish.
 
-    The start is the lowest-sequence ``start`` event; the final finish the
+    The start is the lowest-sequence ``start`` event (ties: earliest clock,
+    then the remaining fields, NULL first); the final finish the
     highest-sequence ``finish`` event, ties going to the later clock and then
-    the greater error text (NULL lowest).  Both are struct min/max, so they are
+    the greater error text (NULL lowest), then the remaining fields.  Both are struct min/max, so they are
     partial-aggregated and usable as streaming state.
     """
     start = F.when(F.col("event_type") == "start", F.struct(
@@ -229,11 +230,15 @@ class EventLog:
 RUN_LEDGER_SQL = """
 WITH s AS (
   SELECT * FROM run_events WHERE event_type = 'start'
-  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_seq) = 1),
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_seq, event_at NULLS FIRST,
+     lookback_days NULLS FIRST, step NULLS FIRST, parent_run_id NULLS FIRST, load_date NULLS FIRST) = 1),
 f AS (
   SELECT * FROM run_events WHERE event_type = 'finish'
-  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_seq DESC, event_at DESC,
-                                error_message DESC NULLS LAST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_seq DESC, event_at DESC NULLS LAST,
+     error_message DESC NULLS LAST, status DESC NULLS LAST, rows_extracted DESC NULLS LAST,
+     rows_loaded_raw DESC NULLS LAST, rows_loaded_staging DESC NULLS LAST, rows_loaded_marts DESC NULLS LAST,
+     elapsed_seconds DESC NULLS LAST, lookback_days DESC NULLS LAST, step DESC NULLS LAST,
+     parent_run_id DESC NULLS LAST, load_date DESC NULLS LAST) = 1),
 ids AS (SELECT DISTINCT run_id FROM run_events)
 SELECT ids.run_id, COALESCE(s.step, f.step) AS step,
        COALESCE(s.parent_run_id, f.parent_run_id) AS parent_run_id,
