@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,14 +135,13 @@ class TableStore:
     def stage(self, name: str, df: DataFrame, layout: Layout | None = None) -> StagedTable:
         """Write a new version of a table and return it with its row count.
 
-        The count is observed while writing, so it costs no second pass.  The
-        version stays invisible until :meth:`publish`.
+        The count is read from the written files' Parquet footers, so it costs
+        no scan of the data.  The version stays invisible until :meth:`publish`.
         """
         path = f"{self.root}/{name}/v={_version_name()}"
-        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         out = layout.apply(df) if layout else df
-        out.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return StagedTable(name, path, int(observed.get["rows"]))
+        out.write.mode("errorifexists").parquet(path)
+        return StagedTable(name, path, int(self.spark.read.parquet(path).count()))
 
     def publish(self, staged: Sequence[StagedTable], run_id: str | None = None) -> str:
         """Switch readers to the staged versions, all tables together."""
