@@ -55,11 +55,16 @@ def reorder_rate_by_aisle(lines: DataFrame) -> DataFrame:
 def reorder_rate_by_department(lines: DataFrame) -> DataFrame:
     """Per (department_id, department): lines, reordered lines, rate, distinct orders, share of baskets.
 
-    One grouping-sets aggregate yields both the per-department rows and the
-    distinct-order total over all lines.
+    Lines are first reduced to one row per (department, order).  One
+    grouping-sets aggregate over those rows then gives both the per-department
+    figures and the distinct-order total over all lines.
     """
-    agg = lines.groupingSets([["department_id", "department"], []], "department_id", "department").agg(
-        *_line_measures(),
+    per_order = lines.groupBy("department_id", "department", "order_id").agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count_if(F.col("reordered") == 1).alias("order_reordered"))
+    agg = per_order.groupingSets([["department_id", "department"], []], "department_id", "department").agg(
+        F.sum("order_lines").cast("bigint").alias("lines"),
+        F.sum("order_reordered").cast("bigint").alias("reordered_lines"),
         F.count_distinct("order_id").alias("orders"),
         F.grouping_id().alias("level"))
     with_total = agg.withColumn("all_orders", F.max(F.when(F.col("level") > 0, F.col("orders"))).over(_all_rows()))
