@@ -496,7 +496,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {s.name.removeprefix("raw."): s.rows for s in staged or []}
     if not counts:
         return spark.createDataFrame([], jobs.COUNT_SCHEMA)
-    return jobs._counts_frame(spark, counts)
+    return jobs.counts_frame(spark, counts)
 
 
 def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

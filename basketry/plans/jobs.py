@@ -19,7 +19,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from basketry.plans import models, quality
 from basketry.plans.ledger import ERROR_LIMIT, EventLog, RunContext, utc_now
 from basketry.plans.publish import Layout, TableStore
-from basketry.sources.tables import RawLayer
+from basketry.sources.loads import load_tables
+from basketry.sources.tables import RAW_TABLES, RawLayer
 
 STAGING_TABLES = ["stg_orders", "stg_products", "stg_order_items"]
 MART_TABLES = ["fact_orders", "fact_order_items", "dim_products"]
@@ -67,7 +68,7 @@ def _run_step(wh: Warehouse, run: RunContext, body: Callable[[], tuple[DataFrame
     return result
 
 
-def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     total = sum(counts.values())
     return spark.createDataFrame([(name, rows, total) for name, rows in counts.items()], COUNT_SCHEMA)
 
@@ -80,7 +81,7 @@ def build_staging(wh: Warehouse, raw: RawLayer, run: RunContext) -> DataFrame:
                   wh.store.stage("stg_order_items", models.stg_order_items(raw.items))]
         wh.store.publish(staged, run.run_id)
         counts = {s.name: s.rows for s in staged}
-        return _counts_frame(wh.spark, counts), {"rows_loaded_staging": sum(counts.values())}
+        return counts_frame(wh.spark, counts), {"rows_loaded_staging": sum(counts.values())}
     return _run_step(wh, run, body)
 
 
@@ -95,7 +96,7 @@ def build_marts(wh: Warehouse, aisles: DataFrame, departments: DataFrame, run: R
                   wh.store.stage("dim_products", models.dim_products(products, aisles, departments))]
         wh.store.publish(staged, run.run_id)
         counts = {s.name: s.rows for s in staged}
-        return _counts_frame(wh.spark, counts), {"rows_loaded_marts": sum(counts.values())}
+        return counts_frame(wh.spark, counts), {"rows_loaded_marts": sum(counts.values())}
     return _run_step(wh, run, body)
 
 
@@ -237,8 +238,6 @@ def ensure_raw_tables(wh: Warehouse) -> DataFrame:
 
     One row per table: table_name, created, declared columns, and the rows it now holds.
     """
-    from basketry.sources.tables import RAW_TABLES
-
     rows = []
     for name, table in RAW_TABLES.items():
         created = wh.store.create_if_absent(f"raw.{name}", table.schema)
@@ -288,8 +287,6 @@ DIMENSION_TABLES = ["aisles", "departments", "products"]
 
 def load_step(wh: Warehouse, lines: DataFrame, tables: list[str], load_date: dt.date, run: RunContext) -> list:
     """Load tables of one date as one recorded run; counters are the loaded row total."""
-    from basketry.sources.loads import load_tables
-
     def body():
         staged = load_tables(wh.store, lines, tables, load_date, run.run_id)
         total = sum(s.rows for s in staged)

@@ -23,3 +23,15 @@ def test_models_have_no_python_udfs(spark, sf001):
     for query in (commands.fact_orders, commands.kpi_products_reorder, commands.dq_suite, commands.run_ledger):
         plan = _plan(query(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_small_dimensions_are_broadcast(spark, sf001):
+    df = commands.dim_products(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_quality_suite_has_no_cartesian_product(spark, sf001):
+    plan = _plan(commands.dq_suite(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
