@@ -371,6 +371,15 @@ def dq_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_audit()
 
 
+# Reference SQL (DuckDB dialect) for the audit rows of one run, checked at 06:00 on the latest load date.
+DQ_AUDIT_LOG_SQL = f"""
+WITH s AS ({quality.DQ_SUITE_SQL})
+SELECT '{AUDIT_RUN_ID}' AS run_id, check_name, table_name, status, metric_value, threshold, details,
+       CAST((SELECT max(load_date) FROM basket_orders) AS TIMESTAMP) + INTERVAL 6 HOUR AS checked_at
+FROM s
+"""
+
+
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate decision from the stored audit rows of one run (the caller raises on failure)."""
     raw = read_raw_layer(spark, data_dir)
@@ -381,12 +390,35 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate_decision(wh.read_audit(), AUDIT_RUN_ID)
 
 
+# Reference SQL (DuckDB dialect) for the gate decision of that run.
+DQ_GATE_SQL = f"""
+SELECT '{AUDIT_RUN_ID}' AS run_id, failed_checks = 0 AS passed, CAST(failed_checks AS BIGINT) AS failed_checks,
+       summary AS message
+FROM ({quality.DQ_FAILURE_SUMMARY_SQL})
+"""
+
+
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_layer(spark, data_dir)
     day, clock = _run_clock(raw)
     return jobs.gated_refresh(_warehouse(spark, "refresh"), raw, clock=clock, load_date=day)
 
 
+# Reference SQL (DuckDB dialect): the steps a gated refresh runs with the default minimums.
+GATED_REFRESH_SQL = f"""
+WITH f AS ({quality.DQ_FAILURE_SUMMARY_SQL}),
+st AS ({jobs.BUILD_STAGING_SQL}), mt AS ({jobs.BUILD_MARTS_SQL})
+SELECT 'data_quality' AS step, CASE WHEN failed_checks > 0 THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+       CAST(0 AS BIGINT) AS rows_loaded_staging, CAST(0 AS BIGINT) AS rows_loaded_marts,
+       CASE WHEN failed_checks > 0 THEN summary END AS error_message FROM f
+UNION ALL SELECT 'staging', 'SUCCESS', (SELECT max(total) FROM st), 0, NULL FROM f WHERE failed_checks = 0
+UNION ALL SELECT 'marts', 'SUCCESS', 0, (SELECT max(total) FROM mt), NULL FROM f WHERE failed_checks = 0
+UNION ALL SELECT 'kpis', 'SUCCESS', 0, 0, NULL FROM f WHERE failed_checks = 0
+UNION ALL SELECT 'all', CASE WHEN failed_checks > 0 THEN 'FAILED' ELSE 'SUCCESS' END, 0, 0,
+       CASE WHEN failed_checks > 0 THEN summary END FROM f
+"""
+
+
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "basket_orders")
     return jobs.full_refresh_load(_warehouse(spark, "full-refresh"), orders, _latest_load_date(orders))
@@ -420,6 +452,26 @@ def record_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.events.events_of(run.run_id)
 
 
+# Reference SQL (DuckDB dialect): the two events of the staging run, started at 06:00 on the
+# latest load date with a clock that advances 1.5 s per reading.
+RECORD_RUN_EVENTS_SQL = f"""
+WITH d AS (SELECT max(load_date) AS day FROM basket_orders),
+t AS (SELECT CAST((SELECT count(*) FROM basket_orders) + (SELECT count(*) FROM products)
+                  + (SELECT count(*) FROM order_products_prior) AS BIGINT) AS total)
+SELECT '{STAGING_RUN_ID}' AS run_id, 1 AS event_seq, 'start' AS event_type,
+       CAST(day AS TIMESTAMP) + INTERVAL 6 HOUR AS event_at, 'staging' AS step,
+       '{MASTER_RUN_ID}' AS parent_run_id, 'RUNNING' AS status, 0 AS lookback_days,
+       CAST(0 AS BIGINT) AS rows_extracted, CAST(0 AS BIGINT) AS rows_loaded_raw,
+       CAST(0 AS BIGINT) AS rows_loaded_staging, CAST(0 AS BIGINT) AS rows_loaded_marts,
+       CAST(NULL AS DOUBLE) AS elapsed_seconds, CAST(NULL AS VARCHAR) AS error_message, day AS load_date
+FROM d
+UNION ALL
+SELECT '{STAGING_RUN_ID}', 2, 'finish', CAST(day AS TIMESTAMP) + INTERVAL 6 HOUR + INTERVAL 1500 MILLISECOND,
+       'staging', '{MASTER_RUN_ID}', 'SUCCESS', 0, 0, 0, total, 0, 1.5, NULL, day
+FROM d, t
+"""
+
+
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders snapshot, then make sure all five raw tables exist; report each."""
     orders = read_table(spark, data_dir, "basket_orders")
