@@ -371,7 +371,7 @@ def dq_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_audit()
 
 
-# Reference SQL (DuckDB dialect) for the audit rows of one run, checked at 06:00 on the latest load date.
+# Equivalent SQL (DuckDB dialect) for the audit rows of one run, checked at 06:00 on the latest load date.
 DQ_AUDIT_LOG_SQL = f"""
 WITH s AS ({quality.DQ_SUITE_SQL})
 SELECT '{AUDIT_RUN_ID}' AS run_id, check_name, table_name, status, metric_value, threshold, details,
@@ -390,7 +390,7 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate_decision(wh.read_audit(), AUDIT_RUN_ID)
 
 
-# Reference SQL (DuckDB dialect) for the gate decision of that run.
+# Equivalent SQL (DuckDB dialect) for the gate decision of that run.
 DQ_GATE_SQL = f"""
 SELECT '{AUDIT_RUN_ID}' AS run_id, failed_checks = 0 AS passed, CAST(failed_checks AS BIGINT) AS failed_checks,
        summary AS message
@@ -404,7 +404,7 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.gated_refresh(_warehouse(spark, "refresh"), raw, clock=clock, load_date=day)
 
 
-# Reference SQL (DuckDB dialect): the steps a gated refresh runs with the default minimums.
+# Equivalent SQL (DuckDB dialect): the steps a gated refresh runs with the default minimums.
 GATED_REFRESH_SQL = f"""
 WITH f AS ({quality.DQ_FAILURE_SUMMARY_SQL}),
 st AS ({jobs.BUILD_STAGING_SQL}), mt AS ({jobs.BUILD_MARTS_SQL})
@@ -452,7 +452,7 @@ def record_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.events.events_of(run.run_id)
 
 
-# Reference SQL (DuckDB dialect): the two events of the staging run, started at 06:00 on the
+# Equivalent SQL (DuckDB dialect): the two events of the staging run, started at 06:00 on the
 # latest load date with a clock that advances 1.5 s per reading.
 RECORD_RUN_EVENTS_SQL = f"""
 WITH d AS (SELECT max(load_date) AS day FROM basket_orders),

@@ -31,7 +31,7 @@ def duplicate_group_count(df: DataFrame, keys: Sequence[str], skip_null_keys: bo
     return duplicate_key_groups(df, keys).agg(F.count(F.lit(1)).alias("groups"))
 
 
-# Reference SQL (DuckDB dialect): repeated (order_id, product_id) keys of the basket lines.
+# Equivalent SQL (DuckDB dialect): repeated (order_id, product_id) keys of the basket lines.
 REPEATED_LINE_KEYS_SQL = """
 SELECT order_id, product_id, CAST(COUNT(*) AS BIGINT) AS rows
 FROM order_products_prior GROUP BY order_id, product_id HAVING COUNT(*) > 1

@@ -31,7 +31,7 @@ def outside_domain(df: DataFrame, column: str, allowed: Iterable) -> DataFrame:
     return df.where(outside_domain_condition(column, allowed))
 
 
-# Reference SQL (DuckDB dialect) for the default uses of the filters.
+# Equivalent SQL (DuckDB dialect) for the default uses of the filters.
 PRODUCTS_WITH_NULL_IDS_SQL = """
 SELECT * FROM products WHERE product_id IS NULL OR aisle_id IS NULL OR department_id IS NULL
 """

@@ -32,7 +32,7 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphans"))
 
 
-# Reference SQL (DuckDB dialect): basket lines without an order.
+# Equivalent SQL (DuckDB dialect): basket lines without an order.
 LINES_WITHOUT_ORDER_SQL = """
 SELECT * FROM order_products_prior i
 WHERE i.order_id IS NULL OR NOT EXISTS (SELECT 1 FROM basket_orders o WHERE o.order_id = i.order_id)

@@ -249,7 +249,7 @@ def ensure_raw_tables(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, schema)
 
 
-# --- reference SQL (DuckDB dialect) for the job outputs ------------------------------------
+# --- equivalent SQL (DuckDB dialect) for the job outputs ------------------------------------
 
 LATEST_FULL_REFRESH_SQL = """
 SELECT load_date, CAST(COUNT(*) AS BIGINT) AS rows FROM basket_orders

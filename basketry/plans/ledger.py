@@ -225,7 +225,7 @@ class EventLog:
         return self.read().where(F.col("run_id") == run_id)
 
 
-# --- reference SQL (DuckDB dialect) over run_events ------------------------------------------
+# --- equivalent SQL (DuckDB dialect) over run_events ------------------------------------------
 
 RUN_LEDGER_SQL = """
 WITH s AS (
@@ -298,7 +298,7 @@ FROM l WHERE step = 'all' GROUP BY load_date
 
 
 def stuck_runs_sql(as_of: dt.datetime, limit_hours: float = 6.0) -> str:
-    """Reference SQL for runs RUNNING longer than limit_hours at as_of."""
+    """Equivalent SQL for runs RUNNING longer than limit_hours at as_of."""
     return f"""
 WITH l AS ({RUN_LEDGER_SQL}),
 h AS (SELECT run_id, step, parent_run_id, started_at,

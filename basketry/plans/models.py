@@ -162,7 +162,7 @@ def sort_nulls_last(df: DataFrame, column: str) -> DataFrame:
     return df.orderBy(F.asc_nulls_last(column))
 
 
-# --- reference SQL (DuckDB dialect) over the landed tables --------------------------------
+# --- equivalent SQL (DuckDB dialect) over the landed tables --------------------------------
 
 STG_ORDERS_SQL = """
 SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day,

@@ -269,7 +269,7 @@ def enforce_gate(decision_row) -> None:
 
 
 
-# --- reference SQL (DuckDB dialect) for the default suite over the landed tables ------------
+# --- equivalent SQL (DuckDB dialect) for the default suite over the landed tables ------------
 
 DQ_ROW_COUNT_MIN_SQL = """
 SELECT 'row_count_min' AS check_name, table_name,

@@ -151,7 +151,7 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
     return agg.where(F.col("products") >= 2)
 
 
-# --- reference SQL (DuckDB dialect) --------------------------------------------------------
+# --- equivalent SQL (DuckDB dialect) --------------------------------------------------------
 
 _FACT = f"({models.FACT_ORDERS_SQL})"
 _LINES = f"({models.JOIN_ITEMS_PRODUCTS_SQL})"
