@@ -13,6 +13,7 @@ def _ev(run, seq, kind, at, status, counters=(0, 0, 0, 0), elapsed=None, error=N
 
 
 def test_fold_cases(spark):
+    # Made-up run events with fixed ids and times.
     long_error = "x" * 5000
     events = [
         _ev("ok", 1, "start", T0, "RUNNING"),
