@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import (approximate, constraints, jobs, learning, ledger, metrics, mining, models, publish,
+from basketry.plans import (approximate, columns, constraints, jobs, learning, ledger, metrics, mining, models, publish,
                             quality, reports)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
@@ -645,3 +645,25 @@ def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.product_embeddings(_marts(spark, data_dir)[2])
+
+
+# --- single expressions over the landed tables ------------------------------------------------------
+
+def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.typed_orders(read_table(spark, data_dir, "basket_orders"))
+
+
+def indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.reorder_indicator(read_table(spark, data_dir, "order_products_prior"))
+
+
+def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.order_reorder_share(read_table(spark, data_dir, "order_products_prior"))
+
+
+def any_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.order_has_reorder(read_table(spark, data_dir, "order_products_prior"))
+
+
+def metric_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return columns.reordered_per_load_date(read_table(spark, data_dir, "order_products_prior"))
