@@ -143,8 +143,9 @@ def master_run_rollup(ledger: DataFrame) -> DataFrame:
 
 def stuck_runs(ledger: DataFrame, as_of: dt.datetime, limit_hours: float = 6.0) -> DataFrame:
     """Runs still RUNNING that started more than limit_hours before as_of."""
-    hours = (F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
-             - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Zone-free arithmetic on wall-clock times: the literal is parsed as text.
+    as_of_ntz = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    hours = F.timestamp_diff("MICROSECOND", F.col("started_at"), as_of_ntz) / F.lit(3_600_000_000.0)
     return (ledger.where((F.col("status") == "RUNNING") & F.col("started_at").isNotNull())
             .select("run_id", "step", "parent_run_id", "started_at", hours.alias("hours_running"))
             .where(F.col("hours_running") > F.lit(float(limit_hours))))

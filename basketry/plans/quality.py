@@ -238,7 +238,7 @@ def failure_summary(results: DataFrame) -> DataFrame:
 def audit_rows(results: DataFrame, run_id: str, checked_at) -> DataFrame:
     """Suite rows tagged with the run id and check time, in the audit table's layout."""
     return results.select(F.lit(run_id).alias("run_id"), *RESULT_COLUMNS,
-                          F.lit(checked_at).cast("timestamp_ntz").alias("checked_at"))
+                          F.lit(checked_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("checked_at"))
 
 
 def gate_decision(audit: DataFrame, run_id: str) -> DataFrame:
