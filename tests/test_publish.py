@@ -79,3 +79,25 @@ def test_rerun_after_stop_equals_uninterrupted(spark):
     jobs.gated_refresh(clean, raw, minimums=(5, 9, 4))
     assert resumed == clean.store.read("kpi_orders_by_dow").collect()
     assert run_ledger(wh.events.read()).where(F.col("run_id") == master.run_id).first().status == "RUNNING"
+
+
+def test_clustered_write_keeps_rows_and_serves_lookups(spark, sf001):
+    from basketry import commands
+    stored = commands.clustered_write(spark, sf001)
+    fact_items = commands.fact_order_items(spark, sf001)
+    assert stored.exceptAll(fact_items).count() == 0 and fact_items.exceptAll(stored).count() == 0
+    some_order = fact_items.groupBy("order_id").count().orderBy(F.desc("count")).first().order_id
+    lookup = stored.where(F.col("order_id") == some_order)
+    assert lookup.count() == fact_items.where(F.col("order_id") == some_order).count()
+    assert "EqualTo(order_id" in lookup._jdf.queryExecution().executedPlan().toString()
+
+
+def test_constraint_report_on_dirty_rows(spark):
+    from basketry.plans.constraints import ConstraintViolation, enforce_constraints, require_accepted
+    from tests.fixtures import f2_layer
+    rows = {r.table_name: r for r in enforce_constraints(f2_layer(spark).as_dict()).collect()}
+    assert (rows["orders"].null_rows, rows["orders"].duplicate_keys, rows["orders"].accepted) == (3, 1, False)
+    assert (rows["order_products_prior"].null_rows, rows["order_products_prior"].duplicate_keys) == (1, 1)
+    assert (rows["products"].null_rows, rows["aisles"].accepted) == (1, True)
+    with pytest.raises(ConstraintViolation):
+        require_accepted(list(rows.values()))
