@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from basketry.session import checkpoint_root
+
 _SUMMARY_SCHEMA = StructType([
     StructField("value", LongType()),
     StructField("count", LongType()),
@@ -63,6 +65,7 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, eps: float = 0.
         _summaries(column, k), _SUMMARY_SCHEMA)
     # The merged summary has at most k rows per task; checkpointing it makes the
     # single pass over the data reliable and lets the exact total be read once.
+    checkpoint_root(df.sparkSession)
     merged = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("count")).checkpoint()
     total = merged.where(F.col("is_total") == 1).agg(F.sum("count")).first()[0] or 0
     return (merged.where(F.col("is_total") == 0)
