@@ -235,8 +235,11 @@ def merge_item_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the last LOOKBACK_DAYS days of order snapshots into a fresh current table, recording the run."""
     orders = read_table(spark, data_dir, "basket_orders")
-    return snapshots.incremental_lookback_load(orders, _latest_load_date(orders), LOOKBACK_DAYS)
+    day = _latest_load_date(orders)
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "lookback"))
+    return jobs.incremental_orders_load(wh, orders, day, LOOKBACK_DAYS)
 
 
 def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from basketry.plans import models, quality
 from basketry.plans.ledger import ERROR_LIMIT, EventLog, RunContext, utc_now
 from basketry.plans.publish import Layout, TableStore
+from basketry.sources import snapshots
 from basketry.sources.loads import load_tables
 from basketry.sources.tables import RAW_TABLES, RawLayer
 
@@ -339,3 +340,22 @@ def resume_after_stop(wh: Warehouse, raw: RawLayer, clock: Callable[[], dt.datet
                  "pct_orders_with_any_reorder double, avg_reorder_item_rate double"
         return wh.spark.createDataFrame([], schema)
     return wh.store.read("kpi_orders_by_dow")
+
+
+def incremental_orders_load(wh: Warehouse, orders: DataFrame, run_date: dt.date, lookback_days: int,
+                            clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
+    """Merge the snapshots of the lookback window into the stored current orders table.
+
+    Only rows landed from run_date - lookback_days through run_date are read
+    (the date filter reaches the scan).  The run is recorded with its
+    lookback_days; the merged table is published as a new version and read back.
+    """
+    run = RunContext("load_orders", load_date=run_date, lookback_days=lookback_days, clock=clock)
+    current = wh.store.read("orders_current") if wh.store.current_path("orders_current") else None
+
+    def body():
+        window = snapshots.lookback_window(orders, run_date, lookback_days)
+        staged = wh.store.write("orders_current", snapshots.merge_order_snapshots(current, window), run_id=run.run_id)
+        return staged, {"rows_extracted": staged.rows, "rows_loaded_raw": staged.rows}
+    _run_step(wh, run, body)
+    return wh.store.read("orders_current")

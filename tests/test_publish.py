@@ -101,3 +101,19 @@ def test_constraint_report_on_dirty_rows(spark):
     assert (rows["products"].null_rows, rows["aisles"].accepted) == (1, True)
     with pytest.raises(ConstraintViolation):
         require_accepted(list(rows.values()))
+
+
+def test_lookback_load_records_window_and_merges(spark, sf001):
+    import datetime as dt
+
+    from basketry.plans.ledger import run_ledger
+    orders = spark.read.parquet(f"{sf001}/basket_orders.parquet")
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
+    day = dt.date(2026, 1, 20)
+    first = jobs.incremental_orders_load(wh, orders, day, 0)
+    assert first.agg(F.max("load_date")).first()[0] == day
+    later = jobs.incremental_orders_load(wh, orders, dt.date(2026, 1, 23), 2)
+    assert later.agg(F.min("load_date")).first()[0] == day
+    assert later.groupBy("order_id").count().where("count > 1").count() == 0
+    runs = run_ledger(wh.events.read()).orderBy("lookback_days").collect()
+    assert [r.lookback_days for r in runs] == [0, 2] and all(r.status == "SUCCESS" for r in runs)
