@@ -227,11 +227,17 @@ def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.merge_order_snapshots(None, read_table(spark, data_dir, "basket_orders"))
+    """Upsert every order snapshot into a fresh stored current-orders table and read it back."""
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "merge-orders"))
+    return jobs.merge_into_current(wh, "orders_current", read_table(spark, data_dir, "basket_orders"),
+                                   snapshots.merge_order_snapshots)
 
 
 def merge_item_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.merge_item_snapshots(None, read_table(spark, data_dir, "order_products_prior"))
+    """Upsert every basket-line snapshot into a fresh stored current-items table and read it back."""
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "merge-items"))
+    return jobs.merge_into_current(wh, "items_current", read_table(spark, data_dir, "order_products_prior"),
+                                   snapshots.merge_item_snapshots)
 
 
 def incremental_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -359,3 +359,14 @@ def incremental_orders_load(wh: Warehouse, orders: DataFrame, run_date: dt.date,
         return staged, {"rows_extracted": staged.rows, "rows_loaded_raw": staged.rows}
     _run_step(wh, run, body)
     return wh.store.read("orders_current")
+
+
+def merge_into_current(wh: Warehouse, table: str, snapshots_df: DataFrame, merge: Callable) -> DataFrame:
+    """Upsert snapshots into a stored current table with a keyed merge; rerunning changes nothing.
+
+    ``merge(current, snapshots)`` is one of the snapshot merges (latest landed
+    version per key); the result is published as a new version and read back.
+    """
+    current = wh.store.read(table) if wh.store.current_path(table) else None
+    wh.store.write(table, merge(current, snapshots_df))
+    return wh.store.read(table)

@@ -117,3 +117,16 @@ def test_lookback_load_records_window_and_merges(spark, sf001):
     assert later.groupBy("order_id").count().where("count > 1").count() == 0
     runs = run_ledger(wh.events.read()).orderBy("lookback_days").collect()
     assert [r.lookback_days for r in runs] == [0, 2] and all(r.status == "SUCCESS" for r in runs)
+
+
+def test_merge_is_idempotent_and_split_independent(spark, sf001):
+    from basketry.sources import snapshots
+    orders = spark.read.parquet(f"{sf001}/basket_orders.parquet")
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
+    early, late = orders.where("load_date < DATE'2026-01-15'"), orders.where("load_date >= DATE'2026-01-15'")
+    jobs.merge_into_current(wh, "orders_current", late, snapshots.merge_order_snapshots)
+    split = jobs.merge_into_current(wh, "orders_current", early, snapshots.merge_order_snapshots)
+    whole = snapshots.merge_order_snapshots(None, orders)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    again = jobs.merge_into_current(wh, "orders_current", orders, snapshots.merge_order_snapshots)
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
