@@ -4,7 +4,8 @@ The join runs over inverted lists: for each shingle, the sets that hold it near
 order.  Two relations between sets spare most of the work:
 
 - Lists are cut into blocks by set size and by the shingle's position.  A probing set reads only blocks
-  whose sizes and positions still allow the required overlap, and skips the others as a whole.
+  whose sizes and positions still allow the required overlap, and skips the others as a whole: two sets
+  that first meet far back in both have too many shingles of their own before it.
 - A set that is very like another takes over its answers.  Each set is first compared with one likely
   neighbour per set.  Sets found similar share a group from then on, so lists that hold one group only
   are skipped, and the other lists are searched only for partners outside the set's own group.
@@ -27,7 +28,7 @@ from basketry.llm.words import hash_shingles, hash_words, text_slices
 
 COUNT_WINDOW = 1 << 22  # shingles that a task counts together
 COMMON_SHINGLES = 1 << 19  # most shingles moved to the back of the order; it affects speed only
-POSITION_BLOCK = 16
+BROADCAST_IDS = 2_000_000  # most document ids sent to every task to pick texts; more are joined by a shuffle
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -113,7 +114,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(one) + len(other) - both) and both > 0)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text")
+    pairs = store(pairs, "pairs")
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    texts = docs.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "doc_id", "left_semi")
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -131,17 +134,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = store(_sets_with_prefix(docs, words, percent), "sets")
-    nodes = sets.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n_shingles", "prefix")).alias("set")).select("digest", "set.*")
-    nodes = nodes.withColumnRenamed("doc_id", "node")
+    nodes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node")).where("node is not null")
+    # Most shingles are in one document only and can't link anything.
+    shared = sets.select("doc_id", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("shingle")
     # Sizes of linked sets differ by a factor below 100 / percent: they are in one band or in neighbours.
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent + 1e-9)))
-    entries = store(nodes.select("node", "n_shingles", band.alias("band"),
-                                 F.posexplode("prefix").alias("position", "shingle")), "entries")
+    first = sets.join(nodes, "digest").where("doc_id = node")
+    entries = store(first.select("node", "n_shingles", band.alias("band"), F.posexplode("prefix").alias(
+        "position", "shingle")).join(shared, "shingle", "left_semi"), "entries")
 
     leaders = entries.groupBy("shingle", "band").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = entries.join(leaders.where("n > 1"), ["shingle", "band"]).where("node <> leader")
-    likely = shared.groupBy("node", "leader").count().groupBy("node").agg(
+    likely = entries.join(leaders.where("n > 1"), ["shingle", "band"]).where("node <> leader").groupBy("node", "leader").count().groupBy("node").agg(
         F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")).withColumnRenamed("node", "a")
     first_links = store(_similar(likely, docs, words, percent), "links")
     groups = connected_components(first_links)
@@ -149,21 +153,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_lists = grouped.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+    # Linked sets differ in at most this share of their summed sizes, and all that comes before the first shared
+    # shingle is a difference.
+    differing = (100 - percent) / (100 + percent)
     grouped = store(grouped.join(open_lists, "shingle").withColumn(
-        "block", F.floor(F.col("position") / POSITION_BLOCK)), "entries")
-    # The overlap that two sets of these sizes need, and what a first shared shingle at these positions leaves.
-    needed = f"{percent} * (l.n_shingles + r.n_shingles) / {100 + percent}"
-    slack = F.floor(F.col("n_shingles") * (100 - percent) / percent / POSITION_BLOCK + 1e-9)
+        "far", F.col("position") > differing * F.col("n_shingles") + 1e-6), "entries")
     probes = grouped.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), slack)))
-    pairs = probes.alias("l").join(grouped.alias("r"), ["shingle", "band", "block"]).where(
-        "l.component <> r.component and l.node <> r.node"
-        f" and least(l.n_shingles - l.position, r.n_shingles - r.position) >= {needed} - 1e-6")
+        "far", F.explode(F.when(F.col("far"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    pairs = probes.alias("l").join(grouped.alias("r"), ["shingle", "band", "far"]).where(
+        "l.component <> r.component"
+        f" and l.position + r.position <= {differing} * (l.n_shingles + r.n_shingles) + 1e-6"
+        f" and least(l.n_shingles, r.n_shingles) * 100 >= {percent} * greatest(l.n_shingles, r.n_shingles)")
     pairs = pairs.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     links = first_links.unionByName(_similar(pairs, docs, words, percent))
     groups = connected_components(links)
 
-    classes = nodes.select("digest", "node").join(groups, "node", "left").select(
+    classes = nodes.join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
