@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.tables import connected_components, store
@@ -121,6 +121,22 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _likely_pairs(entries: DataFrame, tries: int) -> DataFrame:
+    """For each set up to `tries` others that share many of its first shingles, from as many leaders of each list.
+
+    With a column lone, only sets marked by it look for others.
+    """
+    turn = F.pmod(F.xxhash64("node"), F.lit(tries))
+    leaders = entries.groupBy("shingle", "band", turn.alias("turn")).agg(
+        F.min(F.struct("node", "component")).alias("leader"))
+    asking = entries.where("lone") if "lone" in entries.columns else entries
+    shared = asking.join(leaders, ["shingle", "band"]).where("component <> leader.component").groupBy(
+        "node", F.col("leader.node").alias("b")).agg(F.count("*").alias("shared"), F.first("least_shared").alias("least"))
+    order = Window.partitionBy("node").orderBy(F.desc("shared"), "b")
+    return shared.where("shared >= least").withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= tries).select(F.col("node").alias("a"), "b")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of percent / 100 or more.
 
@@ -141,14 +157,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Sizes of linked sets differ by a factor below 100 / percent: they are in one band or in neighbours.
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent + 1e-9)))
     first = sets.join(nodes, "digest").where("doc_id = node")
-    entries = store(first.select("node", "n_shingles", band.alias("band"), F.posexplode("prefix").alias(
+    entries = store(first.select("node", "n_shingles", band.alias("band"), (F.size("prefix") / 4).alias("least_shared"), F.posexplode("prefix").alias(
         "position", "shingle")).join(shared, "shingle", "left_semi"), "entries")
 
-    leaders = entries.groupBy("shingle", "band").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    likely = entries.join(leaders.where("n > 1"), ["shingle", "band"]).where("node <> leader").groupBy("node", "leader").count().groupBy("node").agg(
-        F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")).withColumnRenamed("node", "a")
-    first_links = store(_similar(likely, docs, words, percent), "links")
-    groups = connected_components(first_links)
+    links = store(_similar(_likely_pairs(entries.withColumn("component", F.col("node")), 1), docs, words, percent), "links")
+    groups = connected_components(links)
+    # Near copies of one text may miss the first neighbour that they try; those without a link try more.
+    lone = entries.join(groups, "node", "left").withColumn("lone", F.col("component").isNull()).withColumn(
+        "component", F.coalesce("component", "node"))
+    links = links.unionByName(_similar(_likely_pairs(lone, 8), docs, words, percent))
+    links = store(links, "links")
+    groups = connected_components(links)
 
     grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_lists = grouped.groupBy("shingle").agg(
@@ -156,16 +175,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Linked sets differ in at most this share of their summed sizes, and all that comes before the first shared
     # shingle is a difference.
     differing = (100 - percent) / (100 + percent)
+    needed = f"{percent / (100 + percent)} * (l.n_shingles + r.n_shingles)"  # shared shingles of a linked pair
     grouped = store(grouped.join(open_lists, "shingle").withColumn(
         "far", F.col("position") > differing * F.col("n_shingles") + 1e-6), "entries")
     probes = grouped.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).withColumn(
         "far", F.explode(F.when(F.col("far"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
     pairs = probes.alias("l").join(grouped.alias("r"), ["shingle", "band", "far"]).where(
         "l.component <> r.component"
-        f" and l.position + r.position <= {differing} * (l.n_shingles + r.n_shingles) + 1e-6"
-        f" and least(l.n_shingles, r.n_shingles) * 100 >= {percent} * greatest(l.n_shingles, r.n_shingles)")
+        f" and least(l.n_shingles - l.position, r.n_shingles - r.position) >= {needed} - 1e-6")
     pairs = pairs.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
-    links = first_links.unionByName(_similar(pairs, docs, words, percent))
+    links = links.unionByName(_similar(pairs, docs, words, percent))
     groups = connected_components(links)
 
     classes = nodes.join(groups, "node", "left").select(
