@@ -1,6 +1,6 @@
 """Run one basketry job from the command line.
 
-    python -m basketry COMMAND DATA_DIR [--out PATH] [--show N]
+    python -m basketry COMMAND DATA_DIR [--load-date D] [--out PATH] [--show N]
 
 COMMAND is any function of :mod:`basketry.commands` (``python -m basketry --list``
 prints them).  The result is written as Parquet to PATH when given, else its
@@ -10,6 +10,7 @@ first N rows are shown.
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import sys
 
@@ -18,12 +19,12 @@ from basketry.session import build_session
 
 
 def available() -> dict:
-    """Public functions of basketry.commands that take (spark, data_dir)."""
+    """Public functions of basketry.commands that take (spark, data_dir), and some a load_date."""
     out = {}
     for name, fn in inspect.getmembers(commands, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != commands.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
             out[name] = fn
     return out
 
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m basketry", description=__doc__.splitlines()[0])
     parser.add_argument("command", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--load-date", type=datetime.date.fromisoformat, help="date to load or replay; default: the latest")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the commands")
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command not in jobs or not args.data_dir:
         parser.error(f"unknown command {args.command!r} or missing DATA_DIR; see --list")
     spark = build_session(f"basketry-{args.command}")
-    result = jobs[args.command](spark, args.data_dir)
+    chosen = {"load_date": args.load_date} if args.load_date else {}
+    result = jobs[args.command](spark, args.data_dir, **chosen)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -19,7 +19,7 @@ from basketry.plans import (approximate, columns, constraints, jobs, learning, l
                             quality, reports)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
-from basketry.sources import csv_records, landing, loads, snapshots
+from basketry.sources import landing, loads, snapshots
 from basketry.sources.tables import RAW_TABLES, RawLayer, read_raw_layer, read_table
 from basketry.streaming import jobs as stream_jobs
 from basketry.streaming.common import parquet_stream, run_to_end
@@ -39,27 +39,27 @@ def _marts(spark: SparkSession, data_dir: str):
 # --- models -------------------------------------------------------------------------------
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.stg_orders(read_table(spark, data_dir, "basket_orders"))
+    return _stored(spark, "stg_orders", models.stg_orders(read_table(spark, data_dir, "basket_orders")))
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.stg_order_items(read_table(spark, data_dir, "order_products_prior"))
+    return _stored(spark, "stg_order_items", models.stg_order_items(read_table(spark, data_dir, "order_products_prior")))
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.stg_products(read_table(spark, data_dir, "products"))
+    return _stored(spark, "stg_products", models.stg_products(read_table(spark, data_dir, "products")))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir)[1]
+    return _stored(spark, "fact_orders", _marts(spark, data_dir)[1])
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir)[2]
+    return _stored(spark, "fact_order_items", _marts(spark, data_dir)[2])
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir)[3]
+    return _stored(spark, "dim_products", _marts(spark, data_dir)[3])
 
 
 def join_orders_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def join_items_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.sort_nulls_last(models.kpi_orders_by_dow(_marts(spark, data_dir)[1]), "order_dow")
+    kpi = _stored(spark, "kpi_orders_by_dow", models.kpi_orders_by_dow(_marts(spark, data_dir)[1]))
+    return models.sort_nulls_last(kpi, "order_dow")
 
 
 def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_products_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, fact_items, dim = _marts(spark, data_dir)
-    return models.kpi_products_reorder(fact_items, dim)
+    return _stored(spark, "kpi_products_reorder", models.kpi_products_reorder(fact_items, dim))
 
 
 # --- generic operators and quality checks ---------------------------------------------------
@@ -307,13 +308,19 @@ def approx_distinct_shoppers_by_dow(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return approximate.approx_heavy_hitter_products(_marts(spark, data_dir)[2], phi=0.01, eps=0.001)
+    return approximate.approx_heavy_hitter_products(_marts(spark, data_dir)[2], phi=0.01)
 
 
 # --- stored tables and batch jobs ------------------------------------------------------------
 
 def _warehouse(spark: SparkSession, label: str) -> jobs.Warehouse:
-    return jobs.Warehouse(spark, fresh_folder(spark, label))
+    """The store that spark.basketry.warehouse names, or a new one below the checkpoint folder."""
+    return jobs.Warehouse(spark, spark.conf.get("spark.basketry.warehouse", None) or fresh_folder(spark, label))
+
+
+def _stored(spark: SparkSession, name: str, model: DataFrame) -> DataFrame:
+    """Replace a model's stored table and read it back."""
+    return publish.materialize(_warehouse(spark, name).store, name, lambda: model, {})
 
 
 def _fixed_clock(start: _dt.datetime, step_seconds: float = 1.5):
@@ -491,19 +498,9 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- landed CSV files -----------------------------------------------------------------------------
 
-def latest_clean_date(lines: DataFrame, tables: list[str]) -> _dt.date:
-    """The latest load date on which every given table landed without a rejected record."""
-    landed = loads.landed_tables(lines).where(F.col("table_name").isin(tables))
-    bad = loads.quarantine(lines, tables).select(
-        csv_records.table_of(F.col("path")).alias("table_name"),
-        csv_records.load_date_of(F.col("path")).alias("load_date")).distinct()
-    clean = landed.join(bad, ["table_name", "load_date"], "left_anti")
-    per_date = clean.groupBy("load_date").agg(F.count_distinct("table_name").alias("n")) \
-        .where(F.col("n") == len(tables))
-    day = per_date.agg(F.max("load_date")).first()[0]
-    if day is None:
-        day = landed.agg(F.max("load_date")).first()[0]
-    return day
+def latest_landed_date(lines: DataFrame, tables: list[str]) -> _dt.date:
+    """The latest load date for which a file of any given table has landed."""
+    return loads.landed_tables(lines).where(F.col("table_name").isin(tables)).agg(F.max("load_date")).first()[0]
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,25 +508,26 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.quarantine(read_table(spark, data_dir, "landed_lines"))
 
 
-def scan_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_strict(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     checkpoint_root(spark)
     lines = read_table(spark, data_dir, "landed_lines")
-    day = latest_clean_date(lines, ["order_products_prior"])
+    day = load_date or latest_landed_date(lines, ["order_products_prior"])
     try:
         return loads.scan_strict(lines, "order_products_prior", day)
     except loads.LoadError:
         return spark.createDataFrame([], RAW_TABLES["order_products_prior"].schema)
 
 
-def _load(spark: SparkSession, data_dir: str, tables: list[str], step: str) -> tuple[jobs.Warehouse, list | None]:
-    """Load the latest cleanly parsed date of some tables into a fresh warehouse.
+def _load(spark: SparkSession, data_dir: str, tables: list[str], step: str,
+          load_date: _dt.date | None) -> tuple[jobs.Warehouse, list | None]:
+    """Load one date of some tables, by default the latest landed one.
 
     The raw tables are created empty first, so a rejected load leaves a
     readable previous version; the failure is recorded in the run ledger.
     """
     checkpoint_root(spark)
     lines = read_table(spark, data_dir, "landed_lines")
-    day = latest_clean_date(lines, tables)
+    day = load_date or latest_landed_date(lines, tables)
     wh = _warehouse(spark, step)
     jobs.ensure_raw_tables(wh)
     try:
@@ -539,21 +537,21 @@ def _load(spark: SparkSession, data_dir: str, tables: list[str], step: str) -> t
     return wh, staged
 
 
-def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw orders after loading the latest clean orders snapshot (the previous table if rejected)."""
-    wh, _ = _load(spark, data_dir, ["orders"], "load_orders")
+def load_orders(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
+    """Raw orders after loading the chosen orders snapshot (the previous table if rejected)."""
+    wh, _ = _load(spark, data_dir, ["orders"], "load_orders", load_date)
     return wh.store.read("raw.orders")
 
 
-def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw basket lines after loading the latest clean snapshot (the previous table if rejected)."""
-    wh, _ = _load(spark, data_dir, ["order_products_prior"], "load_prior")
+def load_order_items(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
+    """Raw basket lines after loading the chosen snapshot (the previous table if rejected)."""
+    wh, _ = _load(spark, data_dir, ["order_products_prior"], "load_prior", load_date)
     return wh.store.read("raw.order_products_prior")
 
 
-def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dimensions(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     """Loaded row counts of aisles, departments and products, and their total; no rows if rejected."""
-    _, staged = _load(spark, data_dir, jobs.DIMENSION_TABLES, "load_dims")
+    _, staged = _load(spark, data_dir, jobs.DIMENSION_TABLES, "load_dims", load_date)
     counts = {s.name.removeprefix("raw."): s.rows for s in staged or []}
     if not counts:
         return spark.createDataFrame([], jobs.COUNT_SCHEMA)
@@ -572,13 +570,13 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_manifest(spark, root)
 
 
-def replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every file, then rebuild all models from the latest date whose files all parse."""
+def replay_snapshot(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
+    """Land every file, then rebuild all models from one date, by default the latest landed one."""
     checkpoint_root(spark)
     landed = read_table(spark, data_dir, "landed_lines")
     root = fresh_folder(spark, "landing")
     landing.land_snapshot(spark, landed, root)
-    day = latest_clean_date(landed, list(RAW_TABLES))
+    day = load_date or latest_landed_date(landed, list(RAW_TABLES))
     lines = None
     for table in RAW_TABLES:
         part = landing.read_landing_zone(spark, root, table, day)

@@ -1,73 +1,24 @@
-"""Heavy hitters in one bounded-memory pass: a mergeable Misra-Gries summary.
-
-Each task keeps at most ``k = ceil(1/eps)`` counters while it streams its Arrow
-batches, and emits them with its exact row count.  A Misra-Gries counter
-underestimates a value's frequency by at most ``rows / (k + 1)``; summing the
-per-task counters per value therefore underestimates the global frequency by
-at most ``N / (k + 1) <= eps * N`` and never overestimates it.  Only the small
-summaries are shuffled.
-"""
+"""Heavy hitters: values that hold at least a given share of all rows."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from basketry.session import checkpoint_root
 
-_SUMMARY_SCHEMA = StructType([
-    StructField("value", LongType()),
-    StructField("count", LongType()),
-    StructField("is_total", LongType()),
-])
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest counter, keep the positive ones."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            rows += len(values)
-            counts = _prune(counts.add(values.value_counts(), fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"value": counts.index.astype("int64"), "count": counts.values.astype("int64"),
-                            "is_total": 0})
-        total = pd.DataFrame({"value": [0], "count": [rows], "is_total": [1]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
 
-def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Values of ``column`` (non-NULL, integer) with frequency at least ``phi`` of all rows.
+def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01) -> DataFrame:
+    """Values of ``column`` (non-NULL, integer) with frequency at least ``phi`` of all non-NULL rows.
 
-    Returns ``value``, ``est_count`` and ``rows`` (the exact number of non-NULL
-    values).  No value with frequency >= phi*N is missed, none below
-    (phi-eps)*N is returned, and est_count lies in [count - eps*N, count].
+    Returns ``value``, its exact ``count`` and ``rows``, the number of non-NULL
+    values.  Each task counts before the shuffle, so a value that fills most of
+    the table moves one row per task; the counts spill to disk where they must.
     """
-    if not 0 < eps <= phi:
-        raise ValueError("need 0 < eps <= phi")
-    k = math.ceil(1.0 / eps)
-    summaries = df.select(F.col(column).cast("bigint").alias(column)).mapInPandas(
-        _summaries(column, k), _SUMMARY_SCHEMA)
-    # The merged summary has at most k rows per task; checkpointing it makes the
-    # single pass over the data reliable and lets the exact total be read once.
+    if not 0 < phi <= 1:
+        raise ValueError("need 0 < phi <= 1")
     checkpoint_root(df.sparkSession)
-    merged = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.where(F.col("is_total") == 1).agg(F.sum("count")).first()[0] or 0
-    return (merged.where(F.col("is_total") == 0)
-            .select("value", F.col("count").alias("est_count"), F.lit(total).cast("bigint").alias("rows"))
-            .where(F.col("est_count") >= F.lit((phi - eps) * total)))
+    counts = (df.select(F.col(column).cast("bigint").alias("value")).where("value is not null")
+              .groupBy("value").count().checkpoint())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.withColumn("rows", F.lit(total).cast("bigint")).where(F.col("count") >= phi * F.lit(total))

@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -50,7 +51,9 @@ class Warehouse:
     def read_audit(self) -> DataFrame:
         try:
             return self.spark.read.schema(quality.AUDIT_SCHEMA).parquet(self.audit_path)
-        except Exception:  # nothing appended yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], quality.AUDIT_SCHEMA)
 
     def append_audit(self, rows: DataFrame) -> None:
@@ -125,7 +128,8 @@ def run_data_quality(wh: Warehouse, inputs: quality.QualityInputs, run: RunConte
     """
     wh.events.start(run)
     try:
-        results = wh.spark.createDataFrame(quality.quality_suite(inputs, minimums).collect())
+        suite = quality.quality_suite(inputs, minimums)
+        results = wh.spark.createDataFrame(suite.collect(), suite.schema)
         wh.append_audit(quality.audit_rows(results, run.run_id, run.clock()))
         decision = quality.gate_decision(wh.read_audit(), run.run_id).first()
     except Exception as exc:

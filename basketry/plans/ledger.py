@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -88,7 +89,7 @@ def ledger_from_state(state: DataFrame) -> DataFrame:
         F.coalesce(s.getField("load_date"), f.getField("load_date")).alias("load_date"),
         s.getField("event_at").alias("started_at"),
         F.when(has_finish, f.getField("status")).otherwise(F.lit("RUNNING")).alias("status"),
-        F.coalesce(s.getField("lookback_days"), f.getField("lookback_days")).alias("lookback_days"),
+        s.getField("lookback_days").alias("lookback_days"),
         *[F.when(has_finish, f.getField(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in COUNTERS],
         F.round(f.getField("elapsed_seconds"), 3).alias("execution_seconds"),
         f.getField("event_at").alias("ended_at"),
@@ -199,7 +200,9 @@ class EventLog:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
-        except Exception:  # nothing appended yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], EVENT_SCHEMA)
 
     def start(self, run: RunContext) -> DataFrame:
@@ -246,7 +249,7 @@ SELECT ids.run_id, COALESCE(s.step, f.step) AS step,
        COALESCE(s.load_date, f.load_date) AS load_date,
        s.event_at AS started_at,
        COALESCE(f.status, 'RUNNING') AS status,
-       COALESCE(s.lookback_days, f.lookback_days) AS lookback_days,
+       s.lookback_days AS lookback_days,
        COALESCE(f.rows_extracted, 0) AS rows_extracted,
        COALESCE(f.rows_loaded_raw, 0) AS rows_loaded_raw,
        COALESCE(f.rows_loaded_staging, 0) AS rows_loaded_staging,

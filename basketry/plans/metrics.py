@@ -12,7 +12,7 @@ from basketry.sources.tables import RawLayer
 
 def raw_row_counts(raw: RawLayer) -> DataFrame:
     """One row per raw table: table_name, rows."""
-    return row_counts(raw.as_dict())
+    return row_counts({"basket_orders" if name == "orders" else name: df for name, df in raw.as_dict().items()})
 
 
 def layer_row_totals(raw: RawLayer) -> DataFrame:
@@ -43,7 +43,7 @@ def layer_row_totals(raw: RawLayer) -> DataFrame:
 
 
 ROW_COUNT_SQL = """
-SELECT 'orders' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM basket_orders
+SELECT 'basket_orders' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM basket_orders
 UNION ALL SELECT 'order_products_prior', CAST(COUNT(*) AS BIGINT) FROM order_products_prior
 UNION ALL SELECT 'products', CAST(COUNT(*) AS BIGINT) FROM products
 UNION ALL SELECT 'aisles', CAST(COUNT(*) AS BIGINT) FROM aisles

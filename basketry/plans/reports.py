@@ -132,7 +132,7 @@ def cart_position_reorder_rate(fact_items: DataFrame) -> DataFrame:
 
 def eval_set_profile(orders: DataFrame) -> DataFrame:
     """Rows, distinct orders and raw spellings per trimmed, lower-cased evaluation-set label."""
-    label = F.lower(F.regexp_replace(F.col("eval_set"), r"^\s+|\s+$", ""))
+    label = F.lower(F.regexp_replace(F.col("eval_set"), r"(?U)^\s+|\s+$", ""))
     return (orders.withColumn("label", label)
             .groupBy("label")
             .agg(F.count(F.lit(1)).alias("rows"),

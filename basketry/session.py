@@ -38,8 +38,9 @@ def build_session(app_name: str = "basketry", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs write their intermediate and published tables below it.  A session
-    without one (a test or a laptop) gets a fresh private folder.
+    Jobs write their intermediate tables below it.  A local session without
+    one (a test or a laptop) gets a fresh private folder; on a cluster, where
+    executors could not read each other's files, that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="basketry-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -25,7 +25,8 @@ def test_quantiles_rank_error(spark, sf001):
         assert n == r.orders and r.p50 <= r.p90 <= r.p99
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             below = group.where(F.col("items_in_order") <= v).count() / n
-            assert abs(below - q) <= 0.01 or group.where(F.col("items_in_order") < v).count() / n <= q
+            before = group.where(F.col("items_in_order") < v).count() / n
+            assert before - 0.01 <= q <= below + 0.01
 
 
 def test_distinct_shoppers(spark, sf001):
