@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, models stay in the JVM."""
 
 from basketry import commands
+from basketry.plans import models
 
 
 def _plan(df):
@@ -13,20 +14,22 @@ def test_snapshot_filter_pushed_down(spark, sf001):
 
 
 def test_fact_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(commands.kpi_orders_by_dow(spark, sf001))
+    plan = _plan(models.kpi_orders_by_dow(commands._marts(spark, sf001)[1]))
     assert "ReadSchema: struct<order_id:bigint,reordered:int,product_id:bigint>" in plan \
         or "ReadSchema: struct<order_id:bigint,product_id:bigint,reordered:int>" in plan
     assert "eval_set" not in plan
 
 
 def test_models_have_no_python_udfs(spark, sf001):
-    for query in (commands.fact_orders, commands.kpi_products_reorder, commands.dq_suite, commands.run_ledger):
-        plan = _plan(query(spark, sf001))
+    _, fact, fact_items, dim = commands._marts(spark, sf001)
+    for df in (fact, models.kpi_products_reorder(fact_items, dim), commands.dq_suite(spark, sf001),
+               commands.run_ledger(spark, sf001)):
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_small_dimensions_are_broadcast(spark, sf001):
-    df = commands.dim_products(spark, sf001)
+    df = commands._marts(spark, sf001)[3]
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
