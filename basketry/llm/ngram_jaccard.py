@@ -28,6 +28,7 @@ from basketry.llm.words import hash_shingles, hash_words, text_slices
 
 COUNT_WINDOW = 1 << 22  # shingles that a task counts together
 COMMON_SHINGLES = 1 << 19  # most shingles moved to the back of the order; it affects speed only
+EARLIER_SHINGLES = 16  # shingles looked back at to see that a pair has met before; it affects speed only
 BROADCAST_IDS = 2_000_000  # most document ids sent to every task to pick texts; more are joined by a shuffle
 
 
@@ -176,12 +177,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # shingle is a difference.
     differing = (100 - percent) / (100 + percent)
     needed = f"{percent / (100 + percent)} * (l.n_shingles + r.n_shingles)"  # shared shingles of a linked pair
-    grouped = store(grouped.join(open_lists, "shingle").withColumn(
-        "far", F.col("position") > differing * F.col("n_shingles") + 1e-6), "entries")
-    probes = grouped.withColumn("band", F.explode(F.array("band", F.col("band") + 1))).withColumn(
+    # A pair counts where it first meets: a later shared shingle is left out once an earlier one is near before it.
+    before = Window.partitionBy("node").orderBy("position").rowsBetween(-EARLIER_SHINGLES, -1)
+    grouped = store(grouped.join(open_lists, "shingle").withColumns({
+        "far": F.col("position") > differing * F.col("n_shingles") + 1e-6,
+        "before": F.collect_list("shingle").over(before)}), "entries")
+    probes = grouped.withColumn("home", F.col("band")).withColumn(
+        "band", F.explode(F.array("band", F.col("band") + 1))).withColumn(
         "far", F.explode(F.when(F.col("far"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
     pairs = probes.alias("l").join(grouped.alias("r"), ["shingle", "band", "far"]).where(
-        "l.component <> r.component"
+        "l.component <> r.component and (l.band <> l.home or l.node < r.node)"
+        " and not arrays_overlap(l.before, r.before)"
         f" and least(l.n_shingles - l.position, r.n_shingles - r.position) >= {needed} - 1e-6")
     pairs = pairs.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
     links = links.unionByName(_similar(pairs, docs, words, percent))
