@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import (approximate, columns, constraints, jobs, learning, ledger, metrics, mining, models, publish,
+from basketry.plans import (approximate, columns, constraints, histories, jobs, learning, ledger, metrics, mining, models, publish,
                             quality, reports)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
@@ -143,7 +143,9 @@ def dq_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraints.enforce_constraints(read_raw_layer(spark, data_dir).as_dict())
+    """Publish the raw tables that keep their constraints, refuse the others, and report on each."""
+    store = _warehouse(spark, "constraints").store
+    return constraints.publish_accepted(store, read_raw_layer(spark, data_dir).as_dict())
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +209,31 @@ def eval_set_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.eval_set_profile(read_table(spark, data_dir, "basket_orders"))
 
 
+def _current(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every landed order and basket line."""
+    return (snapshots.merge_order_snapshots(None, read_table(spark, data_dir, "basket_orders")),
+            snapshots.merge_item_snapshots(None, read_table(spark, data_dir, "order_products_prior")))
+
+
+def shopper_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.shopper_product_history(*_current(spark, data_dir))
+
+
+def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.product_repurchase_interval(*_current(spark, data_dir))
+
+
+def reorder_rate_by_user_and_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact_items, dim = _marts(spark, data_dir)
+    return histories.reorder_rate_by_user_and_department(models.join_items_products(fact_items, dim))
+
+
+def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored product history by one built from all catalogue snapshots."""
+    catalogues = spark.read.parquet(f"{data_dir.rstrip('/')}/snapshot_products.parquet")
+    return _stored(spark, "dim_products_history", histories.product_periods(catalogues))
+
+
 def duplicate_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_product_names(read_table(spark, data_dir, "products"))
 
@@ -504,8 +531,10 @@ def latest_landed_date(lines: DataFrame, tables: list[str]) -> _dt.date:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_root(spark)
-    return loads.quarantine(read_table(spark, data_dir, "landed_lines"))
+    """Store all landed records, good ones in typed tables, and return the stored rejected ones."""
+    store = _warehouse(spark, "quarantine").store
+    loads.store_records(store, read_table(spark, data_dir, "landed_lines"))
+    return store.read("quarantine")
 
 
 def scan_csv_strict(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:

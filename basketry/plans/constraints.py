@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.aggregates import duplicate_group_count
 from basketry.operators.filters import any_null_condition
+from basketry.plans.publish import TableStore
 from basketry.sources.tables import RAW_TABLES, RawTable
 
 
@@ -44,6 +45,19 @@ def enforce_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def publish_accepted(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Publish every raw table that keeps its constraints, all together, and return the constraint report.
+
+    A table that breaks them is refused: its previous version, if any, stays current.
+    """
+    report = enforce_constraints(tables)
+    rows = report.collect()  # one per table
+    accepted = [store.stage(f"raw.{row['table_name']}", tables[row["table_name"]]) for row in rows if row["accepted"]]
+    if accepted:
+        store.publish(accepted)
+    return report.sparkSession.createDataFrame(rows, report.schema)
+
+
 class ConstraintViolation(RuntimeError):
     """A table broke its NOT NULL or key constraints and was not published."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry import commands, session
 from basketry.operators.sketches import heavy_hitters
-from basketry.plans import jobs, ledger, publish, reports
+from basketry.plans import constraints, jobs, ledger, publish, reports
+from tests.fixtures import f2_layer
 
 DAY = datetime.date(2026, 1, 30)
 
@@ -81,3 +82,24 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.checkpoint_root(Session)
+
+
+def test_tables_that_break_their_constraints_are_refused(spark, tmp_path):
+    store = publish.TableStore(spark, f"{tmp_path}/store")
+    store.write("raw.orders", spark.range(3))
+    raw = f2_layer(spark)  # orders, lines and products are dirty, the two others are clean
+    report = {r.table_name: r.accepted for r in constraints.publish_accepted(store, raw.as_dict()).collect()}
+    assert report == {"orders": False, "order_products_prior": False, "products": False, "aisles": True,
+                      "departments": True}
+    assert sorted(store.published()) == ["raw.aisles", "raw.departments", "raw.orders"]
+    assert store.read("raw.orders").count() == 3
+
+
+def test_good_and_rejected_records_are_both_stored(spark, landed, tmp_path):
+    spark.conf.set("spark.basketry.warehouse", f"{tmp_path}/store")
+    try:
+        assert [tuple(r)[1:] for r in commands.csv_quarantine(spark, landed).collect()] == [(2, "order_id")]
+        good = jobs.Warehouse(spark, f"{tmp_path}/store").store.read("typed.orders")
+        assert sorted((r.order_id, r.load_date) for r in good.collect()) == [(1, DAY), (2, DAY)]
+    finally:
+        spark.conf.unset("spark.basketry.warehouse")
