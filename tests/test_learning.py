@@ -1,6 +1,7 @@
 """Learning queries judged on held-out shoppers and on co-occurrence structure."""
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -8,25 +9,39 @@ from basketry import commands
 from basketry.plans import learning
 
 
-def test_reorder_prediction_ranks_held_out_baskets(spark, sf001):
-    scored = commands.reorder_prediction(spark, sf001)
-    held = scored.where("held_out").withColumn("label", F.col("reordered_next").cast("double"))
+@pytest.fixture(scope="module")
+def lines(spark, sf001):
+    _, fact, fact_items, _ = commands._marts(spark, sf001)
+    return learning.shopper_lines(fact, fact_items)
+
+
+def test_reorder_model_ranks_held_out_baskets(lines):
+    model, labelled = learning.fit_reorder_model(lines)
+    held = model.transform(labelled.where("held_out"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held)
     assert auc >= 0.75
-    assert scored.where(~F.col("held_out")).count() > held.count() > 0
+    assert labelled.where(~F.col("held_out")).count() > held.count() > 0
 
 
-def test_next_basket_beats_popularity(spark, sf001):
-    recs = commands.next_basket_recommendation(spark, sf001)
-    hit = recs.agg(F.avg(F.col("in_next_basket").cast("double"))).first()[0]
-    _, fact, fact_items, _ = commands._marts(spark, sf001)
-    history, target = learning.history_and_target(fact, fact_items)
+def test_reorders_are_predicted_from_the_whole_history(spark, sf001, lines):
+    scored = commands.reorder_prediction(spark, sf001)
+    pairs = lines.select("user_id", "product_id").distinct()
+    assert scored.count() == pairs.count() == scored.join(pairs, ["user_id", "product_id"], "left_semi").count()
+
+
+def test_next_basket_beats_popularity(lines):
+    history, target = learning.history_and_target(lines)
+    hits = learning.recommend(history).join(target, ["user_id", "product_id"], "left_semi").count()
     top = history.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(10)
-    users = target.select("user_id").distinct().count()
-    baseline = target.join(top.select("product_id"), "product_id").count() / (users * 10)
-    assert hit > baseline
+    users = history.select("user_id").distinct()
+    assert hits > target.join(users, "user_id", "left_semi").join(top, "product_id").count()
+
+
+def test_every_shopper_with_a_basket_gets_recommendations(spark, sf001, lines):
+    recs = commands.next_basket_recommendation(spark, sf001)
     ranks = recs.groupBy("user_id").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
-    assert ranks.where("m > 10 OR n > 10").count() == 0
+    assert ranks.where("m > 10 OR n <> m").count() == 0
+    assert ranks.count() == lines.select("user_id").distinct().count()
 
 
 def test_segments_cover_every_shopper_once(spark, sf001):
@@ -46,7 +61,7 @@ def test_embeddings_separate_products_bought_apart(spark):
         for pos, p in enumerate(rng.permutation(group)):
             rows.append((order, int(p), pos + 1, 0))
     lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint, add_to_cart_order int, reordered int")
-    emb = {r.product_id: np.array(r.embedding) for r in learning.product_embeddings(lines, size=8, partitions=1, iterations=10).collect()}
+    emb = {r.product_id: np.array(r.embedding) for r in learning.product_embeddings(lines, size=8, iterations=10).collect()}
 
     def cos(a, b):
         return float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
@@ -55,9 +70,8 @@ def test_embeddings_separate_products_bought_apart(spark):
     assert np.mean(same) > np.mean(cross) + 0.2
 
 
-def test_embeddings_cover_frequent_products(spark, sf001):
+def test_embeddings_cover_every_product(spark, sf001):
     emb = commands.product_embeddings(spark, sf001)
-    counts = commands.fact_order_items(spark, sf001).where("product_id IS NOT NULL").groupBy("product_id").count()
-    frequent = counts.where("count >= 5").select("product_id")
-    assert frequent.join(emb, "product_id", "left_anti").count() == 0
+    bought = commands.fact_order_items(spark, sf001).where("product_id IS NOT NULL").select("product_id")
+    assert bought.join(emb, "product_id", "left_anti").count() == 0
     assert emb.select(F.size("embedding").alias("n")).distinct().collect()[0].n == 32
