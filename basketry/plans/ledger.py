@@ -301,18 +301,6 @@ FROM l WHERE step = 'all' GROUP BY load_date
 """
 
 
-def stuck_runs_sql(as_of: dt.datetime, limit_hours: float = 6.0) -> str:
-    """Equivalent SQL for runs RUNNING longer than limit_hours at as_of."""
-    return f"""
-WITH l AS ({RUN_LEDGER_SQL}),
-h AS (SELECT run_id, step, parent_run_id, started_at,
-             (epoch_us(TIMESTAMP '{as_of.isoformat(sep=' ')}') - epoch_us(started_at)) / 3600000000.0
-             AS hours_running
-      FROM l WHERE status = 'RUNNING' AND started_at IS NOT NULL)
-SELECT * FROM h WHERE hours_running > {float(limit_hours)}
-"""
-
-
 # Runs RUNNING for more than 6 hours at the latest event time in the log.
 STUCK_RUNS_LATEST_SQL = f"""
 WITH l AS ({RUN_LEDGER_SQL}),
