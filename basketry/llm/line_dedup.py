@@ -201,9 +201,31 @@ class LineIndex:
 
         return self.references.where(F.col("docs") < self.min_docs).select("key").mapInArrow(run, "key binary")
 
-    def drop_lines(self, docs: DataFrame, most_bytes: int = 256 << 20) -> DataFrame:
+    def _first_holders(self, docs: DataFrame) -> DataFrame:
+        """(holder, own_keys): the frequent keys of a document that none with a smaller doc_id holds."""
+        def run(batches):
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS_TOGETHER):
+                    first: dict[bytes, int] = {}
+                    part = batch.slice(at, ROWS_TOGETHER)
+                    for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                        for key in {*_line_keys(text)[1]} - {b""}:
+                            first[key] = min(first.get(key, doc_id), doc_id)
+                    yield pa.record_batch([pa.array(first.keys(), pa.binary()), pa.array(first.values(), pa.int64())],
+                                          names=["key", "holder"])
+
+        often = self.references.where(F.col("docs") >= self.min_docs).select("key")
+        lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            run, "key binary, holder long")
+        first = lines.groupBy("key").agg(F.min("holder").alias("holder")).join(often, "key", "left_semi")
+        return store(first.groupBy("holder").agg(F.collect_list("key").alias("own_keys")), "line-holders")
+
+    def drop_lines(self, docs: DataFrame, most_bytes: int = 256 << 20, keep_first: bool = False) -> DataFrame:
         """Drop every line whose key the index has counted in at least min_docs documents.
 
+        With keep_first, such a line stays in the document with the smallest doc_id of all in docs that hold it, so
+        one of many copies stays whole.  Documents without doc_id keep none.
+
         The other lines stay as they are, joined by line feeds.  n_lines (lines before) and n_dropped are
         added or replaced; all other columns stay.  A null text counts as one empty line and stays null.  A
         text that loses all lines is empty.
@@ -219,6 +241,9 @@ class LineIndex:
             if len(hits) <= most_bytes // 256:
                 shared = docs.sparkSession.sparkContext.broadcast(
                     FilterSet(self.shards, rows, [bytes(row.key) for row in hits]))
+        if keep_first:
+            first = self._first_holders(docs)
+            docs = docs.join(first, docs["doc_id"] == first["holder"], "left").drop(first["holder"])
         if shared is None:
             docs = self._with_frequent_keys(docs)
 
@@ -235,6 +260,10 @@ class LineIndex:
                         held = shared.value.holds([key for _, keys in split for key in keys]).tolist()
                         ends = np.cumsum([0, *(len(keys) for _, keys in split)])
                         drop = [held[a:b] for a, b in zip(ends, ends[1:])]
+                    if keep_first:
+                        own = (set(x or ()) for x in part.column(len(schema) - 2).to_pylist())
+                        drop = [[gone and key not in kept_here for gone, key in zip(out, keys)]
+                                for out, (_, keys), kept_here in zip(drop, split, own)]
                     kept = [text if text is None else "\n".join([x for x, gone in zip(lines, out) if not gone])
                             for text, (lines, _), out in zip(texts, split, drop)]
                     columns = part.columns[:len(schema) - 2]

@@ -21,8 +21,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten documents or more share; every document stays."""
-    kept = line_dedup.LineIndex.build(docs, min_docs=10).drop_lines(docs)
+    """Keep lines that ten documents or more share in the first of them only; every document stays.
+
+    Documents without doc_id can't be first, so they don't count as holders of a line.
+    """
+    index = line_dedup.LineIndex.build(docs.where("doc_id is not null"), min_docs=10)
+    kept = index.drop_lines(docs, keep_first=True)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from basketry.llm import fingerprints, license_scan, line_dedup, mixing, ngram_jaccard, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component long, copies string"
@@ -106,6 +107,29 @@ def test_shared_lines_go_by_filter_and_by_join(docs, most_bytes):
     assert all(r.n_lines == len((t or "").split("\n")) for (_, t, *_), r in zip(corpus(), (found[k] for k in sorted(found))))
 
 
+@pytest.mark.parametrize("most_bytes", [1 << 28, 0])
+def test_first_document_keeps_its_shared_lines(docs, most_bytes):
+    index = line_dedup.LineIndex.build(docs, min_docs=10)
+    found = {r.doc_id: r.text for r in index.drop_lines(docs, most_bytes, keep_first=True).collect()}
+    want, seen = {}, set()
+    for i, text, *_ in corpus():
+        alone = kept_lines([(i, text)], corpus(), 10)[i]
+        gone = {lower(x.strip(WHITE)) for x in (text or "").split("\n")} - {lower(x.strip(WHITE)) for x in (alone or "").split("\n")}
+        want[i] = text and "\n".join(x for x in text.split("\n") if lower(x.strip(WHITE)) not in gone & seen)
+        seen |= gone
+    assert found == want
+
+
+def test_pipeline_keeps_one_of_many_copies(spark):
+    text = "a made-up first line\nand a second one"
+    rows = [(i, text, "en", "s", len(text)) for i in range(3, 28)] + [(None, text, "en", "s", len(text))] * 12
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(4)
+    kept = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert [(r.doc_id, r.text, r.n_chars) for r in kept.where("text <> ''").collect()] == [(3, text, len(text))]
+    assert kept.count() == len(rows)
+    assert corpus_pipeline.drop_near_duplicates(spark, kept, "").where("text <> ''").count() == 1
+
+
 def test_line_index_follows_added_and_removed_documents(docs, empty):
     part, rest = docs.where("doc_id < 90"), docs.where("doc_id >= 90")
     index = line_dedup.LineIndex.build(part, min_docs=10)
