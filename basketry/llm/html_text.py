@@ -1,13 +1,17 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that every block element leaves one line.  Lines of menus, adverts, forms, comments and
-other furniture, and lines that are mostly links, weigh nothing.  Text lengths are then summed over a sliding
-window of lines: the main text begins where the sum surges and ends where it dives to nothing.
+other furniture are left out.  A form, or an element with a telling name, is no furniture where it holds the main
+text.
+
+Lines that are mostly links weigh nothing.  Text lengths are summed over a sliding window of lines: the main text
+begins where the sum surges and ends where it dives to nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -32,55 +36,86 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody tfoot thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("head nav footer aside form menu dialog fieldset".split())
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+FURNITURE = frozenset("head nav footer aside menu dialog".split())
+FORMS = frozenset("form fieldset".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 # First or last words of class names and ids that mark page furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     consent cookie cookies discussion disqus footer gdpr header login masthead menu modal nav navbar navigation
     newsletter notice notification overlay pager pagination popup promo promotion recommended related replies reply
     respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
 LAYOUT_WORDS = frozenset("with has no without".split())
+IN_ARTICLE = frozenset("header widget".split())  # names that mark parts of the text inside article and main
+# Readers' own texts can outweigh an article.  So can the other texts of this kind beside a short one.
+COMMENTS = frozenset("comment comments discussion disqus replies reply respond".split())
+NEVER_MAIN = COMMENTS | frozenset("""ad ads advert advertisement adverts consent cookie cookies gdpr newsletter promo
+    promotion recommended related sponsor sponsored""".split())
+
+
+@dataclass(eq=False)
+class Named:
+    """An open element that is furniture by its names, or as a form, unless it holds the main text."""
+    names: set[str]
+    holds_main: bool = False
+
+
+@dataclass
+class Place:
+    """What is known of an element and those around it."""
+    furniture: bool = False
+    named: tuple[Named, ...] = ()
+    marked: bool = False  # inside article or main
+    article: int = 0  # number of the outermost article
 
 
 @dataclass
 class Line:
     text: str
     links: int
-    furniture: bool
-    container: int  # 2 inside an article, 1 inside main, 0 elsewhere
+    place: Place
 
+    @property
+    def unlinked(self) -> int:
+        return max(0, len(self.text) - self.links)
 
-def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not inside_article:
-        return True
+
+def _furniture(tag: str, attributes: str, marked: bool) -> tuple[bool, set[str]]:
+    """Whether an element is furniture for certain, and the names that make it likely."""
+    names = {"form"} if tag in FORMS else set()
+    if tag in FURNITURE or tag == "header" and not marked:
+        return True, names
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, names
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "role" and value in ROLES:
-            return True
+            return True, names
+        if name == "role" and value == "form":
+            names.add("form")
         if name in ("class", "id"):
             for label in value.split():
                 words = re.split(r"[-_]+", label)
                 ends = {words[0], words[-1]} & FURNITURE_NAMES
-                if ends and not LAYOUT_WORDS & {*words} and not (ends == {"header"} and inside_article):
-                    return True
-    return False
+                if ends and not LAYOUT_WORDS & {*words} and not (marked and ends <= IN_ARTICLE):
+                    names |= ends
+    return False, names
 
 
-def page_lines(html: str) -> list[Line]:
-    """The text lines of a page in order, each with what is known about its place."""
+def page_lines(html: str) -> tuple[list[Line], list[tuple[str, Place]]]:
+    """The text lines of a page in order, without certain furniture, and the places of main, article and h1 elements."""
     lines: list[Line] = []
+    landmarks: list[tuple[str, Place]] = []
     held: list[str] = []
-    open_: list[tuple[str, bool, int]] = []  # tag, furniture, container of every open element
+    open_: list[tuple[str, Place]] = []
+    page = Place()
     linked = links = at = 0
 
     def end_line() -> None:
         nonlocal links
         text = " ".join(unescape("".join(held)).split())
-        if text:
-            _, furniture, container = open_[-1] if open_ else ("", False, 0)
-            lines.append(Line(text, links, furniture, container))
+        place = open_[-1][1] if open_ else page
+        if text and not place.furniture:
+            lines.append(Line(text, links, place))
         held.clear()
         links = 0
 
@@ -103,28 +138,62 @@ def page_lines(html: str) -> list[Line]:
         if token[2]:
             places = [i for i, element in enumerate(open_) if element[0] == tag]
             if places:
-                if open_[places[-1]][1] and tag not in BLOCKS:
+                place = open_[places[-1]][1]
+                if (place.furniture or place.named) and tag not in BLOCKS:
                     end_line()
                 del open_[places[-1]:]
             continue
         if tag in BLOCKS and open_ and open_[-1][0] in ("p", tag if tag in ("li", "dt", "dd", "tr") else "p"):
             open_.pop()  # such an element ends where the next one begins
-        _, furniture, container = open_[-1] if open_ else ("", False, 0)
-        own = _is_furniture(tag, token[4], container == 2)
-        if own and not furniture and tag not in BLOCKS:
+        place = open_[-1][1] if open_ else page
+        furniture, names = _furniture(tag, token[4], place.marked)
+        if (furniture or names) and not place.furniture and tag not in BLOCKS:
             end_line()
-        container = 2 if tag == "article" else max(container, tag == "main")
-        open_.append((tag, furniture or own, container))
+        if furniture or names or tag in ("article", "main"):
+            place = Place(place.furniture or furniture, place.named + ((Named(names),) if names else ()),
+                          place.marked or tag in ("article", "main"),
+                          place.article or (len(landmarks) + 1 if tag == "article" else 0))
+        if tag in ("article", "main", "h1") and not place.furniture:
+            landmarks.append((tag, place))
+        open_.append((tag, place))
     held.append(html[at:])
     end_line()
-    return lines
+    return lines, landmarks
+
+
+def _without_named_furniture(lines: list[Line], landmarks: list[tuple[str, Place]]) -> list[Line]:
+    """Leave out lines in named elements, except those elements that hold the main text.
+
+    They hold it if the page's only main, h1 or large article elements are in them, or if elements of one name
+    together have most of the page's unlinked text.
+    """
+    if not any(line.place.named for line in lines):
+        return lines
+    total, by_name, by_article = 0, Counter(), Counter()
+    for line in lines:
+        names = {name for element in line.place.named for name in element.names}
+        if not names & COMMENTS:
+            total += line.unlinked
+            by_article[line.place.article] += line.unlinked
+            for name in names:
+                by_name[name] += line.unlinked
+    main_names = {name for name, size in by_name.items() if size >= SURGE and 2 * size >= total} - NEVER_MAIN
+    for kind in ("main", "h1", "article"):
+        places = [place for tag, place in landmarks
+                  if tag == kind and (tag != "article" or 0 < total <= 2 * by_article[place.article])]
+        if all(place.named for place in places):
+            for place in places:
+                for element in place.named:
+                    element.holds_main = True
+    return [line for line in lines if all(x.holds_main or x.names <= main_names for x in line.place.named)]
 
 
 def main_text(html: str | None) -> str:
     """The lines between surge and dive, joined by blank lines; empty if there are none."""
-    lines = [line for line in page_lines(html or "") if not line.furniture]
-    marked = max((line.container for line in lines), default=0)
-    lines = [line for line in lines if line.container == marked]
+    lines = _without_named_furniture(*page_lines(html or ""))
+    kinds = [2 if line.place.article else int(line.place.marked) for line in lines]
+    marked = max(kinds, default=0)
+    lines = [line for line, kind in zip(lines, kinds) if kind == marked]
     weights = [len(line.text) if marked or line.links < LINKS * len(line.text) else 0 for line in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
     surge = 1 if marked else min(SURGE, max(sums, default=0))

@@ -29,6 +29,22 @@ def test_main_text_leaves_page_furniture_out(body, text):
     assert main_text(PAGE.format(body)) == text
 
 
+LONG = "A paragraph of the main text that has quite a few words in it"
+
+
+@pytest.mark.parametrize("page,text", [
+    # Page builders wrap each block of text in a widget.
+    (f"<article><div class='elementor-widget'><h1>Head</h1></div><div class='elementor-widget'><p>{LONG}</div></article>",
+     f"Head\n\n{LONG}"),
+    (f"<div class='elementor-widget'><p>{LONG}</div><div class='elementor-widget'><p>{LONG}</div>", f"{LONG}\n\n{LONG}"),
+    (f"<form action=x><nav>Menu</nav><div class=ad>Buy</div><h1>Head</h1><p>{LONG}</form>", f"Head\n\n{LONG}"),
+    (f"<form><div><p>{LONG}</div></form>", LONG),
+    (f"<div class='ad-layout'><article><p>{LONG}</article></div>", LONG),
+])
+def test_elements_around_the_main_text_are_no_furniture(page, text):
+    assert main_text(f"<html><body>{page}<div class=comments><p>{LONG * 9}</div></body></html>") == text
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", "<article>" + "<p>long" * 20_000, "x"), (1, None, None, None), (2, "u", "", "x"), (3, "u", "<<p a='>", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
