@@ -2,10 +2,10 @@
 
 Markup is stripped so that every block element leaves one line.  Lines of menus, adverts, forms, comments and
 other furniture are left out.  A form, or an element with a telling name, is no furniture where it holds the main
-text.
+text.  If article and main elements hold most of the remaining text, all their lines are the main text.
 
-Lines that are mostly links weigh nothing.  Text lengths are summed over a sliding window of lines: the main text
-begins where the sum surges and ends where it dives to nothing.
+Elsewhere lines that are mostly links weigh nothing, and text lengths are summed over a sliding window of lines: the
+main text begins where the sum first surges and ends where it last dives to nothing.
 """
 
 from __future__ import annotations
@@ -189,22 +189,20 @@ def _without_named_furniture(lines: list[Line], landmarks: list[tuple[str, Place
 
 
 def main_text(html: str | None) -> str:
-    """The lines between surge and dive, joined by blank lines; empty if there are none."""
+    """The lines of the main text, joined by blank lines; empty if there are none."""
     lines = _without_named_furniture(*page_lines(html or ""))
-    kinds = [2 if line.place.article else int(line.place.marked) for line in lines]
-    marked = max(kinds, default=0)
-    lines = [line for line, kind in zip(lines, kinds) if kind == marked]
-    weights = [len(line.text) if marked or line.links < LINKS * len(line.text) else 0 for line in lines]
+    marked = [line for line in lines if line.place.marked]
+    if marked and 2 * sum(line.unlinked for line in marked) >= sum(line.unlinked for line in lines):
+        return "\n\n".join(line.text for line in marked)
+    weights = [len(line.text) if line.links < LINKS * len(line.text) else 0 for line in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0))
-    best, start = (0, 0, 0), None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total >= max(surge, 1) and weights[i]:
-            start = i
-        elif start is not None and not total:
-            best = max(best, (sum(weights[start:i]), -start, i))
-            start = None
-    return "\n\n".join(line.text for line, weight in zip(lines[-best[1]:best[2]], weights[-best[1]:best[2]]) if weight)
+    surge = SURGE if max(sums, default=0) >= SURGE else 1
+    start = next((i for i, total in enumerate(sums) if total >= surge and weights[i]), len(lines))
+    # The last run that surges goes on to where the sums dive to nothing.
+    end = max((i for i, total in enumerate(sums) if total >= surge), default=0)
+    while end < len(sums) and sums[end]:
+        end += 1
+    return "\n\n".join(line.text for line in lines[start:end])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

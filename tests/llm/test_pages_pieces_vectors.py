@@ -30,6 +30,7 @@ def test_main_text_leaves_page_furniture_out(body, text):
 
 
 LONG = "A paragraph of the main text that has quite a few words in it"
+LINKS = "<ul><li><a href=1>One source</a><li><a href=2>Another source</a><li><a href=3>A third</a></ul>"
 
 
 @pytest.mark.parametrize("page,text", [
@@ -45,6 +46,16 @@ def test_elements_around_the_main_text_are_no_furniture(page, text):
     assert main_text(f"<html><body>{page}<div class=comments><p>{LONG * 9}</div></body></html>") == text
 
 
+@pytest.mark.parametrize("page,text", [
+    (f"<main><p>{LONG}<article>Card</article></main>", f"{LONG}\n\nCard"),
+    (f"<main><header><h1>Head</h1></header><article><p>{LONG}</article></main>", f"Head\n\n{LONG}"),
+    (f"<div><p>{LONG}</div><article>Card</article>", f"{LONG}\n\nCard"),
+    (f"<div><p>{LONG}{LINKS}<p>{LONG} too</div>{LINKS}", f"{LONG}\n\nOne source\n\nAnother source\n\nA third\n\n{LONG} too"),
+])
+def test_no_part_of_the_main_text_is_lost(page, text):
+    assert main_text(f"<html><body>{LINKS}{page}</body></html>") == text
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", "<article>" + "<p>long" * 20_000, "x"), (1, None, None, None), (2, "u", "", "x"), (3, "u", "<<p a='>", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
