@@ -2,7 +2,8 @@
 
 Words that occur once in a passage and once in a template are anchors.  The longest run of anchors in rising
 order holds the alignment, and the gaps between anchors are aligned in the same way.  The coverage is the share
-of the template's words that the passage holds in order, so reworded and reflowed notices are found too.
+of the template's words that the passage holds in order, so reworded and reflowed notices are found too.  Phrases
+that tell a licence from others, such as its name and version, are in braces and must be there unbroken.
 """
 
 from __future__ import annotations
@@ -21,31 +22,35 @@ from basketry.llm.words import PUNCTUATION, hash_words, text_slices
 # Short notices and the opening terms of common licences, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Licensed under the {Apache License}, {Version 2.0}.",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.{apache.org/licenses/LICENSE-2.0}",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "BSD": [  # the opening terms don't tell which clauses follow
+        "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-4.0": [
+        "Licensed under {CC BY 4.0}.",
+        "licensed under a {Creative Commons Attribution 4.0} International License",
+    ],
     "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Licensed under {CC BY-NC 4.0}.",
+        "licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License",
     ],
     "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Licensed under {CC BY-SA 4.0}.",
+        "licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License",
+        "This work is licensed under the {GNU General Public License}, {version 3}.",
+        "you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by "
+        "the Free Software Foundation, either {version 3} of the License",
     ],
     "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
+        "Released under the {MIT} License.",
+        "Permission is {hereby granted}, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files, to {deal in the Software} without restriction",
     ],
 }
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -91,7 +96,16 @@ class _Template:
         self.licence = licence
         self.words = [word.translate(_LOWER) for word in _WORD.findall(text)]
         (_, raw, bounds), = text_slices(pa.array([text]))
-        self.hashes = np.unique(hash_words(raw, bounds, PUNCTUATION)[0])
+        hashes = hash_words(raw, bounds, PUNCTUATION)[0]
+        self.hashes = np.unique(hashes)
+        phrases = [_WORD.findall(phrase.translate(_LOWER)) for phrase in re.findall(r"\{(.*?)\}", text)]
+        self.phrases = [f" {' '.join(phrase)} " for phrase in phrases]
+        # A text without the first word of the first phrase needs no closer look.
+        self.key = int(hashes[self.words.index(phrases[0][0])]) if phrases else None
+
+    def named_in(self, words: list[str]) -> bool:
+        text = f" {' '.join(words)} "
+        return all(phrase in text for phrase in self.phrases)
 
     def passages(self, words: np.ndarray, coverage: float) -> list[tuple[int, int]]:
         """Stretches of a text with enough of the template's words close together."""
@@ -114,9 +128,10 @@ def _notices(text: str, words: np.ndarray, templates: list[_Template], coverage:
             spans = spans or [(m.start(), m.end(), m[0].translate(_LOWER)) for m in _WORD.finditer(text)]
             first = next((i for i in range(start, end) if spans[i][2] == template.words[0]), start)
             stop = min(end, first + len(template.words) * 3 // 2)
-            pairs = align([word for *_, word in spans[first:stop]], template.words)
+            window = [word for *_, word in spans[first:stop]]
+            pairs = align(window, template.words) if template.named_in(window) else []
             share = len(pairs) / len(template.words)
-            if share >= coverage:
+            if pairs and share >= coverage and template.named_in(window[pairs[0][0]:pairs[-1][0] + 1]):
                 a, b = first + pairs[0][0], first + pairs[-1][0]
                 found.append({"license": template.licence, "coverage": share, "start": spans[a][0], "end": spans[b][1],
                               "matched": len(pairs)})
@@ -135,12 +150,12 @@ def _notices(text: str, words: np.ndarray, templates: list[_Template], coverage:
 def find_licenses(docs: DataFrame, coverage: float = 0.8, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per licence notice found: doc_id, license, coverage, and its place as characters start to end.
 
-    notices maps a licence to its template texts.  Of overlapping finds the one with most words stays.  A null or
+    notices maps a licence to its template texts, with phrases that may not differ in braces.  Of overlapping finds the one with most words stays.  A null or
     empty text has no notice; repeated rows are searched one by one.
     """
     templates = [_Template(name, text) for name, texts in (notices or NOTICES).items() for text in texts]
-    known = np.unique(np.concatenate([template.hashes for template in templates]))
-    least = min(coverage * len(template.words) for template in templates)
+    keys = np.array(sorted({template.key for template in templates} - {None}), np.uint64)
+    unmarked = any(template.key is None for template in templates)
     fields = {"doc_id": pa.int64(), "license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 
     def run(batches):
@@ -148,12 +163,15 @@ def find_licenses(docs: DataFrame, coverage: float = 0.8, notices: dict[str, lis
             rows = []
             for first, raw, bounds in text_slices(batch.column(1)):
                 words, at = hash_words(raw, bounds, PUNCTUATION)
-                hits = np.concatenate([[0], np.cumsum(np.isin(words, known))])
-                for row in np.flatnonzero(hits[at[1:]] - hits[at[:-1]] >= least).tolist():
+                hits = np.isin(words, keys)
+                counts = np.diff(np.concatenate([[0], np.cumsum(hits)])[at])
+                for row in range(len(counts)) if unmarked else np.flatnonzero(counts).tolist():
+                    own = slice(at[row], at[row + 1])
+                    present = {None, *words[own][hits[own]].tolist()}
                     text = batch.column(1)[first + row].as_py()
                     doc_id = batch.column(0)[first + row].as_py()
-                    rows += [{"doc_id": doc_id, **notice}
-                             for notice in _notices(text, words[at[row]:at[row + 1]], templates, coverage)]
+                    rows += [{"doc_id": doc_id, **notice} for notice in _notices(
+                        text or "", words[own], [x for x in templates if x.key in present], coverage)]
             yield pa.RecordBatch.from_pylist([{name: row[name] for name in fields} for row in rows], pa.schema(fields))
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -233,6 +233,28 @@ def test_licence_notices_are_found_reworded_and_in_place(spark, docs):
     assert license_scan.find_licenses(docs).count() == 0
 
 
+@pytest.mark.parametrize("text,wrong", [
+    ("Released under the BSD License.", "MIT"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "GPL-3.0"),
+    ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+     "the Free Software Foundation, either version 3 of the License", "GPL-3.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-4.0"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-2.0"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met", "BSD-3-Clause"),
+])
+def test_near_miss_notices_are_not_taken_for_another_licence(spark, text, wrong):
+    found = license_scan.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert wrong not in {r.license for r in found}
+
+
+def test_templates_without_marked_phrases_are_found(spark):
+    rows = spark.createDataFrame([(1, "use it as you like it"), (2, None)], "doc_id long, text string")
+    found = license_scan.find_licenses(rows, notices={"Own": ["Use it as you like."]}).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(1, "Own")]
+
+
 def test_alignment_uses_anchors_in_rising_order():
     pairs = license_scan.align("x a b q c a d y".split(), "a b c a d".split())
     assert pairs == [(1, 0), (2, 1), (4, 2), (5, 3), (6, 4)]
