@@ -17,42 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.license_texts import NOTICES
 from basketry.llm.words import PUNCTUATION, hash_words, text_slices
 
-# Short notices and the opening terms of common licences, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the {Apache License}, {Version 2.0}.",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.{apache.org/licenses/LICENSE-2.0}",
-    ],
-    "BSD": [  # the opening terms don't tell which clauses follow
-        "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under {CC BY 4.0}.",
-        "licensed under a {Creative Commons Attribution 4.0} International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under {CC BY-NC 4.0}.",
-        "licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under {CC BY-SA 4.0}.",
-        "licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the {GNU General Public License}, {version 3}.",
-        "you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by "
-        "the Free Software Foundation, either {version 3} of the License",
-    ],
-    "MIT": [
-        "Released under the {MIT} License.",
-        "Permission is {hereby granted}, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to {deal in the Software} without restriction",
-    ],
-}
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _LOWER = str.maketrans({chr(value): chr(value + 32) for value in range(ord("A"), ord("Z") + 1)})
 

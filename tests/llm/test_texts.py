@@ -249,6 +249,24 @@ def test_near_miss_notices_are_not_taken_for_another_licence(spark, text, wrong)
     assert wrong not in {r.license for r in found}
 
 
+def test_common_licences_are_found_by_notice_and_by_whole_text(spark):
+    texts = [
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("ISC", "Released under the ISC License."), ("CC0-1.0", "Released under CC0 1.0 Universal"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("LicenseRef-All-Rights-Reserved", "(c) A. All rights reserved."), ("BSD", "Released under the BSD License."),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+        ("AGPL-3.0", "Licensed under the AGPLv3"), ("CC-BY-3.0", "Licensed under CC BY 3.0."),
+        ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ] + [(name, max(license_scan.NOTICES[name], key=len)) for name in license_scan.NOTICES]
+    rows = [(i, f"Some words before. {text} And after.") for i, (_, text) in enumerate(texts)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+    assert all(r.coverage == 1 for r in found)
+    assert all(r.end - r.start > len(texts[r.doc_id][1]) - 12 for r in found if r.license in ("MIT", "ISC", "BSD-3-Clause"))
+
+
 def test_templates_without_marked_phrases_are_found(spark):
     rows = spark.createDataFrame([(1, "use it as you like it"), (2, None)], "doc_id long, text string")
     found = license_scan.find_licenses(rows, notices={"Own": ["Use it as you like."]}).collect()
