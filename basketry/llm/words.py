@@ -59,13 +59,13 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def hash_words(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in a slice, and for each row where its words begin (one more at the end).
+def word_bounds(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, ...]:
+    """First and last byte (exclusive) of all words in a slice, and for each row where its words begin (one more at the end).
 
     gaps tells for each byte value whether it separates words.
     """
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
     word = ~gaps[raw]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
@@ -73,11 +73,21 @@ def hash_words(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACES) -
     inner = bounds[(bounds > 0) & (bounds < len(raw))]
     first[inner] = word[inner]
     last[inner - 1] = word[inner - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
+
+
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Hashes of parts of a slice; values has a random number for each byte value."""
     total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * powers_of(_BASE, len(raw)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * powers_of(_BASE_INVERSE, len(raw))[starts])
-    return hashes, np.searchsorted(starts, bounds)
+    np.cumsum(values[raw] * powers_of(_BASE, len(raw)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers_of(_BASE_INVERSE, len(raw) + 1)[starts])
+
+
+def hash_words(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in a slice, and for each row where its words begin (one more at the end)."""
+    starts, ends, at = word_bounds(raw, bounds, gaps)
+    return hash_spans(raw, starts, ends), at
 
 
 def hash_shingles(words: np.ndarray, size: int) -> np.ndarray:
