@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import (
-    fingerprints, html_text, license_scan, line_dedup, mixing, ngram_jaccard, sentence_pieces, sharding, toxicity,
-    vector_search,
+    fingerprints, html_text, license_scan, line_dedup, mixing, ngram_jaccard, sentence_pieces, sharding, simhash,
+    toxicity, vector_search,
 )
 
 
@@ -78,3 +78,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with their likeness."""
     return fingerprints.fingerprint_with_edits(_table(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document among fingerprints of 3-word shingles that differ in two bits at most."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), words=3, most=2)
