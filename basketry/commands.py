@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import (approximate, columns, constraints, histories, jobs, learning, ledger, metrics, mining, models, publish,
+from basketry.plans import (approximate, columns, constraints, histories, incremental, jobs, learning, ledger, metrics, mining, models, publish,
                             quality, reports)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
@@ -276,6 +276,17 @@ def incremental_lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.incremental_orders_load(wh, orders, day, LOOKBACK_DAYS)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None,
+                        lookback_days: int = 0) -> DataFrame:
+    """Fold every landed day, or only load_date, into the stored current tables and return the order facts."""
+    orders, lines = (read_table(spark, data_dir, name) for name in ("basket_orders", "order_products_prior"))
+    wh = _warehouse(spark, "incremental")
+    days = orders.select("load_date").unionByName(lines.select("load_date")).distinct().orderBy("load_date")
+    for day in [load_date] if load_date else [row.load_date for row in days.collect()]:
+        incremental.refresh(wh, orders, lines, day, lookback_days)
+    return incremental.read_current(wh, incremental.FACTS)
+
+
 def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.order_corrections(read_table(spark, data_dir, "basket_orders"))
 

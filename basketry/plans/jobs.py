@@ -60,7 +60,7 @@ class Warehouse:
         rows.select(*quality.AUDIT_SCHEMA.fieldNames()).write.mode("append").parquet(self.audit_path)
 
 
-def _run_step(wh: Warehouse, run: RunContext, body: Callable[[], tuple[DataFrame, dict]]) -> DataFrame:
+def run_step(wh: Warehouse, run: RunContext, body: Callable[[], tuple[DataFrame, dict]]) -> DataFrame:
     """Record start, run the body, record SUCCESS with its counters or FAILED with the error."""
     wh.events.start(run)
     try:
@@ -86,7 +86,7 @@ def build_staging(wh: Warehouse, raw: RawLayer, run: RunContext) -> DataFrame:
         wh.store.publish(staged, run.run_id)
         counts = {s.name: s.rows for s in staged}
         return counts_frame(wh.spark, counts), {"rows_loaded_staging": sum(counts.values())}
-    return _run_step(wh, run, body)
+    return run_step(wh, run, body)
 
 
 def build_marts(wh: Warehouse, aisles: DataFrame, departments: DataFrame, run: RunContext) -> DataFrame:
@@ -101,7 +101,7 @@ def build_marts(wh: Warehouse, aisles: DataFrame, departments: DataFrame, run: R
         wh.store.publish(staged, run.run_id)
         counts = {s.name: s.rows for s in staged}
         return counts_frame(wh.spark, counts), {"rows_loaded_marts": sum(counts.values())}
-    return _run_step(wh, run, body)
+    return run_step(wh, run, body)
 
 
 def build_kpis(wh: Warehouse, run: RunContext) -> DataFrame:
@@ -116,7 +116,7 @@ def build_kpis(wh: Warehouse, run: RunContext) -> DataFrame:
         rows = [(s.name, s.rows) for s in staged]
         schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
         return wh.spark.createDataFrame(rows, schema), {}
-    return _run_step(wh, run, body)
+    return run_step(wh, run, body)
 
 
 def run_data_quality(wh: Warehouse, inputs: quality.QualityInputs, run: RunContext,
@@ -233,7 +233,7 @@ def full_refresh_load(wh: Warehouse, orders: DataFrame, load_date: dt.date, run:
     def body():
         staged = wh.store.write("raw.orders", snapshot, run_id=run.run_id)
         return staged, {"rows_extracted": staged.rows, "rows_loaded_raw": staged.rows}
-    _run_step(wh, run, lambda: body())
+    run_step(wh, run, lambda: body())
     return wh.store.read("raw.orders").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(load_date).alias("load_date"), F.col("rows"))
 
@@ -296,7 +296,7 @@ def load_step(wh: Warehouse, lines: DataFrame, tables: list[str], load_date: dt.
         staged = load_tables(wh.store, lines, tables, load_date, run.run_id)
         total = sum(s.rows for s in staged)
         return staged, {"rows_extracted": total, "rows_loaded_raw": total}
-    return _run_step(wh, run, body)
+    return run_step(wh, run, body)
 
 
 def stored_raw_layer(wh: Warehouse) -> RawLayer:
@@ -361,7 +361,7 @@ def incremental_orders_load(wh: Warehouse, orders: DataFrame, run_date: dt.date,
         window = snapshots.lookback_window(orders, run_date, lookback_days)
         staged = wh.store.write("orders_current", snapshots.merge_order_snapshots(current, window), run_id=run.run_id)
         return staged, {"rows_extracted": staged.rows, "rows_loaded_raw": staged.rows}
-    _run_step(wh, run, body)
+    run_step(wh, run, body)
     return wh.store.read("orders_current")
 
 

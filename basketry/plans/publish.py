@@ -6,7 +6,11 @@ version folder ``<root>/<table>/v=<version>``; only when all tables of a job are
 written does one small commit file under ``<root>/_commits`` name them.  The
 commit file is written under a hidden name and renamed into place, which is
 atomic on HDFS and local file systems, so several tables switch together.
-Readers take, per table, the version named by the latest commit.
+Readers take, per table, the version named by the latest commit.  Commits are
+numbered, so their order does not depend on any clock.
+
+A table that grows by changes keeps several folders, its segments: a version is
+then the segments so far and a new one, and its reader merges them by key.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,11 +115,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class StagedTable:
-    """A written but not yet published table version."""
+    """A written but not yet published table version; earlier are the older segments that stay part of it."""
 
     name: str
     path: str
     rows: int
+    earlier: tuple[str, ...] = ()
 
 
 def _version_name(now: dt.datetime | None = None) -> str:
@@ -145,9 +150,9 @@ class TableStore:
 
     def publish(self, staged: Sequence[StagedTable], run_id: str | None = None) -> str:
         """Switch readers to the staged versions, all tables together."""
-        commit = {"run_id": run_id, "tables": {s.name: s.path for s in staged},
+        commit = {"run_id": run_id, "tables": {s.name: [*s.earlier, s.path] for s in staged},
                   "rows": {s.name: s.rows for s in staged}}
-        path = f"{self.root}/_commits/{_version_name()}.json"
+        path = f"{self.root}/_commits/{self.last_commit() + 1:012d}-{uuid.uuid4().hex[:8]}.json"
         self.fs.mkdirs(f"{self.root}/_commits")
         self.fs.write_text(path, json.dumps(commit, sort_keys=True))
         return path
@@ -166,27 +171,39 @@ class TableStore:
         return True
 
     # reading -----------------------------------------------------------------------------------
-    def _commits(self) -> list[dict]:
-        names = sorted((n for n, is_dir, _ in self.fs.list(f"{self.root}/_commits")
-                        if not is_dir and n.endswith(".json") and not n.startswith(".")), reverse=True)
-        return [json.loads(self.fs.read_text(f"{self.root}/_commits/{n}")) for n in names]
-
-    def published(self) -> dict[str, str]:
-        """Current version path of every published table."""
-        current: dict[str, str] = {}
-        for commit in self._commits():
-            for name, path in commit["tables"].items():
-                current.setdefault(name, path)
+    def _commit_names(self) -> list[str]:
+        """Commit files, the latest first."""
+        return sorted((n for n, is_dir, _ in self.fs.list(f"{self.root}/_commits")
+                       if not is_dir and n.endswith(".json") and not n.startswith(".")), reverse=True)
+
+    def last_commit(self) -> int:
+        """Number of the latest commit; 0 before the first."""
+        return int(next(iter(self._commit_names()), "0").split("-")[0])
+
+    def _tables_by_commit(self) -> Iterator[dict[str, list[str]]]:
+        for name in self._commit_names():
+            yield json.loads(self.fs.read_text(f"{self.root}/_commits/{name}"))["tables"]
+
+    def published(self) -> dict[str, list[str]]:
+        """The folders of every published table's current version."""
+        current: dict[str, list[str]] = {}
+        for tables in self._tables_by_commit():
+            current = tables | current
         return current
 
+    def segments(self, name: str) -> list[str]:
+        """The folders of a table's current version; none if it was never published."""
+        return next((tables[name] for tables in self._tables_by_commit() if name in tables), [])
+
     def current_path(self, name: str) -> str | None:
-        return self.published().get(name)
+        """The latest folder of a published table."""
+        return next(reversed(self.segments(name)), None)
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        paths = self.segments(name)
+        if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
 
 def materialize(store: TableStore, name: str, model: Callable[..., DataFrame], inputs: dict[str, DataFrame],
