@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def cast_columns(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns, in its order, cast to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def cast_columns(df: DataFrame, schema: StructType, by: Sequence[str] = ()) -> DataFrame:
+    """Select the schema's columns, in its order, cast to its types, after the unchanged columns that `by` names."""
+    return df.select(*by, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def indicator(condition: Column) -> Column:

@@ -24,11 +24,12 @@ def duplicate_key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
-def duplicate_group_count(df: DataFrame, keys: Sequence[str], skip_null_keys: bool = False) -> DataFrame:
-    """One row, ``groups``: how many key values occur in more than one row."""
+def duplicate_group_count(df: DataFrame, keys: Sequence[str], skip_null_keys: bool = False,
+                          by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each value of `by` with any, ``groups``: how many key values occur in more than one row."""
     if skip_null_keys:
         df = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    return duplicate_key_groups(df, keys).agg(F.count(F.lit(1)).alias("groups"))
+    return duplicate_key_groups(df, [*by, *keys]).groupBy(*by).agg(F.count(F.lit(1)).alias("groups"))
 
 
 # Equivalent SQL (DuckDB dialect): repeated (order_id, product_id) keys of the basket lines.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,17 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return with_null.unionByName(matched_free)
 
 
-def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row, ``orphans``: the number of child rows without a parent.
+def orphan_count(child: DataFrame, parent: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each value of `by` with any, ``orphans``: the number of child rows without a parent.
 
     The child is first reduced to (key, rows) with a map-side combine, so a
     hot key costs one row per task rather than all of its rows in one shuffle
     partition; only distinct keys meet the parent.
     """
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    parent_keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    missing = per_key.join(parent_keys, key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphans"))
+    per_key = child.groupBy(*by, key).agg(F.count(F.lit(1)).alias("rows"))
+    parent_keys = parent.select(*by, key).where(F.col(key).isNotNull()).distinct()
+    missing = per_key.join(parent_keys, [*by, key], "left_anti")
+    return missing.groupBy(*by).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphans"))
 
 
 # Equivalent SQL (DuckDB dialect): basket lines without an order.

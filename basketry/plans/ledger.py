@@ -9,7 +9,6 @@ run as a streaming aggregation.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -182,7 +181,17 @@ class RunContext:
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     clock: Callable[[], dt.datetime] = utc_now
     started_at: dt.datetime | None = None
-    _started_monotonic: float | None = None
+
+
+def finish_event(run: RunContext, status: str, counters: dict | None = None, error: str | None = None,
+                 seq: int = 2) -> tuple:
+    """The event row of a finished run, with its counters if it succeeded."""
+    ended = run.clock()
+    started = run.started_at or ended
+    c = {k: 0 for k in COUNTERS} | (counters or {} if status == "SUCCESS" else {})
+    return (run.run_id, seq, "finish", ended, run.step, run.parent_run_id, status, run.lookback_days,
+            *(int(c[k]) for k in ("rows_extracted", "rows_loaded_raw", "rows_loaded_staging", "rows_loaded_marts")),
+            round((ended - started).total_seconds(), 3), error[:ERROR_LIMIT] if error is not None else None, run.load_date)
 
 
 class EventLog:
@@ -205,25 +214,16 @@ class EventLog:
                 raise
             return self.spark.createDataFrame([], EVENT_SCHEMA)
 
-    def start(self, run: RunContext) -> DataFrame:
-        run.started_at = run.clock()
-        run._started_monotonic = time.monotonic()
+    def start(self, *runs: RunContext) -> DataFrame:
+        """Record that runs start, in one write."""
+        for run in runs:
+            run.started_at = run.clock()
         return self.append([(run.run_id, 1, "start", run.started_at, run.step, run.parent_run_id, "RUNNING",
-                             run.lookback_days, 0, 0, 0, 0, None, None, run.load_date)])
+                             run.lookback_days, 0, 0, 0, 0, None, None, run.load_date) for run in runs])
 
     def finish(self, run: RunContext, status: str, counters: dict | None = None,
                error: str | None = None, seq: int = 2) -> DataFrame:
-        ended = run.clock()
-        started = run.started_at or ended
-        elapsed = round((ended - started).total_seconds(), 3)
-        c = {k: 0 for k in COUNTERS}
-        if status == "SUCCESS":
-            c.update(counters or {})
-        message = error[:ERROR_LIMIT] if error is not None else None
-        return self.append([(run.run_id, seq, "finish", ended, run.step, run.parent_run_id, status,
-                             run.lookback_days, int(c["rows_extracted"]), int(c["rows_loaded_raw"]),
-                             int(c["rows_loaded_staging"]), int(c["rows_loaded_marts"]), float(elapsed),
-                             message, run.load_date)])
+        return self.append([finish_event(run, status, counters, error, seq)])
 
     def events_of(self, run_id: str) -> DataFrame:
         return self.read().where(F.col("run_id") == run_id)

@@ -3,10 +3,15 @@
 Staging only casts.  Marts join and aggregate.  KPIs summarise the marts.
 Every function is a pure DataFrame transformation; writing and publishing
 is done by :mod:`basketry.plans.publish`.
+
+``by`` names columns, such as a load date, that keep independent raw layers
+apart: they are part of every key and lead every result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +24,24 @@ ORDER_GRAIN = ["order_id", "user_id", "order_number", "order_dow", "order_hour_o
 
 # --- staging -----------------------------------------------------------------------------
 
-def stg_orders(orders: DataFrame) -> DataFrame:
+def stg_orders(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Raw orders with declared types; no row dropped, cleaned or deduplicated."""
-    return cast_columns(orders, ORDERS_SCHEMA)
+    return cast_columns(orders, ORDERS_SCHEMA, by)
 
 
-def stg_order_items(items: DataFrame) -> DataFrame:
+def stg_order_items(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Raw basket lines with integer types; repeats and odd flags kept."""
-    return cast_columns(items, ITEMS_SCHEMA)
+    return cast_columns(items, ITEMS_SCHEMA, by)
 
 
-def stg_products(products: DataFrame) -> DataFrame:
+def stg_products(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Catalogue rows with declared types; names untouched."""
-    return cast_columns(products, PRODUCTS_SCHEMA)
+    return cast_columns(products, PRODUCTS_SCHEMA, by)
 
 
 # --- marts ---------------------------------------------------------------------------------
 
-def basket_measures(items: DataFrame) -> DataFrame:
+def basket_measures(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per order id: lines with a product (n) and reordered lines (k).
 
     Aggregating the lines before the join is what keeps the fact build a
@@ -44,12 +49,12 @@ def basket_measures(items: DataFrame) -> DataFrame:
     of every line.
     """
     return (items.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
+            .groupBy(*by, "order_id")
             .agg(F.count("product_id").alias("n_lines"),
                  F.count_if(F.col("reordered") == 1).alias("n_reordered")))
 
 
-def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+def fact_orders(orders: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per order (its six descriptive columns) with basket size and reorder measures.
 
     Equivalent to ``orders LEFT JOIN items GROUP BY`` the six order columns:
@@ -60,21 +65,21 @@ def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     # spreads the rows of a hot or NULL order id over many tasks; the join on
     # order_id then meets one small row per order, and adaptive execution splits
     # any join partition that is still skewed.
-    grouped = (orders.select(*ORDER_GRAIN)
-               .groupBy(*ORDER_GRAIN)
+    grouped = (orders.select(*by, *ORDER_GRAIN)
+               .groupBy(*by, *ORDER_GRAIN)
                .agg(F.count(F.lit(1)).alias("copies")))
-    return fact_orders_from_parts(grouped, basket_measures(items))
+    return fact_orders_from_parts(grouped, basket_measures(items, by), by)
 
 
-def fact_orders_from_parts(grains: DataFrame, lines: DataFrame) -> DataFrame:
+def fact_orders_from_parts(grains: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Order facts from (six grain columns, copies) and per-order (n_lines, n_reordered)."""
-    joined = grains.join(lines, "order_id", "left")
+    joined = grains.join(lines, [*by, "order_id"], "left")
     items_in_order = (F.col("copies") * F.coalesce(F.col("n_lines"), F.lit(0))).cast("bigint")
     reordered = (F.col("copies") * F.coalesce(F.col("n_reordered"), F.lit(0))).cast("bigint")
     return (joined
             .withColumn("items_in_order", items_in_order)
             .withColumn("reordered_items_in_order", reordered)
-            .select(*[F.col(c) for c in ORDER_GRAIN],
+            .select(*[F.col(c) for c in (*by, *ORDER_GRAIN)],
                     "items_in_order",
                     "reordered_items_in_order",
                     safe_ratio(F.col("reordered_items_in_order"), F.col("items_in_order"))
@@ -82,16 +87,16 @@ def fact_orders_from_parts(grains: DataFrame, lines: DataFrame) -> DataFrame:
                     any_flag(F.col("reordered_items_in_order")).alias("has_any_reorder")))
 
 
-def fact_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+def fact_order_items(orders: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Basket lines of known orders with the order's shopper, weekday and hour."""
-    o = orders.select("order_id", "user_id", "order_dow", "order_hour_of_day")
-    i = items.select("order_id", "product_id", "add_to_cart_order", "reordered")
-    return (i.join(o, "order_id", "inner")
-            .select("order_id", "product_id", "add_to_cart_order", "reordered",
+    o = orders.select(*by, "order_id", "user_id", "order_dow", "order_hour_of_day")
+    i = items.select(*by, "order_id", "product_id", "add_to_cart_order", "reordered")
+    return (i.join(o, [*by, "order_id"], "inner")
+            .select(*by, "order_id", "product_id", "add_to_cart_order", "reordered",
                     "user_id", "order_dow", "order_hour_of_day"))
 
 
-def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each catalogue product with its aisle and department labels (NULL when unknown).
 
     Aisles and departments are small fixed lists; Spark broadcasts them when
@@ -99,10 +104,10 @@ def dim_products(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     """
     a = aisles.select("aisle_id", "aisle")
     d = departments.select("department_id", "department")
-    return (products.select("product_id", "product_name", "aisle_id", "department_id")
+    return (products.select(*by, "product_id", "product_name", "aisle_id", "department_id")
             .join(a, "aisle_id", "left")
             .join(d, "department_id", "left")
-            .select("product_id", "product_name", "aisle_id", "aisle", "department_id", "department"))
+            .select(*by, "product_id", "product_name", "aisle_id", "aisle", "department_id", "department"))
 
 
 def join_orders_items(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -131,12 +136,12 @@ def order_measures_by(fact: DataFrame, *keys: str) -> DataFrame:
         F.avg("reorder_item_rate").alias("avg_reorder_item_rate"))
 
 
-def kpi_orders_by_dow(fact: DataFrame) -> DataFrame:
+def kpi_orders_by_dow(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per weekday: orders, mean basket size, share with any reorder, mean per-order reorder rate."""
-    return order_measures_by(fact, "order_dow")
+    return order_measures_by(fact, *by, "order_dow")
 
 
-def kpi_products_reorder(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
+def kpi_products_reorder(fact_items: DataFrame, dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ordered catalogue product: exact distinct orders, reordered lines and their ratio.
 
     Lines are aggregated per product before the names are attached, so the
@@ -146,14 +151,14 @@ def kpi_products_reorder(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
     join of lines to names would.
     """
     per_product = (fact_items.where(F.col("product_id").isNotNull())
-                   .groupBy("product_id")
+                   .groupBy(*by, "product_id")
                    .agg(F.count_distinct("order_id").alias("orders_with_product"),
                         F.count_if(F.col("reordered") == 1).alias("reordered_lines")))
     names = (dim.where(F.col("product_id").isNotNull())
-             .groupBy("product_id", "product_name").agg(F.count(F.lit(1)).alias("copies")))
-    joined = per_product.join(names, "product_id", "inner")
+             .groupBy(*by, "product_id", "product_name").agg(F.count(F.lit(1)).alias("copies")))
+    joined = per_product.join(names, [*by, "product_id"], "inner")
     times = (F.col("reordered_lines") * F.col("copies")).cast("bigint")
-    return joined.select("product_id", "product_name", "orders_with_product", times.alias("times_reordered"),
+    return joined.select(*by, "product_id", "product_name", "orders_with_product", times.alias("times_reordered"),
                          safe_ratio(times, F.col("orders_with_product")).alias("product_reorder_rate"))
 
 

@@ -3,12 +3,15 @@
 Every check yields ``(check_name, table_name, status, metric_value, threshold,
 details)`` with status ``PASS`` or ``FAIL``.  Row-level checks on the same table
 share one aggregate so each table is scanned once for them; all ten checks are
-evaluated even when an earlier one fails.
+evaluated even when an earlier one fails.  With ``by``, a column such as a load
+date, every value of it is checked as a raw layer of its own in the same pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,67 +83,81 @@ class QualityInputs:
     products: DataFrame
 
 
-def _result(check: str, table: str, metric: Column, threshold: int, details: str | None,
-            at_least: bool) -> Column:
-    metric = F.coalesce(metric.cast("bigint"), F.lit(0).cast("bigint"))
-    passed = metric >= F.lit(threshold) if at_least else metric == F.lit(0)
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        F.lit(table).alias("table_name"),
-        F.when(passed, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
-        metric.alias("metric_value"),
-        F.lit(threshold).cast("bigint").alias("threshold"),
-        F.lit(details).cast("string").alias("details"))
+def check_metrics(inputs: QualityInputs, positions: Sequence[int] = range(1, 11), by: Sequence[str] = ()) -> DataFrame:
+    """(position, metric_value) of the wanted checks, counted from 1 in suite order, after the columns in ``by``.
+
+    Row counts, null keys and the flag domain of one table come from a single
+    aggregate over it; duplicates and orphans each need one shuffle.
+    """
+    def one_aggregate(df: DataFrame, measures: dict[int, Column]) -> DataFrame | None:
+        wanted = {position: measure for position, measure in measures.items() if position in positions}
+        if not wanted:
+            return None
+        counted = df.groupBy(*by).agg(*[measure.alias(f"m{position}") for position, measure in wanted.items()])
+        return counted.select(*by, F.inline(F.array(*[
+            F.struct(F.lit(position).alias("position"), F.col(f"m{position}").alias("metric_value")) for position in wanted])))
+
+    rows = F.count(F.lit(1))
+    parts = [
+        one_aggregate(inputs.orders, {1: rows, 4: F.count_if(any_null_condition(["order_id", "user_id"]))}),
+        one_aggregate(inputs.items, {2: rows, 6: F.count_if(any_null_condition(["order_id", "product_id"])),
+                                     10: F.count_if(outside_domain_condition("reordered", [0, 1]))}),
+        one_aggregate(inputs.products, {
+            3: rows, 5: F.count_if(any_null_condition(["product_id", "aisle_id", "department_id"]))})]
+    for position, df, keys in ((7, inputs.orders, ["order_id"]), (8, inputs.items, ["order_id", "product_id"])):
+        if position in positions:
+            parts.append(duplicate_group_count(df.select(*by, *keys), keys, by=by).select(
+                *by, F.lit(position).alias("position"), F.col("groups").alias("metric_value")))
+    if 9 in positions:
+        orphans = orphan_count(inputs.items.select(*by, "order_id"), inputs.orders.select(*by, "order_id"), "order_id", by)
+        parts.append(orphans.select(*by, F.lit(9).alias("position"), F.col("orphans").alias("metric_value")))
+    return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
+
+
+def check_results(metrics: DataFrame, minimums=DEFAULT_MINIMUMS) -> DataFrame:
+    """Metrics judged and described: position, the RESULT_COLUMNS, and any other columns of metrics before them."""
+    details = {**{i: NULL_KEY_DETAILS[SUITE_ORDER[i - 1][1]] for i in (4, 5, 6)}, 9: FK_DETAILS, 10: DOMAIN_DETAILS}
+    specs = F.array(*[F.struct(
+        F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+        F.lit(minimums[i - 1] if i <= 3 else 0).cast("bigint").alias("threshold"),
+        F.lit(details.get(i)).cast("string").alias("details")) for i, (check, table) in enumerate(SUITE_ORDER, 1)])
+    others = [c for c in metrics.columns if c not in ("position", "metric_value")]
+    spec, metric = F.element_at(specs, F.col("position")), F.col("metric_value").cast("bigint")
+    passed = F.when(F.col("position") <= 3, metric >= spec["threshold"]).otherwise(metric == 0)
+    return metrics.select(
+        *others, "position", spec["check_name"].alias("check_name"), spec["table_name"].alias("table_name"),
+        F.when(passed, "PASS").otherwise("FAIL").alias("status"), metric.alias("metric_value"),
+        spec["threshold"].alias("threshold"), spec["details"].alias("details"))
 
 
-def _rows(df: DataFrame, structs: list[Column]) -> DataFrame:
-    return df.select(F.inline(F.array(*structs)))
+def quality_suite(inputs: QualityInputs, minimums=DEFAULT_MINIMUMS) -> DataFrame:
+    """All ten checks with their ``position``, 1 to 10; no check waits for or skips another."""
+    return check_results(check_metrics(inputs), minimums)
 
 
 def row_count_checks(inputs: QualityInputs, minimums=DEFAULT_MINIMUMS) -> DataFrame:
     """Each table must reach a minimum row count; equality passes."""
-    parts = []
-    for table, df, minimum in ((ORDERS, inputs.orders, minimums[0]),
-                               (ITEMS, inputs.items, minimums[1]),
-                               (PRODUCTS, inputs.products, minimums[2])):
-        agg = df.agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_rows(agg, [_result("row_count_min", table, F.col("n"), minimum, None, True)]))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return check_results(check_metrics(inputs, (1, 2, 3)), minimums).drop("position")
 
 
 def not_null_key_checks(inputs: QualityInputs) -> DataFrame:
     """Rows with a NULL in any key column, per table; pass at zero."""
-    specs = ((ORDERS, inputs.orders, ["order_id", "user_id"]),
-             (PRODUCTS, inputs.products, ["product_id", "aisle_id", "department_id"]),
-             (ITEMS, inputs.items, ["order_id", "product_id"]))
-    parts = []
-    for table, df, cols in specs:
-        agg = df.agg(F.count_if(any_null_condition(cols)).alias("n"))
-        parts.append(_rows(agg, [_result("not_null_key", table, F.col("n"), 0,
-                                         NULL_KEY_DETAILS[table], False)]))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return check_results(check_metrics(inputs, (4, 5, 6))).drop("position")
 
 
 def duplicate_key_checks(inputs: QualityInputs) -> DataFrame:
     """Key groups held by more than one row; NULL keys form one group."""
-    parts = []
-    for table, df, keys in ((ORDERS, inputs.orders, ["order_id"]),
-                            (ITEMS, inputs.items, ["order_id", "product_id"])):
-        agg = duplicate_group_count(df.select(*keys), keys)
-        parts.append(_rows(agg, [_result("duplicate_key", table, F.col("groups"), 0, None, False)]))
-    return parts[0].unionByName(parts[1])
+    return check_results(check_metrics(inputs, (7, 8))).drop("position")
 
 
 def foreign_key_check(inputs: QualityInputs) -> DataFrame:
     """Basket lines whose order id is NULL or missing from the orders."""
-    agg = orphan_count(inputs.items.select("order_id"), inputs.orders.select("order_id"), "order_id")
-    return _rows(agg, [_result("fk_orders_exist", ITEMS, F.col("orphans"), 0, FK_DETAILS, False)])
+    return check_results(check_metrics(inputs, (9,))).drop("position")
 
 
 def domain_check(inputs: QualityInputs) -> DataFrame:
     """Non-NULL reorder flags other than 0 and 1."""
-    agg = inputs.items.agg(F.count_if(outside_domain_condition("reordered", [0, 1])).alias("n"))
-    return _rows(agg, [_result("domain_reordered_0_1", ITEMS, F.col("n"), 0, DOMAIN_DETAILS, False)])
+    return check_results(check_metrics(inputs, (10,))).drop("position")
 
 
 def check_position(check_name: Column, table_name: Column) -> Column:
@@ -152,51 +169,6 @@ def check_position(check_name: Column, table_name: Column) -> Column:
     return expr.otherwise(F.lit(None)).cast("int")
 
 
-def quality_suite(inputs: QualityInputs, minimums=DEFAULT_MINIMUMS) -> DataFrame:
-    """All ten checks in suite order, with ``position`` 1..10.
-
-    Row counts, null keys and the flag domain of one table come from a single
-    aggregate over it; duplicates and orphans each need one shuffle.  The
-    per-table results are unioned, so no check waits for or skips another.
-    """
-    m_orders, m_items, m_products = minimums
-
-    def positioned(pos: int, result: Column) -> Column:
-        return F.struct(F.lit(pos).alias("position"), *[result.getField(c).alias(c) for c in RESULT_COLUMNS])
-
-    o = inputs.orders.agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_if(any_null_condition(["order_id", "user_id"])).alias("nulls"))
-    i = inputs.items.agg(F.count(F.lit(1)).alias("rows"),
-                         F.count_if(any_null_condition(["order_id", "product_id"])).alias("nulls"),
-                         F.count_if(outside_domain_condition("reordered", [0, 1])).alias("bad_flags"))
-    p = inputs.products.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(any_null_condition(["product_id", "aisle_id", "department_id"])).alias("nulls"))
-    dup_o = duplicate_group_count(inputs.orders.select("order_id"), ["order_id"])
-    dup_i = duplicate_group_count(inputs.items.select("order_id", "product_id"), ["order_id", "product_id"])
-    fk = orphan_count(inputs.items.select("order_id"), inputs.orders.select("order_id"), "order_id")
-    parts = [
-        _rows(o, [positioned(1, _result("row_count_min", ORDERS, F.col("rows"), m_orders, None, True)),
-                  positioned(4, _result("not_null_key", ORDERS, F.col("nulls"), 0,
-                                        NULL_KEY_DETAILS[ORDERS], False))]),
-        _rows(i, [positioned(2, _result("row_count_min", ITEMS, F.col("rows"), m_items, None, True)),
-                  positioned(6, _result("not_null_key", ITEMS, F.col("nulls"), 0,
-                                        NULL_KEY_DETAILS[ITEMS], False)),
-                  positioned(10, _result("domain_reordered_0_1", ITEMS, F.col("bad_flags"), 0,
-                                         DOMAIN_DETAILS, False))]),
-        _rows(p, [positioned(3, _result("row_count_min", PRODUCTS, F.col("rows"), m_products, None, True)),
-                  positioned(5, _result("not_null_key", PRODUCTS, F.col("nulls"), 0,
-                                        NULL_KEY_DETAILS[PRODUCTS], False))]),
-        _rows(dup_o, [positioned(7, _result("duplicate_key", ORDERS, F.col("groups"), 0, None, False))]),
-        _rows(dup_i, [positioned(8, _result("duplicate_key", ITEMS, F.col("groups"), 0, None, False))]),
-        _rows(fk, [positioned(9, _result("fk_orders_exist", ITEMS, F.col("orphans"), 0, FK_DETAILS, False))]),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def failure_message(check_name: Column, table_name: Column, metric: Column) -> Column:
     """The message a failed check contributes to the run's error text."""
     m = metric.cast("string")
@@ -241,21 +213,24 @@ def audit_rows(results: DataFrame, run_id: str, checked_at) -> DataFrame:
                           F.lit(checked_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("checked_at"))
 
 
-def gate_decision(audit: DataFrame, run_id: str) -> DataFrame:
-    """One row for a run from its stored audit rows: passed, failed_checks, message.
+def gate_decisions(audit: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+    """One row for each run from its stored audit rows: run_id, passed, failed_checks, message.
 
     A run with no stored rows does not pass.
     """
-    rows = audit.where(F.col("run_id") == run_id).withColumn(
+    runs = audit.sparkSession.createDataFrame([(run_id,) for run_id in run_ids], "run_id string")
+    rows = audit.where(F.col("run_id").isin(list(run_ids))).withColumn(
         "position", check_position(F.col("check_name"), F.col("table_name")))
-    agg = rows.agg(F.count(F.lit(1)).alias("n"),
-                   F.count_if(F.col("status") != "PASS").alias("not_passed"),
-                   *_summary_columns())
-    return agg.select(
-        F.lit(run_id).alias("run_id"),
-        ((F.col("n") > 0) & (F.col("not_passed") == 0)).cast(BooleanType()).alias("passed"),
-        F.col("failed_checks").cast("bigint"),
-        F.col("summary").alias("message"))
+    decided = rows.groupBy("run_id").agg(F.count_if(F.col("status") != "PASS").alias("not_passed"), *_summary_columns())
+    return runs.join(decided, "run_id", "left").select(
+        "run_id", F.coalesce(F.col("not_passed") == 0, F.lit(False)).alias("passed"),
+        F.coalesce("failed_checks", F.lit(0)).cast("bigint").alias("failed_checks"),
+        F.coalesce("summary", F.lit("")).alias("message"))
+
+
+def gate_decision(audit: DataFrame, run_id: str) -> DataFrame:
+    """The gate decision of one run."""
+    return gate_decisions(audit, [run_id])
 
 
 class QualityGateError(RuntimeError):
