@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import (approximate, columns, constraints, histories, incremental, jobs, learning, ledger, metrics, mining, models, publish,
-                            quality, reports)
+from basketry.plans import (approximate, backfill, columns, constraints, histories, incremental, jobs, learning, ledger,
+                            metrics, mining, models, publish, quality, repair, reports)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources import landing, loads, snapshots
@@ -473,6 +473,25 @@ UNION ALL SELECT 'all', CASE WHEN failed_checks > 0 THEN 'FAILED' ELSE 'SUCCESS'
 """
 
 
+def repair_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed rows that pass every check, and return the others with the reason for each."""
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw)
+    return repair.repair_raw_layer(_warehouse(spark, "repair"), raw, RunContext("repair", load_date=day, clock=clock))
+
+
+def backfill_kpi_history(spark: SparkSession, data_dir: str, first: _dt.date | None = None,
+                         last: _dt.date | None = None) -> DataFrame:
+    """Run the daily job on the full dumps of every date from first to last (default: all) and return the KPI history."""
+    dumps = RawLayer(*(read_table(spark, data_dir, name) for name in (
+        "snapshot_orders", "snapshot_items", "snapshot_products", "aisles", "departments")))
+    days = [row.load_date for row in dumps.orders.select("load_date").distinct().orderBy("load_date").collect()]
+    chosen = [day for day in days if (first or day) <= day <= (last or day)]
+    wh = _warehouse(spark, "history")
+    backfill.backfill(wh, dumps, chosen, minimums=(1, 1, 1))
+    return backfill.read_history(wh, "kpi_orders_by_dow", models.KPI_ORDERS_BY_DOW_SCHEMA)
+
+
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "basket_orders")
     return jobs.full_refresh_load(_warehouse(spark, "full-refresh"), orders, _latest_load_date(orders))

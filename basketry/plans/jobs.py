@@ -340,9 +340,7 @@ def resume_after_stop(wh: Warehouse, raw: RawLayer, clock: Callable[[], dt.datet
     """
     gated_refresh(wh, raw, clock=clock, minimums=minimums, load_date=load_date)
     if wh.store.current_path("kpi_orders_by_dow") is None:
-        schema = "order_dow int, total_orders bigint, avg_items_per_order double, " \
-                 "pct_orders_with_any_reorder double, avg_reorder_item_rate double"
-        return wh.spark.createDataFrame([], schema)
+        return wh.spark.createDataFrame([], models.KPI_ORDERS_BY_DOW_SCHEMA)
     return wh.store.read("kpi_orders_by_dow")
 
 

@@ -22,6 +22,10 @@ ORDER_GRAIN = ["order_id", "user_id", "order_number", "order_dow", "order_hour_o
                "days_since_prior_order"]
 
 
+KPI_ORDERS_BY_DOW_SCHEMA = ("order_dow int, total_orders bigint, avg_items_per_order double,"
+                            " pct_orders_with_any_reorder double, avg_reorder_item_rate double")
+
+
 # --- staging -----------------------------------------------------------------------------
 
 def stg_orders(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

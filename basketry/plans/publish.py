@@ -137,7 +137,7 @@ class TableStore:
         self.fs = FileSystem(spark)
 
     # writing -----------------------------------------------------------------------------------
-    def stage(self, name: str, df: DataFrame, layout: Layout | None = None) -> StagedTable:
+    def stage(self, name: str, df: DataFrame, layout: Layout | None = None, partition_by: Sequence[str] = ()) -> StagedTable:
         """Write a new version of a table and return it with its row count.
 
         The count is read from the written files' Parquet footers, so it costs
@@ -145,7 +145,7 @@ class TableStore:
         """
         path = f"{self.root}/{name}/v={_version_name()}"
         out = layout.apply(df) if layout else df
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return StagedTable(name, path, int(self.spark.read.parquet(path).count()))
 
     def publish(self, staged: Sequence[StagedTable], run_id: str | None = None) -> str:
