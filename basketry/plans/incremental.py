@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from basketry.plans import models
 from basketry.plans.jobs import Warehouse, run_step
 from basketry.plans.ledger import RunContext, utc_now
+from basketry.plans.publish import StagedTable
 from basketry.sources.snapshots import lookback_window, merge_item_snapshots, merge_order_snapshots
 
 ORDERS, LINES, FACTS = "current.orders", "current.order_products_prior", "current.fact_orders"
@@ -49,23 +50,28 @@ def refresh(wh: Warehouse, orders: DataFrame, lines: DataFrame, run_date: dt.dat
     store, spark = wh.store, wh.spark
     run = RunContext("incremental_refresh", load_date=run_date, lookback_days=lookback_days, clock=clock)
 
-    def add_segment(name: str, rows: DataFrame):
+    schemas = {}
+
+    def add_segment(name: str, rows: DataFrame) -> StagedTable:
+        schemas[name] = rows.schema
         return replace(store.stage(name, rows), earlier=tuple(store.segments(name)))
 
+    def stored(table: StagedTable, earlier: bool = True) -> DataFrame:
+        return spark.read.schema(schemas[table.name]).parquet(*(table.earlier if earlier else ()), table.path)
+
     def body():
         staged = [add_segment(ORDERS, merge_order_snapshots(None, lookback_window(orders, run_date, lookback_days))),
                   add_segment(LINES, merge_item_snapshots(None, lookback_window(lines, run_date, lookback_days)))]
-        new_rows = [spark.read.parquet(s.path).select("order_id") for s in staged]
+        new_rows = [stored(s, earlier=False).select("order_id") for s in staged]
         touched = new_rows[0].unionByName(new_rows[1]).distinct()
         # Facts need all lines of the touched orders, so these come from every segment.
-        current = [MERGES[s.name](spark.read.parquet(*s.earlier, s.path).join(touched, "order_id", "left_semi"))
-                   for s in staged]
+        current = [MERGES[s.name](stored(s).join(touched, "order_id", "left_semi")) for s in staged]
         facts = models.fact_orders(*current).withColumn("run", F.lit(store.last_commit() + 1))
         staged.append(add_segment(FACTS, facts))
         counters = {"rows_extracted": staged[0].rows + staged[1].rows, "rows_loaded_raw": staged[0].rows + staged[1].rows,
                     "rows_loaded_marts": staged[2].rows}
         if len(staged[0].earlier) >= MOST_SEGMENTS:
-            staged = [store.stage(s.name, MERGES[s.name](spark.read.parquet(*s.earlier, s.path))) for s in staged]
+            staged = [store.stage(s.name, MERGES[s.name](stored(s))) for s in staged]
         store.publish(staged, run.run_id)
         return None, counters
 

@@ -146,7 +146,7 @@ class TableStore:
         path = f"{self.root}/{name}/v={_version_name()}"
         out = layout.apply(df) if layout else df
         out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-        return StagedTable(name, path, int(self.spark.read.parquet(path).count()))
+        return StagedTable(name, path, int(self.spark.read.schema(out.schema).parquet(path).count()))
 
     def publish(self, staged: Sequence[StagedTable], run_id: str | None = None) -> str:
         """Switch readers to the staged versions, all tables together."""
