@@ -140,9 +140,12 @@ class LineIndex:
     @classmethod
     def build(cls, docs: DataFrame, min_docs: int = 10) -> LineIndex:
         references = store(count_documents_per_line(docs), "line-references")
-        often = references.where(F.col("docs") >= min_docs).count()
-        shards = 1 + often // SHARD_KEYS
-        empty = docs.sparkSession.createDataFrame([], "shard int, buckets binary")
+        return cls._from_references(references, min_docs)
+
+    @classmethod
+    def _from_references(cls, references: DataFrame, min_docs: int) -> LineIndex:
+        shards = 1 + references.where(F.col("docs") >= min_docs).count() // SHARD_KEYS
+        empty = references.sparkSession.createDataFrame([], "shard int, buckets binary")
         return cls(references, empty, shards, min_docs)._with_filters(
             references.select("key", F.lit(0).alias("before"), "docs"))
 
@@ -158,11 +161,26 @@ class LineIndex:
         both = self.references.select("key", F.col("docs").alias("before"), "docs").unionByName(
             change.select("key", F.lit(0).cast("long").alias("before"), "docs"))
         both = store(both.groupBy("key").agg(F.sum("before").alias("before"), F.sum("docs").alias("docs")), "line-references")
-        index = LineIndex(both.where("docs > 0").select("key", "docs"), self.filters, self.shards, self.min_docs)
-        return index._with_filters(both)
+        references = both.where("docs > 0").select("key", "docs")
+        if references.where(F.col("docs") >= self.min_docs).count() > 2 * self.shards * SHARD_KEYS:
+            return self._from_references(references, self.min_docs)
+        return LineIndex(references, self.filters, self.shards, self.min_docs)._with_filters(both)
 
     def _with_filters(self, changes: DataFrame) -> LineIndex:
-        """Bring the filters up to date with keys whose count has crossed the limit."""
+        """Bring the filters up to date with keys whose count has crossed the limit.
+
+        A filter that is full is built anew, at the size that it now needs, from the exact counts.
+        """
+        filters = store(self._updated(self.filters, changes), "line-filters")
+        full = [row.shard for row in filters.where("buckets is null").select("shard").collect()]
+        if full:
+            whole = self.references.select("key", F.lit(0).alias("before"), "docs")
+            anew = self._updated(self.filters.limit(0), whole, full)
+            filters = store(filters.where("buckets is not null").unionByName(anew), "line-filters")
+        return LineIndex(self.references, filters, self.shards, self.min_docs)
+
+    def _updated(self, filters: DataFrame, changes: DataFrame, only: list[int] | None = None) -> DataFrame:
+        """(shard, buckets) after the changes; buckets is null where a filter can't take all new keys."""
         shards = self.shards
         now, before = F.col("docs") >= self.min_docs, F.col("before") >= self.min_docs
         crossed = changes.where(now != before).select("key", now.alias("enters"))
@@ -179,17 +197,20 @@ class LineIndex:
             number = (new if len(new) else old)["shard"][0].as_py()
             if len(old):
                 held = CuckooFilter(np.frombuffer(old["buckets"][0].as_py(), np.uint32).reshape(-1, SLOTS).copy())
+                held.remove(keys[~enters])
+                complete = held.add(keys[enters])
             else:
-                held = CuckooFilter.sized_for(len(keys))
-            held.remove(keys[~enters])
-            if not held.add(keys[enters]):
-                raise ValueError("a line filter is full: build the index anew")
-            return pa.table({"shard": pa.array([number], pa.int32()), "buckets": [held.buckets.tobytes()]})
+                size, complete = len(keys), False
+                while not complete:
+                    held = CuckooFilter.sized_for(size)
+                    complete, size = held.add(keys[enters]), 2 * size
+            buckets = pa.array([held.buckets.tobytes() if complete else None], pa.binary())
+            return pa.table({"shard": pa.array([number], pa.int32()), "buckets": buckets})
 
         moved = crossed.mapInArrow(shard, "shard int, key binary, enters boolean")
-        filters = self.filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInArrow(
-            update, "shard int, buckets binary")
-        return LineIndex(self.references, store(filters, "line-filters"), shards, self.min_docs)
+        if only is not None:
+            moved = moved.where(F.col("shard").isin(only))
+        return filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInArrow(update, "shard int, buckets binary")
 
     def _false_hits(self, filters: FilterSet) -> DataFrame:
         """Rare keys that the filters take for frequent ones."""
@@ -228,7 +249,8 @@ class LineIndex:
 
         The other lines stay as they are, joined by line feeds.  n_lines (lines before) and n_dropped are
         added or replaced; all other columns stay.  A null text counts as one empty line and stays null.  A
-        text that loses all lines is empty.
+        text that loses all lines is empty.  docs should be part of the index: a line that it has never counted can
+        very rarely look like a frequent one to the filters, and is then dropped.
 
         Filters of more than most_bytes are not sent to the tasks; the keys are then joined by Spark.
         """
@@ -241,11 +263,14 @@ class LineIndex:
             if len(hits) <= most_bytes // 256:
                 shared = docs.sparkSession.sparkContext.broadcast(
                     FilterSet(self.shards, rows, [bytes(row.key) for row in hits]))
+        first = self._first_holders(docs) if keep_first else None
+        # Columns go by number from here on, so none can clash with those added.
+        number = docs.columns.index("doc_id") if keep_first else None
+        docs = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
         if keep_first:
-            first = self._first_holders(docs)
-            docs = docs.join(first, docs["doc_id"] == first["holder"], "left").drop(first["holder"])
+            docs = docs.join(first, F.col(f"c{number}") == F.col("holder"), "left").drop("holder")
         if shared is None:
-            docs = self._with_frequent_keys(docs)
+            docs = self._with_frequent_keys(docs, f"c{place}")
 
         def run(batches):
             for batch in batches:
@@ -274,7 +299,7 @@ class LineIndex:
 
         return docs.mapInArrow(run, schema)
 
-    def _with_frequent_keys(self, docs: DataFrame) -> DataFrame:
+    def _with_frequent_keys(self, docs: DataFrame, text: str) -> DataFrame:
         """Add to each row the keys of its lines that are to go, found by a join."""
         def run(batches):
             for batch in batches:
@@ -282,8 +307,8 @@ class LineIndex:
                     keys = pa.array({*_line_keys(text)[1]} - {b""}, pa.binary())
                     yield pa.record_batch([pa.array([row] * len(keys), pa.binary()), keys], names=["text_key", "key"])
 
-        docs = docs.withColumn("text_key", F.unhex(F.sha2("text", 256)))
+        docs = docs.withColumn("text_key", F.unhex(F.sha2(text, 256)))
         often = self.references.where(F.col("docs") >= self.min_docs).select("key")
-        keys = docs.select("text_key", "text").dropDuplicates(["text_key"]).mapInArrow(run, "text_key binary, key binary")
+        keys = docs.select("text_key", text).dropDuplicates(["text_key"]).mapInArrow(run, "text_key binary, key binary")
         keys = keys.join(often, "key").groupBy("text_key").agg(F.collect_set("key").alias("frequent_keys"))
         return docs.join(keys, "text_key", "left").drop("text_key")

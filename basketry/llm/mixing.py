@@ -56,12 +56,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, rows: int |
     Equal rows are drawn alike.  An empty table gives an empty result.
     """
     docs = docs.drop("copy")
-    rates = store(repetition_rates(docs, weights, rows), "rates").withColumnsRenamed({"source": "rated", "steps": "rate_steps", "least": "rate_least"}).drop("rate")
+    rates = store(repetition_rates(docs, weights, rows), "rates").select(
+        F.col("source").alias("rated"), F.struct("least", "steps").alias("rate"))
+    # The columns of docs stay in one struct until the end, so none can clash with those added here.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
     # 52 bits of the hash make a number in [0, 1).
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) / F.lit(2.0**52)
-    copies = F.col("rate_least") + F.size(F.filter("rate_steps", lambda chance: chance <= draw))
-    repeated = docs.join(rates, docs.source.eqNullSafe(rates.rated)).withColumn("copies", copies).where("copies > 0")
-    repeated = repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
-    placed = repeated.withColumn("random_place", place)
-    return placed.repartition("random_place").sortWithinPartitions("random_place").drop("random_place")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), 12) / F.lit(2.0**52)
+    copies = F.col("rate.least") + F.size(F.filter("rate.steps", lambda chance: chance <= draw))
+    drawn = whole.join(rates, F.col("doc.source").eqNullSafe(F.col("rated"))).select("doc", copies.alias("copies"))
+    repeated = drawn.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    placed = repeated.withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "doc.text", "copy"))
+    return placed.repartition("place").sortWithinPartitions("place").select("doc.*", "copy")

@@ -202,11 +202,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each near-duplicate group: the row with the group's smallest doc_id.
 
-    Texts without words are no copies of each other and all stay.  Rows without doc_id stay unless their
-    text equals a kept one.  Of repeated rows with the kept doc_id, one stays.  Columns are unchanged.
+    Texts without words are no copies of each other and all stay.  Rows without doc_id, and all but one of the texts that
+    share a doc_id, are compared like any other, but stay only if no row with an id of its own is in their group.  Of
+    repeated rows one stays.  Columns are unchanged.
     """
-    groups = near_duplicate_groups(docs, words, percent)
+    text = F.xxhash64(F.col("text").cast("string"))
+    shared = docs.groupBy(F.col("doc_id").cast("long").alias("shared_id")).agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    shared = shared.where("low < high and shared_id is not null").select("shared_id", "low")
+    after = (docs.agg(F.max(F.col("doc_id").cast("long"))).first()[0] or 0) + 1
+    # The document's columns stay in one struct, so none can clash with those added here.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("own_id"), text.alias("hash"))
+    rows = rows.join(shared, F.col("own_id") == F.col("shared_id"), "left")
+    own = F.col("own_id").isNotNull() & (F.col("low").isNull() | (F.col("low") == F.col("hash")))
+    rows = rows.select("doc", F.when(own, F.col("own_id")).otherwise(
+        F.lit(after) + F.col("hash").bitwiseAND(F.lit(2**61 - 1))).alias("doc_id"))
+    groups = near_duplicate_groups(rows.select("doc_id", "doc.text"), words, percent)
     kept = groups.where("n_shingles > 0 and doc_id = component_id").select("doc_id").distinct()
-    plain = docs.where(F.col("doc_id").isNull() | ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    worded = docs.where(F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return worded.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(plain)
+    worded = F.coalesce(F.col("doc.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return rows.where(worded).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc.*").unionByName(
+        rows.where(~worded).select("doc.*"))

@@ -57,11 +57,12 @@ def _values(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {body} AS t({columns})")
 
 
-def split_tree(rows: DataFrame, shards: int, tolerance: float = 0.001) -> tuple[dict[int, Split], list[int]]:
+def split_tree(rows: DataFrame, shards: int, tolerance: float = 0.001, together: float = 0.01) -> tuple[dict[int, Split], list[int]]:
     """Splits of metadata rows into shards of equal bytes, and the leaves in order.
 
-    Each split is off by at most tolerance times a shard's bytes.  The tree becomes one expression, which suits
-    up to some thousand shards.
+    Equal texts stay together unless they have more than `together` times a shard's bytes; larger groups are cut.
+    Each split is off by at most tolerance times a shard's bytes, or half of such a group.  The tree becomes one
+    expression, which suits up to some thousand shards.
     """
     spark, splits, leaves = rows.sparkSession, {}, {1: shards}
     spans = [F.stddev_pop(F.col("position")[i]) for i in range(3)]
@@ -101,7 +102,9 @@ def split_tree(rows: DataFrame, shards: int, tolerance: float = 0.001) -> tuple[
                 if cell.bytes <= slack:
                     splits[row.node] = Split(dimension, cell.low, 0.0)
                 elif cell.low == cell.high:
-                    splits[row.node] = Split(dimension, cell.low, (cell.goal - before) / cell.bytes)
+                    share = (cell.goal - before) / cell.bytes
+                    whole_group = cell.bytes <= together * whole.bytes / shards
+                    splits[row.node] = Split(dimension, cell.low, float(share > 0.5) if whole_group else share)
                 else:
                     open_[row.node] = (dimension, cell.low, cell.high, cell.goal - before)
             open_ = {node: x for node, x in open_.items() if node not in splits}

@@ -3,6 +3,9 @@
 The tree is fitted on a bounded sample; every vector is then filed under its leaf.  A query walks the tree best
 bin first: a priority queue always opens the node whose centre is nearest.  How many leaves a query visits is
 calibrated on the sample, by widening the visits until the wanted recall is reached.
+
+Leaves are visited in rounds that grow.  A round returns only vectors that can still enter a query's best ones, so
+the rows of a query hardly grow with the number of leaves.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ BRANCHES = 8
 LEAF_VECTORS = 1000  # vectors meant for a leaf
 MOST_LEAVES = 2000
 BLOCK = 2048  # vectors or queries compared at once
+GROWTH = 4  # each round brings a query's visited leaves to this many times those before
 
 
 @dataclass
@@ -166,29 +170,63 @@ def nearest_by_inner_product(vectors: DataFrame, queries: str, neighbours: int =
                                              names=["query_id", "query", "leaves"])
 
     asked = filed.where(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    asked = asked.dropDuplicates(["query_id"]).mapInArrow(visit, "query_id long, query array<double>, leaves array<int>")
-    # Large leaves are cut into blocks, and so are the queries that visit them; each pair of blocks is one group.
-    parts = F.create_map(*(F.lit(x) for leaf, n in counts.items() for x in (leaf, 1 + n // BLOCK)))
-    turns = 1 + filed.where(queries).count() // BLOCK
-    asked = asked.withColumn("leaf", F.explode("leaves")).where(parts[F.col("leaf")].isNotNull())
-    asked = asked.select("leaf", F.pmod(F.xxhash64("query_id"), F.lit(turns)).alias("turn"),
-                         F.explode(F.sequence(F.lit(0), parts[F.col("leaf")] - 1)).alias("part"), "query_id", "query")
-    blocks = filed.select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))).alias("turn"),
-                          F.pmod(F.xxhash64("vec_id"), parts[F.col("leaf")]).cast("int").alias("part"), "vec_id", "vector")
+    asked = store(asked.dropDuplicates(["query_id"]).mapInArrow(
+        visit, "query_id long, query array<double>, leaves array<int>"), "queries")
+    most = asked.agg(F.max(F.size("leaves"))).first()[0] or 0
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best, visited = None, 0
+    while visited < most:
+        upto = max(1, GROWTH * visited)
+        round_ = asked.select("query_id", "query", F.explode(F.slice("leaves", visited + 1, upto - visited)).alias("leaf"))
+        if best is None:
+            round_ = round_.withColumn("least", F.lit(float("-inf")))
+        else:
+            least = best.where(F.col("rank") == neighbours).select("query_id", F.col("score").alias("least"))
+            round_ = round_.join(least, "query_id", "left").fillna(float("-inf"), "least")
+        found = _compare(store(round_, "visits"), filed, counts, neighbours)
+        if best is not None:
+            found = found.unionByName(best.drop("rank"))
+        best = store(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours), "nearest")
+        visited = upto
+    if best is None:
+        best = spark.createDataFrame([], f"{schema}, rank int")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _compare(asked: DataFrame, filed: DataFrame, counts: dict[int, int], neighbours: int) -> DataFrame:
+    """The best vectors of each (query, leaf) that score at least `least`: query_id, vec_id and score.
+
+    The vectors of a leaf and the queries that ask for it are cut into blocks; each pair of blocks is one group.
+    """
+    askers = {row.leaf: row["count"] for row in asked.groupBy("leaf").count().collect() if row.leaf in counts}
+    if not askers:
+        return asked.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+
+    def blocks(sizes):
+        return F.create_map(*(F.lit(x) for leaf in askers for x in (leaf, 1 + sizes[leaf] // BLOCK)))[F.col("leaf")]
+
+    def numbers(n):
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    asking = asked.where(blocks(askers).isNotNull()).select(
+        "leaf", F.pmod(F.xxhash64("query_id"), blocks(askers)).cast("int").alias("turn"),
+        numbers(blocks(counts)).alias("part"), "query_id", "query", "least")
+    held = filed.where(blocks(askers).isNotNull()).select(
+        "leaf", numbers(blocks(askers)).alias("turn"),
+        F.pmod(F.xxhash64("vec_id"), blocks(counts)).cast("int").alias("part"), "vec_id", "vector")
 
     def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
         result = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(asking) and len(held):
             wanted, stored, ids = _matrix(asking["query"]), _matrix(held["vector"]), held["vec_id"].to_numpy()
             rough = wanted @ stored.T
-            for query_id, query, scores in zip(asking["query_id"].to_pylist(), wanted, rough):
+            for query_id, query, least, scores in zip(
+                    asking["query_id"].to_pylist(), wanted, asking["least"].to_pylist(), rough):
                 scores[ids == query_id] = -np.inf
                 if len(scores) > neighbours:
-                    least = np.partition(scores, -neighbours)[-neighbours]
-                    near = np.flatnonzero(scores >= least - 1e-9 * max(1.0, abs(least)))
-                else:
-                    near = np.arange(len(scores))
-                near = near[scores[near] > -np.inf]
+                    least = max(least, np.partition(scores, -neighbours)[-neighbours])
+                near = np.flatnonzero((scores >= least - 1e-9 * max(1.0, abs(least))) & (scores > -np.inf)
+                                      if least > -np.inf else scores > -np.inf)
                 exact = (stored[near] * query).sum(1)  # the same sum for equal vectors, so that ties are ties
                 best = np.lexsort((ids[near], -exact))[:neighbours]
                 result[0].append(np.full(len(best), query_id))
@@ -197,7 +235,4 @@ def nearest_by_inner_product(vectors: DataFrame, queries: str, neighbours: int =
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, result))))
 
     keys = ["leaf", "turn", "part"]
-    found = asked.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(compare, schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select(
-        "query_id", "rank", "vec_id", "score")
+    return asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")

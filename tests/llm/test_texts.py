@@ -1,7 +1,9 @@
 """Operators on texts: line dedup, near duplicates, fingerprints, mixing, shards, toxicity and licences."""
 
+import collections
 import hashlib
 import itertools
+import math
 import random
 import zlib
 
@@ -78,6 +80,17 @@ def test_one_document_of_each_group_stays(docs, empty):
     assert ngram_jaccard.one_per_group(empty).count() == 0
 
 
+def test_no_text_is_lost_over_missing_or_repeated_ids(spark):
+    rows = [(1, "one text here"), (1, "quite another text"), (None, "a third text"), (None, "a third text"),
+            (None, "one text HERE"), (2, "quite another text"), (None, None), (3, "one text here"), (4, "")]
+    docs = spark.createDataFrame([(*row, 0, "x") for row in rows], "doc_id long, text string, doc int, hash string")
+    kept = ngram_jaccard.one_per_group(docs)
+    assert kept.columns == docs.columns
+    found = [(row.doc_id, (row.text or "").lower()) for row in kept.collect()]
+    assert sorted(text for _, text in found) == ["", "", "a third text", "one text here", "quite another text"]
+    assert {i for i, text in found if text == "one text here"} <= {1, 3}
+
+
 def test_rows_without_id_take_the_group_of_an_equal_text(spark):
     rows = [(5, "a b c"), (None, "A b c"), (None, "z"), (None, None)]
     found = ngram_jaccard.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -141,6 +154,33 @@ def test_line_index_follows_added_and_removed_documents(docs, empty):
     assert line_dedup.LineIndex.build(empty).drop_lines(empty).count() == 0
 
 
+def test_line_index_grows_and_shrinks(spark, monkeypatch):
+    """From one frequent line to many thousand and back, over full filters and more shards."""
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 20_000)
+    first = spark.createDataFrame([(i, "common\nown %d" % i) for i in range(3)], "doc_id long, text string")
+    index = line_dedup.LineIndex.build(first, min_docs=2)
+    steps = []
+    for lines in 400, 100_000:
+        text = "\n".join(f"{lines} line {i}" for i in range(lines))
+        steps.append(spark.createDataFrame([(lines + i, f"{text}\nlast {lines} {i}") for i in range(2)], "doc_id long, text string"))
+        index = index.add(steps[-1])
+        assert {r.text for r in index.drop_lines(steps[-1]).collect()} == {f"last {lines} 0", f"last {lines} 1"}
+        assert {r.text for r in index.drop_lines(first).collect()} == {"own 0", "own 1", "own 2"}
+    assert index.shards > 1
+    for step in reversed(steps):
+        index = index.remove(step)
+    assert index.references.count() == 4
+    assert {r.text for r in index.drop_lines(first).collect()} == {"own 0", "own 1", "own 2"}
+
+
+@pytest.mark.parametrize("most_bytes", [1 << 28, 0])
+def test_columns_named_like_inner_ones_stay(docs, most_bytes):
+    clashing = docs.selectExpr("doc_id", "text", "1 own_keys", "2 text_key", "3 frequent_keys", "4 holder", "5 c1")
+    found = line_dedup.LineIndex.build(docs, min_docs=10).drop_lines(clashing, most_bytes, keep_first=True)
+    assert found.columns == [*clashing.columns, "n_lines", "n_dropped"]
+    assert {tuple(row)[2:7] for row in found.collect()} == {(1, 2, 3, 4, 5)}
+
+
 def test_cuckoo_filter_holds_what_was_added_and_not_removed():
     keys = np.random.default_rng(1).integers(0, 2**63, (5000, 2), dtype=np.uint64)
     table = line_dedup.CuckooFilter.sized_for(5000)
@@ -183,6 +223,31 @@ def test_sources_reach_their_weights(spark, empty):
     assert mixing.mix_sources(empty, mixing.smoothed_weights(empty)).count() == 0
 
 
+def poisson_count(mean, draw):
+    """How many copies a draw from [0, 1) gives, by adding up the chances."""
+    chance = total = math.exp(-mean)
+    count = 0
+    while draw >= total:
+        count += 1
+        chance *= mean / count
+        total += chance
+    return count
+
+
+def test_copies_invert_the_poisson_distribution_and_columns_stay(spark):
+    names = ["copies", "random_place", "rated", "rate_steps", "rate_least", "place", "doc", "rate"]
+    docs = spark.range(3000).selectExpr("id doc_id", "cast(id as string) text", "if(id % 4 = 0, 'a', 'b') source",
+                                        *(f"id + {i} as {name}" for i, name in enumerate(names)))
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights, seed=3).collect()
+    assert mixed[0].__fields__ == [*docs.columns, "copy"]
+    assert all(row[name] == row.doc_id + i for row in mixed for i, name in enumerate(names))
+    draws = docs.selectExpr("doc_id", "source", "shiftrightunsigned(xxhash64(3, doc_id, text), 12) / power(2D, 52) draw")
+    expected = {r.doc_id: poisson_count(1500 / {"a": 750, "b": 2250}[r.source], r.draw) for r in draws.collect()}
+    found = collections.Counter(row.doc_id for row in mixed)
+    assert {i: found[i] for i in expected} == expected
+
+
 @pytest.mark.parametrize("shards", [1, 5, 16])
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark, shards):
     draw = random.Random(2)
@@ -198,6 +263,17 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, shards):
         assert sum(r["size"] for r in own) == pytest.approx(total / shards, rel=0.12)
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [f"text {i} " * (1 + i % 40) for i in range(4000)]
+    rows = spark.createDataFrame([(i, texts[i % 4000]) for i in range(8000)], "doc_id long, text string")
+    found = sharding.shard_by_bytes(rows, 16).collect()
+    assert len({(r.text_crc32, r.shard) for r in found}) == len(set(texts))
+    sizes = collections.Counter()
+    for r in found:
+        sizes[r.shard] += r["size"]
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def test_no_documents_need_no_shards(empty):
     assert sharding.shard_by_bytes(empty).count() == 0
 
