@@ -2,10 +2,11 @@
 
 Markup is stripped so that every block element leaves one line.  Lines of menus, adverts, forms, comments and
 other furniture are left out.  A form, or an element with a telling name, is no furniture where it holds the main
-text.  If article and main elements hold most of the remaining text, all their lines are the main text.
+text.
 
-Elsewhere lines that are mostly links weigh nothing, and text lengths are summed over a sliding window of lines: the
-main text begins where the sum first surges and ends where it last dives to nothing.
+The text lengths of the other lines are summed over a sliding window.  The main text lies around the lines where the
+sum first and last surges, and reaches on either side to where the text dives to nothing.  Lines that are mostly links
+weigh nothing.  If article and main elements hold most of the text, lines outside them weigh nothing instead.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines summed together
-SURGE = 40  # characters in a window with which a main text may begin, where no element marks it
+SURGE = 40  # characters in a window that only a main text has; a page without such a window has a short one
 LINKS = 0.5  # share of link text from which a line counts as a menu
 ROWS_TOGETHER = 256
 
@@ -191,18 +192,29 @@ def _without_named_furniture(lines: list[Line], landmarks: list[tuple[str, Place
 def main_text(html: str | None) -> str:
     """The lines of the main text, joined by blank lines; empty if there are none."""
     lines = _without_named_furniture(*page_lines(html or ""))
-    marked = [line for line in lines if line.place.marked]
-    if marked and 2 * sum(line.unlinked for line in marked) >= sum(line.unlinked for line in lines):
-        return "\n\n".join(line.text for line in marked)
-    weights = [len(line.text) if line.links < LINKS * len(line.text) else 0 for line in lines]
+    marked = sum(line.unlinked for line in lines if line.place.marked)
+    if 0 < sum(line.unlinked for line in lines) <= 2 * marked:
+        weights = [max(1, line.unlinked) if line.place.marked else 0 for line in lines]
+    else:
+        marked = 0
+        weights = [len(line.text) if line.links < LINKS * len(line.text) else 0 for line in lines]
+    start, end = text_span(weights)
+    return "\n\n".join(line.text for line in lines[start:end] if line.place.marked or not marked)
+
+
+def text_span(weights: list[int]) -> tuple[int, int]:
+    """First line of the main text and the line after its last, given the length that counts of each line."""
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
     surge = SURGE if max(sums, default=0) >= SURGE else 1
-    start = next((i for i, total in enumerate(sums) if total >= surge and weights[i]), len(lines))
-    # The last run that surges goes on to where the sums dive to nothing.
-    end = max((i for i, total in enumerate(sums) if total >= surge), default=0)
+    surging = [i for i, total in enumerate(sums) if total >= surge]
+    if not surging:
+        return 0, 0
+    start, end = next(i for i in range(surging[0], len(weights)) if weights[i]), surging[-1]
+    while start and weights[start - 1]:
+        start -= 1
     while end < len(sums) and sums[end]:
         end += 1
-    return "\n\n".join(line.text for line in lines[start:end])
+    return start, end
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

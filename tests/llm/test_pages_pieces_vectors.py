@@ -2,14 +2,16 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
 from basketry.llm import queries, sentence_pieces, vector_search
-from basketry.llm.html_text import extract_main_text, main_text
+from basketry.llm.html_text import extract_main_text, main_text, text_span
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>
 <header><h1>Site</h1></header><nav><a href="/">Home</a></nav><div id="cookie-notice">We use cookies</div>
@@ -56,6 +58,31 @@ def test_no_part_of_the_main_text_is_lost(page, text):
     assert main_text(f"<html><body>{LINKS}{page}</body></html>") == text
 
 
+def test_window_sums_find_the_text_without_telling_elements(data_root):
+    """The given pages give the same text when their article and main elements are plain ones."""
+    pages = pq.read_table(os.path.join(data_root, "sf0.01", "pages.parquet"), columns=["html"])["html"].to_pylist()
+    plain = [re.sub(r"<(/?)(?:article|main)\b", r"<\1div", html or "") for html in pages]
+    assert sum("<article" in (html or "") for html in pages) > 100
+    assert [main_text(html) for html in plain] == [main_text(html) for html in pages]
+
+
+def test_span_by_plain_sums():
+    """Surge and dive against a search over all spans of lines that have text."""
+    draw = random.Random(9)
+    for _ in range(500):
+        weights = [draw.choice([0, 0, 5, 12, 30, 90]) for _ in range(draw.randrange(12))]
+        windows = {i: sum(weights[i:i + 3]) for i in range(len(weights))}
+        least = 40 if any(total >= 40 for total in windows.values()) else 1
+        full = [i for i, total in windows.items() if total >= least]
+        start, end = text_span(weights)
+        if not full:
+            assert start == end
+            continue
+        assert weights[start] and weights[end - 1] and (start == 0 or not weights[start - 1])
+        assert end == len(weights) or not any(weights[end:end + 3])
+        assert start <= full[0] + 2 and end > full[-1]
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", "<article>" + "<p>long" * 20_000, "x"), (1, None, None, None), (2, "u", "", "x"), (3, "u", "<<p a='>", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
