@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame.  It is written as Parquet and read again as the
 next stage's docs, so a lost executor or a stopped run never costs more than one stage.
+
+An empty table passes through every stage.  Texts without words, null ones included, are clean and no copies of each
+other, so they reach the end as rows without pieces; no stage takes a row away for being empty.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from basketry.llm.tables import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the severity model takes for clean."""
+    """Keep the documents that the severity model takes for clean; repeated rows are judged alike."""
     model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score(docs, model).where("not toxic").select(docs.columns)
 
@@ -31,17 +34,23 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its 5-word shingles."""
+    """Keep one document of each group that shares 80 % of its 5-word shingles, and every text without words.
+
+    Rows without doc_id stay only where no row with one is in their group.
+    """
     return ngram_jaccard.one_per_group(docs).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that small sources gain weight, in random order."""
+    """Repeat documents so that small sources gain weight, in random order.
+
+    A null source is one like any other.  Equal rows are repeated alike.
+    """
     return mixing.mix_sources(docs, mixing.smoothed_weights(docs)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of every text."""
+    """Add the SentencePiece ids of every text; a null text has none."""
     return sentence_pieces.encode(docs, piece_model_path())
 
 
