@@ -4,7 +4,8 @@
 
 COMMAND is any function of :mod:`basketry.commands` (``python -m basketry --list``
 prints them).  The result is written as Parquet to PATH when given, else its
-first N rows are shown.
+first N rows are shown.  A job whose quality gate or step failed exits with 1, so that a
+scheduler stops there.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from basketry import commands
 from basketry.session import build_session
 
 
+# Jobs that return what failed instead of raising.
+REPORTING_JOBS = ("run_data_quality", "gated_refresh", "replay_snapshot")
+
+
 def available() -> dict:
     """Public functions of basketry.commands that take (spark, data_dir), and some a load_date."""
     out = {}
@@ -33,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m basketry", description=__doc__.splitlines()[0])
     parser.add_argument("command", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--load-date", type=datetime.date.fromisoformat, help="date to load or replay; default: the latest")
+    parser.add_argument("--load-date", type=datetime.date.fromisoformat, help="date to run for; default: the latest")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the commands")
@@ -44,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command not in jobs or not args.data_dir:
         parser.error(f"unknown command {args.command!r} or missing DATA_DIR; see --list")
+    if args.load_date and "load_date" not in inspect.signature(jobs[args.command]).parameters:
+        parser.error(f"{args.command} has no load date")
     spark = build_session(f"basketry-{args.command}")
     chosen = {"load_date": args.load_date} if args.load_date else {}
     result = jobs[args.command](spark, args.data_dir, **chosen)
@@ -51,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(args.command in REPORTING_JOBS and not result.where("status in ('FAIL', 'FAILED')").isEmpty())
 
 
 if __name__ == "__main__":

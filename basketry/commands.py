@@ -249,9 +249,9 @@ def _latest_load_date(df: DataFrame) -> _dt.date:
     return df.agg(F.max("load_date")).first()[0]
 
 
-def scan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_snapshot(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     orders = read_table(spark, data_dir, "basket_orders")
-    return snapshots.scan_snapshot(orders, _latest_load_date(orders))
+    return snapshots.scan_snapshot(orders, load_date or _latest_load_date(orders))
 
 
 def merge_order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,38 +371,38 @@ def _fixed_clock(start: _dt.datetime, step_seconds: float = 1.5):
     return clock
 
 
-def _run_clock(raw: RawLayer):
-    day = _latest_load_date(raw.orders)
+def _run_clock(raw: RawLayer, load_date: _dt.date | None = None):
+    day = load_date or _latest_load_date(raw.orders)
     return day, _fixed_clock(_dt.datetime.combine(day, _dt.time(6, 0)))
 
 
-def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_staging(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     raw = read_raw_layer(spark, data_dir)
-    day, clock = _run_clock(raw)
+    day, clock = _run_clock(raw, load_date)
     return jobs.build_staging(_warehouse(spark, "staging"), raw, RunContext("staging", load_date=day, clock=clock))
 
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_marts(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     raw = read_raw_layer(spark, data_dir)
-    day, clock = _run_clock(raw)
+    day, clock = _run_clock(raw, load_date)
     wh = _warehouse(spark, "marts")
     jobs.build_staging(wh, raw, RunContext("staging", load_date=day, clock=clock))
     return jobs.build_marts(wh, raw.aisles, raw.departments, RunContext("marts", load_date=day, clock=clock))
 
 
-def build_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_kpis(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     raw = read_raw_layer(spark, data_dir)
-    day, clock = _run_clock(raw)
+    day, clock = _run_clock(raw, load_date)
     wh = _warehouse(spark, "kpis")
     jobs.build_staging(wh, raw, RunContext("staging", load_date=day, clock=clock))
     jobs.build_marts(wh, raw.aisles, raw.departments, RunContext("marts", load_date=day, clock=clock))
     return jobs.build_kpis(wh, RunContext("kpis", load_date=day, clock=clock))
 
 
-def run_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_data_quality(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     """The quality job with the default minimums; a failed gate is recorded, and its rows returned."""
     raw = read_raw_layer(spark, data_dir)
-    day, clock = _run_clock(raw)
+    day, clock = _run_clock(raw, load_date)
     wh = _warehouse(spark, "quality")
     run = RunContext("data_quality", load_date=day, clock=clock)
     try:
@@ -452,9 +452,9 @@ FROM ({quality.DQ_FAILURE_SUMMARY_SQL})
 """
 
 
-def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_refresh(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     raw = read_raw_layer(spark, data_dir)
-    day, clock = _run_clock(raw)
+    day, clock = _run_clock(raw, load_date)
     return jobs.gated_refresh(_warehouse(spark, "refresh"), raw, clock=clock, load_date=day)
 
 
@@ -492,9 +492,9 @@ def backfill_kpi_history(spark: SparkSession, data_dir: str, first: _dt.date | N
     return backfill.read_history(wh, "kpi_orders_by_dow", models.KPI_ORDERS_BY_DOW_SCHEMA)
 
 
-def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh_load(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     orders = read_table(spark, data_dir, "basket_orders")
-    return jobs.full_refresh_load(_warehouse(spark, "full-refresh"), orders, _latest_load_date(orders))
+    return jobs.full_refresh_load(_warehouse(spark, "full-refresh"), orders, load_date or _latest_load_date(orders))
 
 
 def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:
