@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from basketry import operators
 from basketry.plans import (approximate, backfill, columns, constraints, histories, incremental, jobs, learning, ledger,
-                            metrics, mining, models, publish, quality, repair, reports)
+                            metrics, mining, models, publish, quality, repair, reports,
+                            rolling)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources import landing, loads, snapshots
@@ -492,6 +493,15 @@ def backfill_kpi_history(spark: SparkSession, data_dir: str, first: _dt.date | N
     return backfill.read_history(wh, "kpi_orders_by_dow", models.KPI_ORDERS_BY_DOW_SCHEMA)
 
 
+def rolling_product_kpi(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
+    """Add every landed day, or only load_date, to the stored seven-day product KPI and return it."""
+    raw = read_raw_layer(spark, data_dir)
+    days = [row.load_date for row in raw.items.select("load_date").distinct().orderBy("load_date").collect()]
+    wh = _warehouse(spark, "rolling")
+    rolling.add_days(wh, raw.orders, raw.items, raw.products, [load_date] if load_date else days)
+    return rolling.read_kpi(wh)
+
+
 def full_refresh_load(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
     orders = read_table(spark, data_dir, "basket_orders")
     return jobs.full_refresh_load(_warehouse(spark, "full-refresh"), orders, load_date or _latest_load_date(orders))

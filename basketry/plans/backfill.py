@@ -27,10 +27,11 @@ def _part(table: str, day: dt.date | str) -> str:
     return f"history/{table}/{day}"
 
 
-def read_history(wh: Warehouse, table: str, schema: str) -> DataFrame:
-    """All stored dates of a model, load_date first; schema is used while none is stored."""
-    paths = [path for name, folders in wh.store.published().items() if name.startswith(_part(table, ""))
-             for path in folders]
+def read_history(wh: Warehouse, table: str, schema: str, first: dt.date = dt.date.min, last: dt.date = dt.date.max) -> DataFrame:
+    """The stored dates of a model from first to last, load_date first; schema is used while none is stored."""
+    chosen = {_part(table, day): folders for name, folders in wh.store.published().items()
+              if name.startswith(_part(table, "")) and first <= dt.date.fromisoformat(day := name.rpartition("/")[2]) <= last}
+    paths = [path for folders in chosen.values() for path in folders]
     return wh.spark.read.parquet(*paths) if paths else wh.spark.createDataFrame([], f"load_date date, {schema}")
 
 
@@ -47,7 +48,7 @@ def gate_dates(wh: Warehouse, raw: RawLayer, gates: Sequence[RunContext], minimu
     return {row.run_id: None if row.passed else row.message for row in decisions}
 
 
-def _stage_dates(wh: Warehouse, table: str, model: DataFrame, days: Sequence[dt.date]) -> tuple[DataFrame, list[StagedTable]]:
+def stage_dates(wh: Warehouse, table: str, model: DataFrame, days: Sequence[dt.date]) -> tuple[DataFrame, list[StagedTable]]:
     """Write all dates of a model at once; the written rows, and a part for each date."""
     whole = wh.store.stage(f"history/{table}", model.withColumn("day", F.col("load_date")).hint("rebalance", "day"),
                            partition_by=["day"])
@@ -106,7 +107,7 @@ def backfill(wh: Warehouse, raw: RawLayer, days: Sequence[dt.date], minimums: Se
             step_runs = runs(step, passing)
             total = dict.fromkeys(passing, 0)
             for table, model in tables.items():
-                stored[table], dated = _stage_dates(wh, table, model(), passing)
+                stored[table], dated = stage_dates(wh, table, model(), passing)
                 parts += dated
                 for day, part in zip(passing, dated):
                     total[day] += part.rows
