@@ -20,7 +20,7 @@ from basketry.session import build_session
 
 
 # Jobs that return what failed instead of raising.
-REPORTING_JOBS = ("run_data_quality", "gated_refresh", "replay_snapshot")
+REPORTING_JOBS = ("run_data_quality", "gated_refresh", "replay_snapshot", "audit_marts")
 
 
 def available() -> dict:

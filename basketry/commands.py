@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import operators
-from basketry.plans import (approximate, backfill, columns, constraints, histories, incremental, jobs, learning, ledger,
-                            metrics, mining, models, publish, quality, repair, reports,
+from basketry.plans import (approximate, backfill, columns, constraints, dump_feed, histories, incremental, jobs, learning,
+                            ledger, mart_audit, metrics, mining, models, publish, quality, repair, reports,
                             rolling)
 from basketry.plans.ledger import RunContext
 from basketry.session import checkpoint_root, fresh_folder
@@ -229,6 +229,18 @@ def reorder_rate_by_user_and_department(spark: SparkSession, data_dir: str) -> D
     return histories.reorder_rate_by_user_and_department(models.join_items_products(fact_items, dim))
 
 
+def product_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.product_switching(*_current(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+def shopper_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.shopper_retention(read_table(spark, data_dir, "basket_orders"))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dashboard_cube(*_marts(spark, data_dir)[2:])
+
+
 def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored product history by one built from all catalogue snapshots."""
     catalogues = spark.read.parquet(f"{data_dir.rstrip('/')}/snapshot_products.parquet")
@@ -414,6 +426,18 @@ def run_data_quality(spark: SparkSession, data_dir: str, load_date: _dt.date | N
             *quality.RESULT_COLUMNS)
 
 
+def audit_marts(spark: SparkSession, data_dir: str, load_date: _dt.date | None = None) -> DataFrame:
+    """Build marts and KPIs and publish them if all checks pass; a failure is recorded, and the results returned."""
+    raw = read_raw_layer(spark, data_dir)
+    day, clock = _run_clock(raw, load_date)
+    wh = _warehouse(spark, "checked-marts")
+    run = RunContext("marts", load_date=day, clock=clock)
+    try:
+        return mart_audit.publish_checked_marts(wh, raw, run)
+    except quality.QualityGateError:
+        return mart_audit.mart_check_results(wh, run.run_id)
+
+
 AUDIT_RUN_ID = "quality-audit-run"
 
 
@@ -481,6 +505,20 @@ def repair_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_raw_layer(_warehouse(spark, "repair"), raw, RunContext("repair", load_date=day, clock=clock))
 
 
+def sync_full_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored tables up to the latest complete dumps and return every change of orders and lines on the way."""
+    wh = _warehouse(spark, "dumps")
+    dumps = {"raw.orders": dump_feed.Dump(read_table(spark, data_dir, "snapshot_orders"), ("order_id",)),
+             "raw.order_products_prior": dump_feed.Dump(read_table(spark, data_dir, "snapshot_items"),
+                                                        ("order_id", "product_id"))}
+    dump_feed.sync_dumps(wh, dumps)
+    orders, lines = (dump_feed.change_feed(wh, table).select(
+        "load_date", F.lit(table).alias("table_name"), "order_id",
+        (F.col("product_id") if "product_id" in dump.keys else F.lit(None).cast("bigint")).alias("product_id"), "change")
+        for table, dump in dumps.items())
+    return orders.unionByName(lines)
+
+
 def backfill_kpi_history(spark: SparkSession, data_dir: str, first: _dt.date | None = None,
                          last: _dt.date | None = None) -> DataFrame:
     """Run the daily job on the full dumps of every date from first to last (default: all) and return the KPI history."""
@@ -518,7 +556,7 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_layer(spark, data_dir)
     wh = _warehouse(spark, "clustered")
     fact_items = models.fact_order_items(models.stg_orders(raw.orders), models.stg_order_items(raw.items))
-    wh.store.write("fact_order_items", fact_items, jobs.FACT_ITEMS_LAYOUT)
+    wh.store.write("fact_order_items", fact_items, jobs.ORDER_BUCKETS)
     return wh.store.read("fact_order_items")
 
 

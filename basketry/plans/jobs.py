@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from basketry.plans import models, quality
 from basketry.plans.ledger import ERROR_LIMIT, EventLog, RunContext, utc_now
-from basketry.plans.publish import Layout, TableStore
+from basketry.plans.publish import Buckets, Layout, StagedTable, TableStore
 from basketry.sources import snapshots
 from basketry.sources.loads import load_tables
 from basketry.sources.tables import RAW_TABLES, RawLayer
@@ -30,6 +30,8 @@ KPI_TABLES = ["kpi_orders_by_dow", "kpi_products_reorder"]
 
 # Basket lines are clustered by order, the key every join and lookup on them uses.
 FACT_ITEMS_LAYOUT = Layout(("order_id", "product_id"))
+# For lines that are joined to orders again and again: both sides then meet without a shuffle.
+ORDER_BUCKETS = Buckets(("order_id",))
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows", LongType()),
                            StructField("total", LongType())])
@@ -89,15 +91,26 @@ def build_staging(wh: Warehouse, raw: RawLayer, run: RunContext) -> DataFrame:
     return run_step(wh, run, body)
 
 
+def stage_marts(store: TableStore, orders: DataFrame, items: DataFrame, products: DataFrame, aisles: DataFrame,
+                departments: DataFrame) -> list[StagedTable]:
+    """Write the three marts from the staged layer's tables, in the order of MART_TABLES."""
+    return [store.stage("fact_orders", models.fact_orders(orders, items)),
+            store.stage("fact_order_items", models.fact_order_items(orders, items), FACT_ITEMS_LAYOUT),
+            store.stage("dim_products", models.dim_products(products, aisles, departments))]
+
+
+def stage_kpis(store: TableStore, fact: DataFrame, fact_items: DataFrame, dim: DataFrame) -> list[StagedTable]:
+    """Write both KPI tables from the marts, in the order of KPI_TABLES."""
+    by_dow = models.sort_nulls_last(models.kpi_orders_by_dow(fact), "order_dow").coalesce(1)
+    return [store.stage("kpi_orders_by_dow", by_dow),
+            store.stage("kpi_products_reorder", models.kpi_products_reorder(fact_items, dim))]
+
+
 def build_marts(wh: Warehouse, aisles: DataFrame, departments: DataFrame, run: RunContext) -> DataFrame:
     """Build the three marts from the published staged tables and publish them together."""
     def body():
-        orders = wh.store.read("stg_orders")
-        items = wh.store.read("stg_order_items")
-        products = wh.store.read("stg_products")
-        staged = [wh.store.stage("fact_orders", models.fact_orders(orders, items)),
-                  wh.store.stage("fact_order_items", models.fact_order_items(orders, items), FACT_ITEMS_LAYOUT),
-                  wh.store.stage("dim_products", models.dim_products(products, aisles, departments))]
+        staged = stage_marts(wh.store, wh.store.read("stg_orders"), wh.store.read("stg_order_items"),
+                             wh.store.read("stg_products"), aisles, departments)
         wh.store.publish(staged, run.run_id)
         counts = {s.name: s.rows for s in staged}
         return counts_frame(wh.spark, counts), {"rows_loaded_marts": sum(counts.values())}
@@ -107,11 +120,7 @@ def build_marts(wh: Warehouse, aisles: DataFrame, departments: DataFrame, run: R
 def build_kpis(wh: Warehouse, run: RunContext) -> DataFrame:
     """Build both KPI tables from the published marts and publish them together."""
     def body():
-        fact = wh.store.read("fact_orders")
-        by_dow = models.sort_nulls_last(models.kpi_orders_by_dow(fact), "order_dow").coalesce(1)
-        products = models.kpi_products_reorder(wh.store.read("fact_order_items"), wh.store.read("dim_products"))
-        staged = [wh.store.stage("kpi_orders_by_dow", by_dow),
-                  wh.store.stage("kpi_products_reorder", products)]
+        staged = stage_kpis(wh.store, *(wh.store.read(name) for name in MART_TABLES))
         wh.store.publish(staged, run.run_id)
         rows = [(s.name, s.rows) for s in staged]
         schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])

@@ -16,6 +16,7 @@ then the segments so far and a new one, and its reader merges them by key.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -113,6 +114,19 @@ class Layout:
         return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Physical layout of a stored table: dealt to ``count`` buckets by the hash of ``columns``, and sorted on them.
+
+    Joins and aggregates on the columns read such tables without a shuffle, if both sides have as many buckets, and a
+    lookup reads one bucket.  By default there are as many as the session has shuffle partitions.  A hot key's bucket
+    is written by several tasks, as files of its own.
+    """
+
+    columns: tuple[str, ...]
+    count: int | None = None
+
+
 @dataclass(frozen=True)
 class StagedTable:
     """A written but not yet published table version; earlier are the older segments that stay part of it."""
@@ -123,6 +137,14 @@ class StagedTable:
     earlier: tuple[str, ...] = ()
 
 
+# Says how a bucketed version is laid out; Spark skips files with such names.
+BUCKETS_FILE = "_buckets.json"
+
+
+def _catalog_name(path: str) -> str:
+    return f"stored_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+
+
 def _version_name(now: dt.datetime | None = None) -> str:
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -137,17 +159,27 @@ class TableStore:
         self.fs = FileSystem(spark)
 
     # writing -----------------------------------------------------------------------------------
-    def stage(self, name: str, df: DataFrame, layout: Layout | None = None, partition_by: Sequence[str] = ()) -> StagedTable:
+    def stage(self, name: str, df: DataFrame, layout: Layout | Buckets | None = None,
+              partition_by: Sequence[str] = ()) -> StagedTable:
         """Write a new version of a table and return it with its row count.
 
         The count is read from the written files' Parquet footers, so it costs
         no scan of the data.  The version stays invisible until :meth:`publish`.
         """
         path = f"{self.root}/{name}/v={_version_name()}"
+        if isinstance(layout, Buckets):
+            self._write_buckets(path, df, layout)
+            return StagedTable(name, path, int(self.spark.read.schema(df.schema).parquet(path).count()))
         out = layout.apply(df) if layout else df
         out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return StagedTable(name, path, int(self.spark.read.schema(out.schema).parquet(path).count()))
 
+    def _write_buckets(self, path: str, df: DataFrame, layout: Buckets) -> None:
+        count = layout.count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.hint("rebalance", count, *layout.columns).write.bucketBy(count, *layout.columns).sortBy(*layout.columns).option(
+            "path", path).format("parquet").saveAsTable(_catalog_name(path))
+        self.fs.write_text(f"{path}/{BUCKETS_FILE}", json.dumps({"columns": layout.columns, "count": count}))
+
     def publish(self, staged: Sequence[StagedTable], run_id: str | None = None) -> str:
         """Switch readers to the staged versions, all tables together."""
         commit = {"run_id": run_id, "tables": {s.name: [*s.earlier, s.path] for s in staged},
@@ -157,7 +189,7 @@ class TableStore:
         self.fs.write_text(path, json.dumps(commit, sort_keys=True))
         return path
 
-    def write(self, name: str, df: DataFrame, layout: Layout | None = None, run_id: str | None = None) -> StagedTable:
+    def write(self, name: str, df: DataFrame, layout: Layout | Buckets | None = None, run_id: str | None = None) -> StagedTable:
         """Stage and publish a single table."""
         staged = self.stage(name, df, layout)
         self.publish([staged], run_id)
@@ -203,11 +235,25 @@ class TableStore:
         paths = self.segments(name)
         if not paths:
             raise LookupError(f"table {name} has never been published under {self.root}")
+        if len(paths) == 1 and self.fs.exists(f"{paths[0]}/{BUCKETS_FILE}"):
+            return self._read_buckets(paths[0])
         return self.spark.read.parquet(*paths)
 
+    def _read_buckets(self, path: str) -> DataFrame:
+        """Only tables of the session's catalogue have buckets, so a version that another session wrote is entered there."""
+        table = _catalog_name(path)
+        if not self.spark.catalog.tableExists(table):
+            layout = json.loads(self.fs.read_text(f"{path}/{BUCKETS_FILE}"))
+            keys = ", ".join(f"`{column}`" for column in layout["columns"])
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}"
+                                for field in self.spark.read.parquet(path).schema)
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}' "
+                           f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {layout['count']} BUCKETS")
+        return self.spark.table(table)
+
 
 def materialize(store: TableStore, name: str, model: Callable[..., DataFrame], inputs: dict[str, DataFrame],
-                layout: Layout | None = None, run_id: str | None = None) -> DataFrame:
+                layout: Layout | Buckets | None = None, run_id: str | None = None) -> DataFrame:
     """Evaluate a model over named inputs, replace its stored table, and read it back."""
     store.write(name, model(**inputs), layout, run_id)
     return store.read(name)

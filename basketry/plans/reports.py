@@ -52,6 +52,29 @@ def reorder_rate_by_aisle(lines: DataFrame) -> DataFrame:
                       "orders", "products")
 
 
+CUBE = ["order_dow", "order_hour_of_day", "department_id"]
+
+
+def dashboard_cube(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
+    """Orders, shoppers, lines and reorder rate by weekday, hour and department, with all subtotals.
+
+    level names the dimensions of a row ('' for the grand total); the others are null in it.  A null inside a level is a
+    value like any other.  Lines are reduced to one row for each order and department before they are repeated for the
+    eight levels, and labels are attached to the finished rows.
+    """
+    departments = dim.select("product_id", "department_id")
+    per_order = fact_items.join(departments, "product_id").groupBy(*CUBE, "order_id", "user_id").agg(*_line_measures())
+    cube = per_order.cube(*CUBE).agg(
+        F.grouping_id().alias("outside"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("shoppers"), F.sum("lines").alias("lines"),
+        F.sum("reordered_lines").alias("reordered_lines"))
+    level = F.concat_ws(",", *[F.when(F.col("outside").bitwiseAND(F.lit(4 >> i)) == 0, name) for i, name in enumerate(CUBE)])
+    labels = dim.where("department_id is not null").groupBy("department_id").agg(F.max("department").alias("department"))
+    return cube.where("lines > 0").join(labels, "department_id", "left").select(
+        level.alias("level"), *CUBE, "department", "orders", "shoppers", "lines", "reordered_lines",
+        safe_ratio(F.col("reordered_lines"), F.col("lines")).alias("reorder_rate"))
+
+
 def reorder_rate_by_department(lines: DataFrame) -> DataFrame:
     """Per (department_id, department): lines, reordered lines, rate, distinct orders, share of baskets.
 
@@ -237,3 +260,16 @@ SELECT lower(regexp_replace(eval_set, '^\s+|\s+$', '', 'g')) AS eval_set,
        CAST(COUNT(DISTINCT eval_set) AS BIGINT) AS spellings
 FROM basket_orders GROUP BY 1
 """
+
+DASHBOARD_CUBE_SQL = f"""
+WITH l AS ({models.JOIN_ITEMS_PRODUCTS_SQL})
+SELECT concat_ws(',', CASE WHEN grouping(order_dow) = 0 THEN 'order_dow' END,
+                 CASE WHEN grouping(order_hour_of_day) = 0 THEN 'order_hour_of_day' END,
+                 CASE WHEN grouping(department_id) = 0 THEN 'department_id' END) AS level,
+       order_dow, order_hour_of_day, department_id,
+       CASE WHEN grouping(department_id) = 0 THEN max(department) END AS department,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS shoppers,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(*) FILTER (WHERE reordered = 1) AS BIGINT) AS reordered_lines,
+       CAST(COUNT(*) FILTER (WHERE reordered = 1) AS DOUBLE) / COUNT(*) AS reorder_rate
+FROM l GROUP BY CUBE (order_dow, order_hour_of_day, department_id)
+"""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import jobs
-from basketry.plans.publish import TableStore
+from basketry.plans.publish import Buckets, TableStore
 from basketry.session import fresh_folder
 from basketry.sources import landing
 from tests.fixtures import f1_layer
@@ -92,6 +92,24 @@ def test_clustered_write_keeps_rows_and_serves_lookups(spark, sf001):
     assert "EqualTo(order_id" in lookup._jdf.queryExecution().executedPlan().toString()
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle(spark):
+    rows = spark.range(1000).select((F.col("id") % 90).alias("order_id"), F.col("id").alias("line"))
+    orders = spark.range(100).select(F.col("id").alias("order_id"), (F.col("id") * 2).alias("hour"))
+    store = TableStore(spark, fresh_folder(spark, "buckets"))
+    store.write("lines", rows, Buckets(("order_id",), 4))
+    store.write("orders", orders, Buckets(("order_id",), 4))
+    # Another session has its own catalogue and knows only the stored files.
+    for table in spark.catalog.listTables():
+        if table.name.startswith("stored_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    lines, known = store.read("lines"), store.read("orders")
+    assert sorted(lines.collect()) == sorted(rows.collect())
+    joined = lines.hint("merge").join(known, "order_id").groupBy("order_id").agg(F.count("*").alias("n"))
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sum(row.n for row in joined.collect()) == 1000
+    assert lines.where("order_id = 7").count() == 12
+
+
 def test_constraint_report_on_dirty_rows(spark):
     from basketry.plans.constraints import ConstraintViolation, enforce_constraints, require_accepted
     from tests.fixtures import f2_layer
