@@ -752,6 +752,10 @@ def next_basket_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.next_basket_recommendation(fact, fact_items, k=10)
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.evaluate_recommendations(_warehouse(spark, "evaluation").store, *_current(spark, data_dir))
+
+
 def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     _, fact, fact_items, dim = _marts(spark, data_dir)
     return learning.shopper_segments(fact, models.join_items_products(fact_items, dim), k=5)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry import commands
 from basketry.plans import learning
+from basketry.plans.publish import TableStore
+from basketry.session import fresh_folder
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,37 @@ def test_embeddings_cover_every_product(spark, sf001):
     bought = commands.fact_order_items(spark, sf001).where("product_id IS NOT NULL").select("product_id")
     assert bought.join(emb, "product_id", "left_anti").count() == 0
     assert emb.select(F.size("embedding").alias("n")).distinct().collect()[0].n == 32
+
+
+def test_evaluation_counts_hits_and_never_sees_the_held_out_baskets(spark):
+    # Made-up baskets: shopper 1 tested on order 3, shopper 2 on order 5, shopper 3 has one basket only.
+    orders = spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 1), (5, 2, 1), (6, 3, 1), (7, None, 1), (8, 1, 9)],
+                                   "order_id long, user_id long, order_number int")
+    before = [(1, 10), (1, 11), (2, 11), (2, 12), (4, 20), (6, 10), (6, 20), (7, 30)]
+
+    def run(held_out):
+        store = TableStore(spark, fresh_folder(spark, "evaluation"))
+        items = spark.createDataFrame(before + held_out, "order_id long, product_id long")
+        row = learning.evaluate_recommendations(store, orders, items, k=2).first()
+        return row, sorted(store.read("recommendation_test").collect())
+
+    row, named = run([(3, 11), (3, 12), (3, 13), (5, 20)])
+    assert (row.shoppers, row.held_out_products, row.favourites_hits, row.favourites_recall) == (2, 4, 2, 0.5)
+    assert {(r.user_id, r["rank"], r.product_id) for r in named if r.method == "favourites"} == {(1, 1, 11), (1, 2, 10), (2, 1, 20)}
+    assert run([(3, 30), (5, 31), (5, 10)])[1] == named
+    none = learning.evaluate_recommendations(TableStore(spark, fresh_folder(spark, "evaluation")), orders.limit(0),
+                                             spark.createDataFrame([], "order_id long, product_id long")).first()
+    assert (none.shoppers, none.held_out_products, none.favourites_recall, none.recommender_recall) == (0, 0, None, None)
+
+
+def test_recommender_keeps_up_with_favourites(spark, sf001):
+    row = commands.evaluate_recommendations(spark, sf001).first()
+    assert row.shoppers >= 1000 and row.recommender_recall >= 0.95 * row.favourites_recall
+
+
+def test_related_products_are_those_bought_together_more_than_usual(spark):
+    # Made-up baskets: product 1 is in all of them; 2 and 3 always come together, as do 4 and 5.
+    rows = [(order, product) for order in range(20) for product in (1, *((2, 3) if order % 2 else (4, 5)))]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long")
+    nearest = {r.product_id: r.other_id for r in learning.related_products(lines, neighbours=1).collect()}
+    assert nearest == {1: 2, 2: 3, 3: 2, 4: 5, 5: 4}
