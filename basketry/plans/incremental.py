@@ -4,6 +4,9 @@ A run reads the rows that landed on its days and what earlier runs stored; older
 It appends a segment with the changed rows to each of the three tables.  Their readers take the latest version per
 key, so a repeated run changes nothing, and any grouping of days into runs gives the same tables.  Only orders that
 the new rows touch get new facts.  Lines that land before their order wait among the current lines.
+
+A fourth table lists the order ids of each run.  Most orders land in one run with all their lines; the list tells the
+few that came back, and only for these are stored rows looked up.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from basketry.plans.publish import StagedTable
 from basketry.sources.snapshots import lookback_window, merge_item_snapshots, merge_order_snapshots
 
 ORDERS, LINES, FACTS = "current.orders", "current.order_products_prior", "current.fact_orders"
+SEEN = "current.seen_orders"
 MOST_SEGMENTS = 12  # segments after which a table is merged into one
 
 
@@ -33,7 +37,7 @@ def _latest_facts(facts: DataFrame) -> DataFrame:
 
 
 MERGES = {ORDERS: lambda rows: merge_order_snapshots(None, rows), LINES: lambda rows: merge_item_snapshots(None, rows),
-          FACTS: _latest_facts}
+          FACTS: _latest_facts, SEEN: lambda rows: rows.distinct()}
 
 
 def read_current(wh: Warehouse, name: str) -> DataFrame:
@@ -62,12 +66,21 @@ def refresh(wh: Warehouse, orders: DataFrame, lines: DataFrame, run_date: dt.dat
     def body():
         staged = [add_segment(ORDERS, merge_order_snapshots(None, lookback_window(orders, run_date, lookback_days))),
                   add_segment(LINES, merge_item_snapshots(None, lookback_window(lines, run_date, lookback_days)))]
-        new_rows = [stored(s, earlier=False).select("order_id") for s in staged]
-        touched = new_rows[0].unionByName(new_rows[1]).distinct()
-        # Facts need all lines of the touched orders, so these come from every segment.
-        current = [MERGES[s.name](stored(s).join(touched, "order_id", "left_semi")) for s in staged]
+        new_rows = [stored(s, earlier=False) for s in staged]
+        touched = new_rows[0].select("order_id").unionByName(new_rows[1].select("order_id")).distinct()
+        seen = add_segment(SEEN, touched)
+        if staged[0].earlier and not seen.earlier:  # the tables are older than the list
+            ids = spark.read.schema(touched.schema).parquet(*staged[0].earlier, *staged[1].earlier).distinct()
+            seen = replace(seen, earlier=(store.stage(SEEN, ids).path,))
+        if seen.earlier:
+            # Facts need all lines of the touched orders.  Written first, the few ids are known to be few by the joins.
+            again = stored(seen, earlier=False).join(spark.read.schema(touched.schema).parquet(*seen.earlier), "order_id", "left_semi")
+            again = spark.read.schema(touched.schema).parquet(store.stage("current.seen_again", again).path)
+            new_rows = [rows.unionByName(spark.read.schema(schemas[s.name]).parquet(*s.earlier).join(
+                again, "order_id", "left_semi").select(rows.columns)) for s, rows in zip(staged, new_rows)]
+        current = [MERGES[s.name](rows) for s, rows in zip(staged, new_rows)]
         facts = models.fact_orders(*current).withColumn("run", F.lit(store.last_commit() + 1))
-        staged.append(add_segment(FACTS, facts))
+        staged += [add_segment(FACTS, facts), seen]
         counters = {"rows_extracted": staged[0].rows + staged[1].rows, "rows_loaded_raw": staged[0].rows + staged[1].rows,
                     "rows_loaded_marts": staged[2].rows}
         if len(staged[0].earlier) >= MOST_SEGMENTS:
