@@ -16,7 +16,7 @@ Every link between different groups is still found, so the groups are exact.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,30 +40,39 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield hash_shingles(hashes[at[row]:at[row + 1]], words)
 
 
+def repeats(sets: Iterable[np.ndarray], window: int = COUNT_WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Values that occur more than once among about `window` values of the sets, and how often, window by window.
+
+    The values are sorted where they lie, so a task holds little more than one window.
+    """
+    held, size = np.empty(window, np.uint64), 0
+
+    def flush(values):
+        values.sort()
+        same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+        starts = np.flatnonzero(~same[:-1] & same[1:])
+        return values[starts], np.flatnonzero(same[:-1] & ~same[1:]) - starts + 1
+
+    for values in sets:
+        while len(values):
+            part, values = values[:window - size], values[window - size:]
+            held[size:size + len(part)] = part
+            size += len(part)
+            if size == window:
+                yield flush(held)
+                size = 0
+    if size:
+        yield flush(held[:size])
+
+
 def _repeated_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents share, by rising count: sorted hashes and their ranks.
 
     Every task counts the shingles of all its documents window by window and passes on those that repeat.
     """
     def count(batches):
-        held: list[np.ndarray] = []
-        size = 0
-
-        def flush():
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts > 1
-            return pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often])],
-                                   names=["shingle", "docs"])
-
-        for batch in batches:
-            for shingles in shingle_sets(batch.column(0), words):
-                held.append(shingles)
-                size += len(shingles)
-                if size >= COUNT_WINDOW:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
+        for often, counts in repeats(shingles for batch in batches for shingles in shingle_sets(batch.column(0), words)):
+            yield pa.record_batch([pa.array(often.view(np.int64)), pa.array(counts)], names=["shingle", "docs"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(
         F.sum("docs").alias("docs")).where("docs >= 8")

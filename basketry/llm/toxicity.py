@@ -17,6 +17,7 @@ from basketry.llm.tables import store
 from basketry.llm.words import PUNCTUATION, distinct_terms, mix
 
 MOST_LABELLED = 12_000  # labelled documents that a model is fitted on
+ROWS_TOGETHER = 512  # texts whose words a task holds at once
 TELLING = 4.0  # least number of standard errors between a word's shares in toxic and in clean texts
 
 
@@ -152,9 +153,12 @@ def score(docs: DataFrame, model: SeverityModel, least_chance: float = 0.15) ->
 
     def run(batches):
         for batch in batches:
-            chance = shared.value.exceeds(distinct_terms(batch.column(place), PUNCTUATION))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance.sum(1)), pa.array(chance[:, 0] >= least_chance)],
-                                             names=[*batch.schema.names, "severity", "toxic"])
+            for at in range(0, batch.num_rows, ROWS_TOGETHER):
+                part = batch.slice(at, ROWS_TOGETHER)
+                chance = shared.value.exceeds(distinct_terms(part.column(place), PUNCTUATION))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(chance.sum(1)), pa.array(chance[:, 0] >= least_chance)],
+                    names=[*batch.schema.names, "severity", "toxic"])
 
     return docs.mapInArrow(run, docs.withColumns(
         {"severity": F.lit(None).cast("double"), "toxic": F.lit(None).cast("boolean")}).schema)

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import math
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -59,6 +60,23 @@ def groups_by_brute_force(rows, words, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_counting_repeats_holds_little_more_than_one_window():
+    window = 1 << 18
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 1 << 17, 1000, np.uint64)) for _ in range(200)]
+    flat = np.concatenate(sets)
+    expected = [collections.Counter(flat[at:at + window].tolist()) for at in range(0, len(flat), window)]
+    found = [dict(zip(values.tolist(), counts.tolist())) for values, counts in ngram_jaccard.repeats(iter(sets), window)]
+    assert found == [{value: n for value, n in part.items() if n > 1} for part in expected]
+    tracemalloc.start()
+    try:  # nearly all shingles differ, as in real texts
+        for _ in ngram_jaccard.repeats((draw.integers(0, 2**63, 1000, np.uint64) for _ in range(1000)), window):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 2 * 8 * window
+    finally:
+        tracemalloc.stop()
+
+
 def _split(text):
     for char in WHITE:
         text = text.replace(char, " ")
