@@ -55,19 +55,41 @@ def reorder_rate_by_aisle(lines: DataFrame) -> DataFrame:
 CUBE = ["order_dow", "order_hour_of_day", "department_id"]
 
 
+def _per_cell(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """In how many different values of key each cell of each level occurs.
+
+    All cells of a value are gathered first (there are as many as weekdays, hours and departments allow), so the levels are
+    told apart within a row and only counts are shuffled.  Cells are texts there, as Spark finds equal texts faster than
+    equal structs.
+    """
+    def seen(level):
+        def project(cell):
+            return F.concat_ws("|", F.lit(str(level)), *[
+                F.lit("") if level & 4 >> i else F.coalesce(cell[c].cast("string"), F.lit("")) for i, c in enumerate(CUBE)])
+        return F.array_distinct(F.transform("cells", project))
+
+    cells = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*CUBE)).alias("cells"))
+    counts = cells.select(F.explode(F.flatten(F.array(*[seen(level) for level in range(8)]))).alias("cell")).groupBy(
+        "cell").agg(F.count("*").alias(name))
+    parts = F.split("cell", "[|]")
+    return counts.select(parts[0].cast("int").alias("outside"), *[
+        F.nullif(parts[i], F.lit("")).cast(lines.schema[c].dataType).alias(c) for i, c in enumerate(CUBE, 1)], name)
+
+
 def dashboard_cube(fact_items: DataFrame, dim: DataFrame) -> DataFrame:
     """Orders, shoppers, lines and reorder rate by weekday, hour and department, with all subtotals.
 
     level names the dimensions of a row ('' for the grand total); the others are null in it.  A null inside a level is a
-    value like any other.  Lines are reduced to one row for each order and department before they are repeated for the
-    eight levels, and labels are attached to the finished rows.
+    value like any other.  Labels are attached to the finished rows.
     """
-    departments = dim.select("product_id", "department_id")
-    per_order = fact_items.join(departments, "product_id").groupBy(*CUBE, "order_id", "user_id").agg(*_line_measures())
-    cube = per_order.cube(*CUBE).agg(
-        F.grouping_id().alias("outside"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("shoppers"), F.sum("lines").alias("lines"),
+    lines = fact_items.join(dim.select("product_id", "department_id"), "product_id")
+    totals = lines.groupBy(*CUBE).agg(*_line_measures()).cube(*CUBE).agg(
+        F.grouping_id().cast("int").alias("outside"), F.sum("lines").alias("lines"),
         F.sum("reordered_lines").alias("reordered_lines"))
+    parts = totals.unionByName(_per_cell(lines, "order_id", "orders"), allowMissingColumns=True).unionByName(
+        _per_cell(lines, "user_id", "shoppers"), allowMissingColumns=True)
+    cube = parts.groupBy("outside", *CUBE).agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "shoppers", "lines", "reordered_lines")])
     level = F.concat_ws(",", *[F.when(F.col("outside").bitwiseAND(F.lit(4 >> i)) == 0, name) for i, name in enumerate(CUBE)])
     labels = dim.where("department_id is not null").groupBy("department_id").agg(F.max("department").alias("department"))
     return cube.where("lines > 0").join(labels, "department_id", "left").select(

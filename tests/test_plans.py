@@ -38,3 +38,8 @@ def test_small_dimensions_are_broadcast(spark, sf001):
 def test_quality_suite_has_no_cartesian_product(spark, sf001):
     plan = _plan(commands.dq_suite(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_dashboard_levels_repeat_cells_and_not_orders(spark, sf001):
+    repeated = [line for line in _plan(commands.dashboard_cube(spark, sf001)).splitlines() if "Expand" in line]
+    assert repeated and not any("order_id" in line or "user_id" in line for line in repeated)
