@@ -1,5 +1,8 @@
 """Learning queries judged on held-out shoppers and on co-occurrence structure."""
 
+import collections
+import random
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -111,3 +114,26 @@ def test_related_products_are_those_bought_together_more_than_usual(spark):
     lines = spark.createDataFrame(rows, "order_id long, product_id long")
     nearest = {r.product_id: r.other_id for r in learning.related_products(lines, neighbours=1).collect()}
     assert nearest == {1: 2, 2: 3, 3: 2, 4: 5, 5: 4}
+
+
+def test_recommendations_equal_scores_of_all_candidates(spark):
+    draw = random.Random(5)
+    baskets = {order: (order % 12, {min(int(draw.expovariate(0.2)), 30) for _ in range(6)}) for order in range(150)}
+    lines = spark.createDataFrame([(user, order, product) for order, (user, held) in baskets.items() for product in held],
+                                  "user_id bigint, order_id bigint, product_id bigint")
+    like = {}
+    for row in learning.related_products(lines).collect():
+        like.setdefault(row.product_id, []).append((row.other_id, row.likeness))
+    popular = collections.Counter(product for _, held in baskets.values() for product in held)
+    found = {(row.user_id, row["rank"]): (row.product_id, row.score) for row in learning.recommend(lines, 4).collect()}
+    for user in range(12):
+        held = [products for owner, products in baskets.values() if owner == user]
+        own = {p: n / len(held) for p, n in collections.Counter(p for x in held for p in x).items()}
+        related = collections.Counter()
+        for product, share in own.items():
+            for other, likeness in like.get(product, ()):
+                related[other] += share * likeness / sum(own.values())
+        scores = {p: own.get(p, 0) + 0.1 * related[p] + 0.1 * popular[p] / len(baskets) for p in {*own, *related}}
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:4]
+        for rank, (product, score) in enumerate(best, 1):
+            assert found[user, rank] == (product, pytest.approx(score))
