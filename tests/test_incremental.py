@@ -75,3 +75,12 @@ def test_equals_full_build_on_landed_data(spark, sf0001):
     found = incremental.read_current(wh, incremental.FACTS)
     assert found.columns == full.columns and found.count() > 100
     assert found.exceptAll(full).isEmpty() and full.exceptAll(found).isEmpty()
+
+
+def test_stored_rows_are_looked_up_only_for_orders_that_came_back(spark):
+    orders, lines = landed(spark)
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
+    for day in DAYS:
+        incremental.refresh(wh, orders, lines, day)
+    looked_up = spark.read.parquet(f"{wh.store.root}/current.seen_again").collect()
+    assert sorted(row.order_id for row in looked_up) == [1, 2, 2, 3]
