@@ -20,6 +20,11 @@ def lines(spark, sf001):
     return learning.shopper_lines(fact, fact_items)
 
 
+def test_shopper_lines_are_stored_by_column(lines):
+    files = lines.inputFiles()
+    assert files and all(path.endswith(".parquet") for path in files)
+
+
 def test_reorder_model_ranks_held_out_baskets(lines):
     model, labelled = learning.fit_reorder_model(lines)
     held = model.transform(labelled.where("held_out"))
