@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.spreading import spread, task_count
 from basketry.plans import models, quality
 from basketry.plans.jobs import Warehouse, run_step, stage_kpis, stage_marts
 from basketry.plans.ledger import RunContext
@@ -37,10 +38,11 @@ def mart_metrics(fact: DataFrame, fact_items: DataFrame, dim: DataFrame, by_dow:
     def repeated(df, *keys):
         return df.groupBy(*keys).count().where("count > 1")
 
+    lines = spread(fact_items, task_count(fact_items), "order_id", "product_id")
     per_product = fact_items.groupBy("product_id").agg(F.count("*").alias("lines"))
     parts = [
         _totals(repeated(fact, "order_id"), p1=F.count("*")),
-        _totals(repeated(fact_items, "order_id", "product_id"), p2=F.count("*")),
+        _totals(repeated(lines, "order_id", "product_id"), p2=F.count("*")),
         _totals(repeated(dim, "product_id"), p3=F.count("*")),
         _totals(per_product.join(dim, "product_id", "left_anti"), p4=F.sum("lines")),
         _totals(dim, p5=F.count_if(F.col("aisle").isNull() | F.col("department").isNull())),
