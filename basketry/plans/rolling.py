@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import safe_ratio
+from basketry.operators.spreading import spread, task_count
 from basketry.plans.backfill import read_history, stage_dates
 from basketry.plans.jobs import Warehouse
 
@@ -55,6 +56,7 @@ def add_days(wh: Warehouse, orders: DataFrame, lines: DataFrame, products: DataF
     if not days:
         return
     landed = lines.where(F.col("load_date").isin(list(days)))
+    landed = spread(landed, task_count(landed), "order_id")
     for parent, key in ((orders, "order_id"), (products, "product_id")):
         landed = landed.join(parent.select(key).distinct(), key, "left_semi")
     pairs = landed.groupBy("load_date", "product_id", "order_id").agg(
@@ -65,6 +67,7 @@ def add_days(wh: Warehouse, orders: DataFrame, lines: DataFrame, products: DataF
                     if name.startswith(f"history/{PAIRS}/"))
     touched = [day for day in stored if any(new <= day <= new + reach for new in days)]
     pairs = read_history(wh, PAIRS, PAIRS_SCHEMA, touched[0] - reach, touched[-1])
+    pairs = spread(pairs, task_count(pairs), "product_id", "order_id")
     wh.store.publish(stage_dates(wh, KPI, window_counts(pairs, touched, window_days), touched)[1])
 
 
