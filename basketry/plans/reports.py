@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import normal_name, safe_ratio
+from basketry.operators.spreading import spread
 from basketry.plans import models
 
 
@@ -41,13 +42,20 @@ def _line_measures() -> list:
             F.count_if(F.col("reordered") == 1).alias("reordered_lines")]
 
 
-def reorder_rate_by_aisle(lines: DataFrame) -> DataFrame:
-    """Per (aisle_id, aisle) of joined lines: lines, reordered lines, rate, distinct orders and products."""
-    agg = lines.groupBy("aisle_id", "aisle").agg(
-        *_line_measures(),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("product_id").alias("products"))
-    return agg.select("aisle_id", "aisle", "lines", "reordered_lines",
+def reorder_rate_by_aisle(lines: DataFrame, tasks: int = 1) -> DataFrame:
+    """Per (aisle_id, aisle) of joined lines: lines, reordered lines, rate, distinct orders and products.
+
+    One line of each order is marked in every aisle, so orders are added up like lines, product by product, and only
+    one row per product and task is shuffled after that.  ``tasks`` is how many tasks the lines need.
+    """
+    aisle = ["aisle_id", "aisle"]
+    by_order = spread(lines.select(*aisle, "order_id", "product_id", "reordered"), tasks, "order_id")
+    place = F.row_number().over(Window.partitionBy(*aisle, "order_id").orderBy("product_id"))
+    per_product = by_order.withColumn("marked", (place == 1) & F.col("order_id").isNotNull()).groupBy(
+        *aisle, "product_id").agg(*_line_measures(), F.count_if("marked").alias("orders"))
+    agg = per_product.groupBy(*aisle).agg(*[
+        F.sum(c).alias(c) for c in ("lines", "reordered_lines", "orders")], F.count("product_id").alias("products"))
+    return agg.select(*aisle, "lines", "reordered_lines",
                       safe_ratio(F.col("reordered_lines"), F.col("lines")).alias("reorder_rate"),
                       "orders", "products")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from basketry.operators import spreading
-from basketry.plans import models
+from basketry.plans import models, reports
 
 
 @pytest.fixture
@@ -21,3 +21,19 @@ def test_joined_lines_have_tasks_by_their_number(spark, tables, monkeypatch):
     many = models.fact_order_items(*tables)
     assert many.rdd.getNumPartitions() >= 1000 // rows_per_task > few.rdd.getNumPartitions()
     assert sorted(many.collect()) == sorted(few.collect()) and many.count() == 1000
+
+
+@pytest.fixture
+def labelled(spark, tables):
+    return models.fact_order_items(*tables).selectExpr(
+        "*", "product_id % 3 aisle_id", "'shelf' aisle", "product_id % 2 department_id", "'room' department")
+
+
+def test_aisles_count_orders_without_repeating_lines(spark, labelled):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    report = reports.reorder_rate_by_aisle(labelled, tasks)
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    lines = labelled.collect()
+    assert {(r.aisle_id, r.lines, r.orders, r.products) for r in report.collect()} == {
+        (aisle, len(own), len({x.order_id for x in own}), len({x.product_id for x in own}))
+        for aisle in range(3) for own in [[x for x in lines if x.aisle_id == aisle]]}
