@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import safe_ratio
+from basketry.operators.spreading import spread
 from basketry.sources import snapshots
 
 
@@ -65,9 +66,14 @@ def product_repurchase_interval(orders: DataFrame, items: DataFrame) -> DataFram
         F.avg("days").alias("avg_days"), F.median("days").alias("median_days"))
 
 
-def reorder_rate_by_user_and_department(lines: DataFrame) -> DataFrame:
-    """Per shopper and department of joined lines: lines, reordered lines and their ratio."""
-    return lines.groupBy("user_id", "department_id", "department").agg(
+def reorder_rate_by_user_and_department(lines: DataFrame, tasks: int = 1) -> DataFrame:
+    """Per shopper and department of joined lines: lines, reordered lines and their ratio.
+
+    ``tasks`` is how many tasks the lines need.  A shopper's lines are far apart before they are dealt, so counting them
+    there first would fill memory and save little.
+    """
+    keys = ["user_id", "department_id", "department"]
+    return spread(lines.select(*keys, "reordered"), tasks, "user_id", "department_id").groupBy(*keys).agg(
         F.count("*").alias("lines"), F.count_if(F.col("reordered") == 1).alias("reordered_lines")).withColumn(
         "reorder_rate", safe_ratio(F.col("reordered_lines"), F.col("lines")))
 

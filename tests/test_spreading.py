@@ -3,7 +3,7 @@
 import pytest
 
 from basketry.operators import spreading
-from basketry.plans import models, reports
+from basketry.plans import histories, models, reports
 
 
 @pytest.fixture
@@ -37,3 +37,10 @@ def test_aisles_count_orders_without_repeating_lines(spark, labelled):
     assert {(r.aisle_id, r.lines, r.orders, r.products) for r in report.collect()} == {
         (aisle, len(own), len({x.order_id for x in own}), len({x.product_id for x in own}))
         for aisle in range(3) for own in [[x for x in lines if x.aisle_id == aisle]]}
+
+
+def test_shoppers_lines_have_tasks_by_their_number(spark, labelled):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    many = histories.reorder_rate_by_user_and_department(labelled, tasks)
+    assert many.rdd.getNumPartitions() >= tasks
+    assert sorted(many.collect()) == sorted(histories.reorder_rate_by_user_and_department(labelled).collect())
