@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.aggregates import row_counts
+from basketry.operators.spreading import spread, task_count
 from basketry.plans import models
 from basketry.sources.tables import RawLayer
 
@@ -25,7 +26,7 @@ def layer_row_totals(raw: RawLayer) -> DataFrame:
     orders = models.stg_orders(raw.orders)
     items = models.stg_order_items(raw.items)
     products = models.stg_products(raw.products)
-    fact_rows = orders.select(*models.ORDER_GRAIN).distinct()
+    fact_rows = spread(orders.select(*models.ORDER_GRAIN), task_count(orders), *models.ORDER_GRAIN).distinct()
     counted = {
         "raw": [raw.orders, raw.items, raw.products, raw.aisles, raw.departments],
         "staging": [orders, products, items],

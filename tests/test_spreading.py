@@ -3,7 +3,8 @@
 import pytest
 
 from basketry.operators import spreading
-from basketry.plans import histories, models, reports
+from basketry.plans import histories, metrics, models, reports
+from tests.fixtures import f1_layer
 
 
 @pytest.fixture
@@ -44,3 +45,11 @@ def test_shoppers_lines_have_tasks_by_their_number(spark, labelled):
     many = histories.reorder_rate_by_user_and_department(labelled, tasks)
     assert many.rdd.getNumPartitions() >= tasks
     assert sorted(many.collect()) == sorted(histories.reorder_rate_by_user_and_department(labelled).collect())
+
+
+def test_counted_orders_have_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 5 / (4 * spark.sparkContext.defaultParallelism))
+    totals = metrics.layer_row_totals(f1_layer(spark))
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert any("RepartitionByExpression" in line and "order_hour_of_day" in line for line in plan.splitlines())
+    assert {row.layer: row.rows for row in totals.collect()}["marts"] == 5 + 9 + 4
