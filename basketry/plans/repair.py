@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.filters import any_null_condition, outside_domain_condition
+from basketry.operators.spreading import spread, task_count
 from basketry.plans import quality
 from basketry.plans.jobs import Warehouse, run_data_quality, run_step
 from basketry.plans.ledger import RunContext
@@ -23,21 +24,28 @@ REPAIRED = {quality.ORDERS: "repaired.orders", quality.ITEMS: "repaired.order_pr
 SET_ASIDE = "repaired.set_aside"
 
 
-def judge_rows(rows: DataFrame, reason: Column | None, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def judge_rows(rows: DataFrame, reason: Column | None, key: Sequence[str], columns: Sequence[str],
+               tasks: int = 1) -> DataFrame:
     """Distinct rows with the number of copies to keep (`kept`, 0 or 1) and to set aside (`spare`), and the reason.
 
     Of the rows without a reason, each key keeps the one with the latest load date, or else the greatest; with all
-    columns as the key, every distinct row stays once.  Copies are counted before rows of a key meet, and the join with
-    the best row of each key can be split, so a key may hold any share of the table.
+    columns as the key, every distinct row stays once.  Copies are counted before rows of a key are compared, and rows with
+    a reason are compared with none, so NULL keys may hold any share of the table.  ``tasks`` is how many
+    tasks the rows need.
     """
-    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", reason)
+    rows = rows.withColumn("reason", reason)
     if len(key) == len(columns):
+        counted = rows.groupBy(*columns, "reason").agg(F.count(F.lit(1)).alias("copies"))
         best = F.col("reason").isNull()
     else:
+        # Dealt by the key, rows are counted and compared in one task.  Those with a reason are apart, as one key may have many.
+        groups = [*key, "apart"]
+        rows = rows.withColumn("apart", F.when(F.col("reason").isNotNull(), F.xxhash64(*columns)))
+        rows = spread(rows.repartition(*groups), tasks, *groups)
         version = F.struct(*[F.col(c) for c in ("load_date", *columns) if c not in key or c == "load_date"])
-        latest = counted.where("reason is null").groupBy(*key).agg(F.max(version).alias("latest"))
-        counted = counted.join(latest, list(key), "left")
-        best = F.col("reason").isNull() & version.eqNullSafe(F.col("latest"))
+        counted = rows.groupBy(*columns, "reason", "apart").agg(F.count(F.lit(1)).alias("copies")).withColumn(
+            "place", F.row_number().over(Window.partitionBy(*groups).orderBy(version.desc())))
+        best = F.col("reason").isNull() & (F.col("place") == 1)
     kept = best.cast("int")
     return counted.select(*columns, kept.alias("kept"), (F.col("copies") - kept).alias("spare"),
                           F.coalesce("reason", F.lit("superseded")).alias("reason"))
@@ -61,13 +69,13 @@ def repair_raw_layer(wh: Warehouse, raw: RawLayer, run: RunContext, minimums: Se
     def body():
         spark = wh.spark
         orders = judge_rows(raw.orders, F.when(any_null_condition(["order_id", "user_id"]), "null_key"), ["order_id"],
-                            ORDER_COLUMNS)
+                            ORDER_COLUMNS, task_count(raw.orders))
         orders = spark.read.parquet(wh.store.stage("judged.orders", orders).path)
         known = orders.where("kept = 1").select("order_id", F.lit(True).alias("known"))
         wrong = F.when(any_null_condition(["order_id", "product_id"]), "null_key").when(
             outside_domain_condition("reordered", [0, 1]), "bad_flag").when(F.col("known").isNull(), "unknown_order")
         lines = judge_rows(raw.items.select(*ITEM_COLUMNS).join(known, "order_id", "left"), wrong,
-                           ["order_id", "product_id"], [*ITEM_COLUMNS, "known"]).drop("known")
+                           ["order_id", "product_id"], [*ITEM_COLUMNS, "known"], task_count(raw.items)).drop("known")
         columns = raw.products.columns
         products = judge_rows(raw.products, F.when(any_null_condition(["product_id", "aisle_id", "department_id"]),
                                                    "null_key"), columns, columns)

@@ -42,6 +42,13 @@ def test_every_reason(spark):
     assert Counter(map(tuple, kept.products.collect())) == Counter([PRODUCTS[0], PRODUCTS[2], PRODUCTS[4]])
 
 
+def test_rows_are_dealt_once(spark):
+    rows = spark.createDataFrame(LINES, RAW_TABLES["order_products_prior"].with_load_date())
+    judged = repair.judge_rows(rows, F.when(F.col("order_id").isNull(), "null_key"), ["order_id", "product_id"], rows.columns)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert judged.agg(F.sum(F.col("kept") + F.col("spare"))).first()[0] == len(LINES)
+
+
 def test_refresh_passes_its_gate_after_the_repair(spark, sf0001):
     raw = read_raw_layer(spark, sf0001)
     wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
