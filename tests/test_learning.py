@@ -39,6 +39,20 @@ def test_reorders_are_predicted_from_the_whole_history(spark, sf001, lines):
     assert scored.count() == pairs.count() == scored.join(pairs, ["user_id", "product_id"], "left_semi").count()
 
 
+def test_last_baskets_give_labels_but_no_features(spark):
+    # Made-up baskets: the last one holds product 1 again and product 3 for the first time.
+    rows = [(7, 1, 1, 1, 1, 0, False), (7, 1, 1, 2, 2, 0, False), (7, 2, 2, 1, 3, 1, False), (7, 3, 3, 1, 9, 1, True),
+            (7, 3, 3, 3, 1, 0, True), (8, 4, 1, 1, 1, 0, True)]
+    lines = spark.createDataFrame(rows, "user_id long, order_id long, order_number int, product_id long, "
+                                        "add_to_cart_order int, reordered int, is_last boolean")
+    history, _ = learning.history_and_target(lines)
+    found = learning.candidate_features(learning.hide_last_baskets(lines)).collect()
+    assert {row.product_id: row.hidden for row in found} == {1: True, 2: False}
+    alone = learning.candidate_features(history)
+    assert alone._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") <= 2
+    assert sorted(row[:-1] for row in found) == sorted(row[:-1] for row in alone.collect())
+
+
 def test_next_basket_beats_popularity(lines):
     history, target = learning.history_and_target(lines)
     hits = learning.recommend(history).join(target, ["user_id", "product_id"], "left_semi").count()
