@@ -2,6 +2,7 @@
 
 import collections
 import random
+import time
 
 import numpy as np
 import pytest
@@ -94,6 +95,20 @@ def test_embeddings_separate_products_bought_apart(spark):
     assert np.mean(same) > np.mean(cross) + 0.2
 
 
+def test_embeddings_cost_no_more_for_large_baskets(spark):
+    # Made-up baskets: four of 10,000 products each, all different.  Going through all their pairs takes far longer.
+    lines = spark.range(40_000).selectExpr("id % 4 as order_id", "id as product_id", "1 as add_to_cart_order")
+    began = time.monotonic()
+    emb = learning.product_embeddings(lines.union(lines), size=8).toPandas()
+    assert time.monotonic() - began < 120
+    assert sorted(emb.product_id) == list(range(40_000))
+    vectors = np.stack(emb.sort_values("product_id").embedding)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    likeness = vectors[:400] @ vectors[:400].T
+    together = np.equal.outer(np.arange(400) % 4, np.arange(400) % 4)
+    assert likeness[together].min() > 0.99 and likeness[~together].max() < 0.5
+
+
 def test_embeddings_cover_every_product(spark, sf001):
     emb = commands.product_embeddings(spark, sf001)
     bought = commands.fact_order_items(spark, sf001).where("product_id IS NOT NULL").select("product_id")
