incremental_refresh deals stored segments before it merges them

Symptom: incremental_refresh spills when it merges the stored segments of a table into one, and when the facts are read back.
Evidence: the merges keep the greatest row per key, which Spark does by sorting. It sorted whole files before the shuffle and again after it: 308 of 343 MB spilled were in these two stages, with 13.6 million lines and a heap of 1.5 GB.
Fix: a segment holds each key once, so combining before the shuffle saves nothing. Rows are now dealt by key first, to tasks of about a million rows, and sorted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3263 -> 2949 s, shuffle 16.99 -> 16.01 GB, spill 0.97 -> 0.00 GB, read 30.35 -> 31.30 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 872 -> 223 MB; at 6 GB of input CPU 14756 -> 14474 s, shuffle 100.45 -> 97.43 GB, spill 31.17 -> 17.62 GB, read 183.07 -> 189.51 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1644 -> 1141 MB; with hot keys, at 1 GB of input CPU 2722 -> 2718 s, shuffle 14.29 -> 13.47 GB, spill 0.78 -> 0.00 GB, read 25.17 -> 25.91 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 872 -> 223 MB.

@@ -18,6 +18,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.spreading import task_count
 from basketry.plans import models
 from basketry.plans.jobs import Warehouse, run_step
 from basketry.plans.ledger import RunContext, utc_now
@@ -38,11 +39,21 @@ def _latest_facts(facts: DataFrame) -> DataFrame:
 
 MERGES = {ORDERS: lambda rows: merge_order_snapshots(None, rows), LINES: lambda rows: merge_item_snapshots(None, rows),
           FACTS: _latest_facts, SEEN: lambda rows: rows.distinct()}
+KEYS = {ORDERS: ["order_id"], LINES: ["order_id", "product_id"], FACTS: ["order_id"], SEEN: ["order_id"]}
+
+
+def merge_segments(name: str, rows: DataFrame) -> DataFrame:
+    """One row per key from the stored segments of a table.
+
+    The merges sort their rows, and would sort whole files before any are dealt.  A segment holds each key once, so a key
+    has few rows and combining them early saves nothing; dealt by the key first, a task sorts about a million.
+    """
+    return MERGES[name](rows.repartition(max(task_count(rows), 1), *KEYS[name]))
 
 
 def read_current(wh: Warehouse, name: str) -> DataFrame:
     """One of the three tables as the last run left it, one row per key."""
-    return MERGES[name](wh.store.read(name)).drop("run")
+    return merge_segments(name, wh.store.read(name)).drop("run")
 
 
 def refresh(wh: Warehouse, orders: DataFrame, lines: DataFrame, run_date: dt.date, lookback_days: int = 0,
@@ -84,7 +95,7 @@ def refresh(wh: Warehouse, orders: DataFrame, lines: DataFrame, run_date: dt.dat
         counters = {"rows_extracted": staged[0].rows + staged[1].rows, "rows_loaded_raw": staged[0].rows + staged[1].rows,
                     "rows_loaded_marts": staged[2].rows}
         if len(staged[0].earlier) >= MOST_SEGMENTS:
-            staged = [store.stage(s.name, MERGES[s.name](stored(s))) for s in staged]
+            staged = [store.stage(s.name, merge_segments(s.name, stored(s))) for s in staged]
         store.publish(staged, run.run_id)
         return None, counters
 

@@ -1,10 +1,13 @@
 """Incremental refresh against a full build, for several groupings of days into runs."""
 
 import datetime as dt
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import spreading
 from basketry.plans import incremental, jobs, models
 from basketry.plans.ledger import run_ledger
 from basketry.session import fresh_folder
@@ -84,3 +87,29 @@ def test_stored_rows_are_looked_up_only_for_orders_that_came_back(spark):
         incremental.refresh(wh, orders, lines, day)
     looked_up = spark.read.parquet(f"{wh.store.root}/current.seen_again").collect()
     assert sorted(row.order_id for row in looked_up) == [1, 2, 2, 3]
+
+
+def test_segments_are_dealt_by_key_before_they_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    orders, lines = landed(spark)
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
+    for day in DAYS:
+        incremental.refresh(wh, orders, lines, day)
+    assert facts_of(wh) == EXPECTED
+    for name in (incremental.ORDERS, incremental.LINES, incremental.FACTS):
+        plan = incremental.read_current(wh, name)._jdf.queryExecution().executedPlan().toString()
+        tasks = math.ceil(wh.store.read(name).count() / 2)
+        merging, _, dealing = plan.partition("Exchange hashpartitioning")
+        assert "Aggregate" in merging and "Aggregate" not in dealing and "Sort" not in dealing
+        assert re.search(rf", {tasks}\), REPARTITION_BY_NUM", dealing)
+
+
+def test_days_without_rows_store_empty_tables(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_SEGMENTS", 1)
+    orders, lines = landed(spark)
+    wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
+    for back in (2, 1):
+        incremental.refresh(wh, orders, lines, DAYS[0] - dt.timedelta(days=back))
+    assert facts_of(wh) == {}
+    incremental.refresh(wh, orders, lines, DAYS[5], 5)
+    assert facts_of(wh) == EXPECTED
