repair_raw_layer deals repaired keys before its checks count them

Symptom: repair_raw_layer spills in the checks that it runs on the repaired tables.
Evidence: the search for repeated keys counted rows per key in the tasks that read the files. After a repair no key repeats, so those tasks held every key of their files: 364 of 538 MB spilled were there, with 13.6 million lines and a heap of 1.5 GB.
Fix: the caller of the checks can say how many tasks the lines need. Keys of large tables are then dealt to so many tasks first and counted there. Checks of raw tables, whose empty keys may repeat often, count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1507 -> 1304 s, shuffle 7.00 -> 7.01 GB, spill 1.53 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1074 -> 906 MB; at 6 GB of input CPU 7622 -> 7494 s, shuffle 43.63 -> 45.20 GB, spill 18.51 -> 0.00 GB, read 37.04 -> 37.04 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1191 -> 772 MB; with hot keys, at 1 GB of input CPU 1363 -> 1351 s, shuffle 6.13 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.94 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 from basketry.operators.aggregates import duplicate_group_count
 from basketry.operators.filters import any_null_condition, outside_domain_condition
 from basketry.operators.joins import orphan_count
+from basketry.operators.spreading import spread
 
 # Row minimums of the default suite: orders, basket lines, products.
 DEFAULT_MINIMUMS = (1_000_000, 10_000_000, 10_000)
@@ -76,11 +77,16 @@ SUMMARY_LIMIT = 4000
 
 @dataclass(frozen=True)
 class QualityInputs:
-    """The three raw tables the suite reads."""
+    """The three raw tables the suite reads.
+
+    Where hardly any key of the orders and lines repeats, ``tasks`` can say how many tasks the lines need.  Counting a key's
+    rows before they are dealt would then only fill the memory of the tasks that read the files.
+    """
 
     orders: DataFrame
     items: DataFrame
     products: DataFrame
+    tasks: int = 1
 
 
 def check_metrics(inputs: QualityInputs, positions: Sequence[int] = range(1, 11), by: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +103,9 @@ def check_metrics(inputs: QualityInputs, positions: Sequence[int] = range(1, 11)
         return counted.select(*by, F.inline(F.array(*[
             F.struct(F.lit(position).alias("position"), F.col(f"m{position}").alias("metric_value")) for position in wanted])))
 
+    def keys_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return spread(df.select(*by, *keys), inputs.tasks, *by, *keys)
+
     rows = F.count(F.lit(1))
     parts = [
         one_aggregate(inputs.orders, {1: rows, 4: F.count_if(any_null_condition(["order_id", "user_id"]))}),
@@ -106,10 +115,10 @@ def check_metrics(inputs: QualityInputs, positions: Sequence[int] = range(1, 11)
             3: rows, 5: F.count_if(any_null_condition(["product_id", "aisle_id", "department_id"]))})]
     for position, df, keys in ((7, inputs.orders, ["order_id"]), (8, inputs.items, ["order_id", "product_id"])):
         if position in positions:
-            parts.append(duplicate_group_count(df.select(*by, *keys), keys, by=by).select(
+            parts.append(duplicate_group_count(keys_of(df, keys), keys, by=by).select(
                 *by, F.lit(position).alias("position"), F.col("groups").alias("metric_value")))
     if 9 in positions:
-        orphans = orphan_count(inputs.items.select(*by, "order_id"), inputs.orders.select(*by, "order_id"), "order_id", by)
+        orphans = orphan_count(keys_of(inputs.items, ["order_id"]), keys_of(inputs.orders, ["order_id"]), "order_id", by)
         parts.append(orphans.select(*by, F.lit(9).alias("position"), F.col("orphans").alias("metric_value")))
     return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
 

@@ -96,7 +96,8 @@ def repair_raw_layer(wh: Warehouse, raw: RawLayer, run: RunContext, minimums: Se
     run_step(wh, run, body)
     repaired = repaired_layer(wh, raw)
     checks = RunContext("data_quality", load_date=run.load_date, parent_run_id=run.run_id, clock=run.clock)
-    run_data_quality(wh, quality.QualityInputs(repaired.orders, repaired.items, repaired.products), checks, minimums)
+    inputs = quality.QualityInputs(repaired.orders, repaired.items, repaired.products, task_count(repaired.items))
+    run_data_quality(wh, inputs, checks, minimums)
     return wh.store.read(SET_ASIDE)
 
 

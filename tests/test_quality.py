@@ -1,5 +1,7 @@
 """The ten checks on clean and dirty hand-made baskets."""
 
+from dataclasses import replace
+
 import pytest
 
 from basketry.operators import any_null, duplicate_key_groups, orphan_rows, outside_domain
@@ -24,6 +26,17 @@ def test_dirty_fixture_metrics(spark):
     assert rows[8].details == "order_id not found in raw.orders"
 
 
+def test_keys_that_hardly_repeat_are_dealt_before_they_are_counted(spark):
+    raw = f2_layer(spark)
+    many = replace(_inputs(raw), tasks=4 * spark.sparkContext.defaultParallelism)
+    suite = quality.quality_suite(many).orderBy("position")
+    assert suite.collect() == quality.quality_suite(_inputs(raw)).orderBy("position").collect()
+    for position in (7, 8):
+        plan = quality.check_metrics(many, [position])._jdf.queryExecution().executedPlan().toString()
+        dealing = plan.partition("REPARTITION_BY_NUM")[2]
+        assert dealing and "Aggregate" not in dealing
+
+
 def test_operators_agree_with_metrics(spark):
     raw = f2_layer(spark)
     assert any_null(raw.products, ["product_id", "aisle_id", "department_id"]).count() == 1
