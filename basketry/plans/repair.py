repair_raw_layer looks lines up in kept orders without sorting them

Symptom: repair_raw_layer spills while it finds the lines whose order is unknown.
Evidence: with too many orders to broadcast, the join sorts all lines by order: 173 MB spilled with 13.6 million lines and a heap of 1.5 GB.
Fix: every kept order is there once, so each task of a large table now keeps its orders in a hash table and streams the lines past them. Spark can still split a task with a very frequent order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1507 -> 1304 s, shuffle 7.00 -> 7.01 GB, spill 1.53 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1074 -> 906 MB; at 6 GB of input CPU 7622 -> 7494 s, shuffle 43.63 -> 45.20 GB, spill 18.51 -> 0.00 GB, read 37.04 -> 37.04 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1191 -> 772 MB; with hot keys, at 1 GB of input CPU 1363 -> 1351 s, shuffle 6.13 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.94 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.filters import any_null_condition, outside_domain_condition
-from basketry.operators.spreading import spread, task_count
+from basketry.operators.spreading import needs_spreading, spread, task_count
 from basketry.plans import quality
 from basketry.plans.jobs import Warehouse, run_data_quality, run_step
 from basketry.plans.ledger import RunContext
@@ -51,6 +51,18 @@ def judge_rows(rows: DataFrame, reason: Column | None, key: Sequence[str], colum
                           F.coalesce("reason", F.lit("superseded")).alias("reason"))
 
 
+def mark_known(lines: DataFrame, orders: DataFrame, tasks: int) -> DataFrame:
+    """The lines with `known`, true where their order is among the orders, each of which is there once.
+
+    ``tasks`` is how many tasks the lines need.  Where they are many, a task looks its lines up in its orders: these are few
+    beside the lines, all of which a sort would hold.
+    """
+    known = orders.select("order_id", F.lit(True).alias("known"))
+    if needs_spreading(lines.sparkSession, tasks):
+        known = known.hint("shuffle_hash")
+    return lines.join(known, "order_id", "left")
+
+
 def _set_aside(table: str, judged: DataFrame) -> DataFrame:
     def landed(name, kind):
         return (F.col(name) if name in judged.columns else F.lit(None)).cast(kind).alias(name)
@@ -71,11 +83,11 @@ def repair_raw_layer(wh: Warehouse, raw: RawLayer, run: RunContext, minimums: Se
         orders = judge_rows(raw.orders, F.when(any_null_condition(["order_id", "user_id"]), "null_key"), ["order_id"],
                             ORDER_COLUMNS, task_count(raw.orders))
         orders = spark.read.parquet(wh.store.stage("judged.orders", orders).path)
-        known = orders.where("kept = 1").select("order_id", F.lit(True).alias("known"))
+        tasks = task_count(raw.items)
         wrong = F.when(any_null_condition(["order_id", "product_id"]), "null_key").when(
             outside_domain_condition("reordered", [0, 1]), "bad_flag").when(F.col("known").isNull(), "unknown_order")
-        lines = judge_rows(raw.items.select(*ITEM_COLUMNS).join(known, "order_id", "left"), wrong,
-                           ["order_id", "product_id"], [*ITEM_COLUMNS, "known"], task_count(raw.items)).drop("known")
+        lines = judge_rows(mark_known(raw.items.select(*ITEM_COLUMNS), orders.where("kept = 1"), tasks), wrong,
+                           ["order_id", "product_id"], [*ITEM_COLUMNS, "known"], tasks).drop("known")
         columns = raw.products.columns
         products = judge_rows(raw.products, F.when(any_null_condition(["product_id", "aisle_id", "department_id"]),
                                                    "null_key"), columns, columns)

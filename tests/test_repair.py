@@ -3,8 +3,10 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import spreading
 from basketry.plans import jobs, repair
 from basketry.plans.ledger import RunContext
 from basketry.session import fresh_folder
@@ -27,7 +29,9 @@ SET_ASIDE = [("raw.orders", 1, None, A, "superseded"), ("raw.orders", 1, None, B
              ("raw.products", None, 5, None, "superseded"), ("raw.products", None, 6, None, "null_key")]
 
 
-def test_every_reason(spark):
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 0.05])
+def test_every_reason(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", rows_per_task)
     raw = RawLayer(spark.createDataFrame(ORDERS, RAW_TABLES["orders"].with_load_date()),
                    spark.createDataFrame(LINES, RAW_TABLES["order_products_prior"].with_load_date()),
                    spark.createDataFrame(PRODUCTS, PRODUCTS_SCHEMA),
@@ -49,6 +53,16 @@ def test_rows_are_dealt_once(spark):
     assert judged.agg(F.sum(F.col("kept") + F.col("spare"))).first()[0] == len(LINES)
 
 
+def test_many_lines_are_not_sorted_to_find_their_orders(spark):
+    lines = spark.createDataFrame(LINES, RAW_TABLES["order_products_prior"].with_load_date())
+    orders = spark.createDataFrame([(1,), (2,)], "order_id bigint")
+    marked = repair.mark_known(lines, orders, 4 * spark.sparkContext.defaultParallelism)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+    assert Counter(map(tuple, marked.select(*lines.columns, "known").collect())) == Counter(
+        (*line, True if line[0] in (1, 2) else None) for line in LINES)
+
+
 def test_refresh_passes_its_gate_after_the_repair(spark, sf0001):
     raw = read_raw_layer(spark, sf0001)
     wh = jobs.Warehouse(spark, fresh_folder(spark, "wh"))
